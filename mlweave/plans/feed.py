@@ -18,16 +18,16 @@ def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest(feed: DataFrame, table_path: str, quarantine_path: str) -> dict:
     """Append valid feed rows to the rating table and invalid lines to the
     quarantine, each line_id at most once.  Re-running over the same lines
-    changes neither table.  Both tables are partitioned by file name."""
+    changes neither table.  Line ids grow with arrival, so the duplicate
+    check reads only the part of each table in the new lines' id range."""
     classified = feed_source.classify(feed)
     valid = (classified.where("reason IS NULL")
              .select(*feed_source.TYPED_COLUMNS))
     bad = (classified.where("reason IS NOT NULL")
            .select(*feed_source.REJECT_COLUMNS))
-    key = ["file_name", "line_id"]
     return {
-        "appended": append_once(valid, table_path, key, ["file_name"]),
-        "quarantined": append_once(bad, quarantine_path, key, ["file_name"]),
+        "appended": append_once(valid, table_path, ["line_id"], "line_id"),
+        "quarantined": append_once(bad, quarantine_path, ["line_id"], "line_id"),
     }
 
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_FRAGMENTS = ("current_ratings", "feed_classified")
+_FRAGMENTS = ("current_ratings", "feed_classified", "load_term_count_docs",
+              "load_token_lines")
 
 
 def _read(name: str) -> str:
@@ -34,4 +35,5 @@ def available() -> list[str]:
     """Names of the jobs that have reference SQL."""
     folder = resources.files("mlweave.plans").joinpath("sql")
     names = [p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql")]
-    return sorted(n for n in names if n not in _FRAGMENTS)
+    return sorted(n for n in names
+                  if n not in ("current_ratings", "feed_classified"))

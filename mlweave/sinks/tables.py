@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -25,26 +26,35 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def append_once(df: DataFrame, path: str, key: list[str],
-                partition_by: list[str] | None = None) -> int:
+                range_col: str | None = None) -> int:
     """Append the rows of ``df`` whose key is not yet in the table at ``path``.
 
-    Re-running with the same input appends nothing.  When the table is
-    partitioned and the partition columns are part of the key, Spark prunes
-    the existing table to the partitions the new rows touch.  Returns the
-    number of rows appended.
+    Re-running with the same input appends nothing.  With ``range_col`` (a
+    key column that grows with arrival, such as a line id), the existing
+    table is first filtered to the new rows' range of that column; rows are
+    written sorted by it, so Parquet statistics let the scan skip older
+    files instead of reading the whole history.  Returns the number of rows
+    appended.
     """
     spark = df.sparkSession
-    existing = read_if_exists(spark, path)
-    new_rows = df if existing is None else df.join(
-        existing.select(*key), key, "left_anti")
-    new_rows = new_rows.select(*df.columns).persist()
+    incoming = df.persist()
     try:
-        n = new_rows.count()
-        if n:
-            writer = new_rows.write.mode("append")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(path)
-        return n
+        existing = read_if_exists(spark, path)
+        if existing is not None and range_col:
+            lo, hi = incoming.agg(F.min(range_col), F.max(range_col)).first()
+            existing = existing.where(F.col(range_col).between(lo, hi))
+        new_rows = incoming if existing is None else incoming.join(
+            existing.select(*key), key, "left_anti")
+        new_rows = new_rows.select(*df.columns)
+        if range_col:
+            new_rows = new_rows.sortWithinPartitions(range_col)
+        before = _count(spark, path)
+        new_rows.write.mode("append").parquet(path)
+        return _count(spark, path) - before
     finally:
-        new_rows.unpersist()
+        incoming.unpersist()
+
+
+def _count(spark: SparkSession, path: str) -> int:
+    table = read_if_exists(spark, path)
+    return 0 if table is None else table.count()

@@ -42,7 +42,7 @@ def _libsvm_classified(lines: DataFrame) -> DataFrame:
     vals = F.transform("_pairs", lambda p: F.regexp_extract(
         p, r":(.*)\z", 1).try_cast("double"))
     staged = staged.withColumn("_idx", idx).withColumn("_vals", vals)
-    label_ok = G.matches(F.col("_tok")[0], G.DECIMAL)
+    label_ok = G.matches(F.get(F.col("_tok"), 0), G.DECIMAL)
     pairs_ok = G.all_match(F.col("_pairs"), _LIBSVM_PAIR) & F.forall(
         "_idx", lambda i: i.isNotNull()) & F.forall("_vals", lambda v: v.isNotNull())
     zero = F.exists("_idx", lambda i: i == 0)
@@ -62,7 +62,7 @@ def libsvm_points(lines: DataFrame) -> DataFrame:
     """
     ok = _libsvm_classified(lines).where(F.col("reason").isNull()).select(
         "line_id", "file_name",
-        F.col("_tok")[0].cast("double").alias("label"),
+        F.get(F.col("_tok"), 0).cast("double").alias("label"),
         F.transform("_idx", lambda i: i - 1).alias("indices"),
         F.col("_vals").alias("vals"))
     widths = ok.groupBy("file_name").agg(
@@ -130,11 +130,11 @@ def dense_rejects(lines: DataFrame, trim_files: tuple[str, ...] = ("gmm.txt",)
 def _labeled_classified(lines: DataFrame) -> DataFrame:
     parts = F.split(F.col("value"), ",", -1)
     staged = (lines.withColumn("_p", parts)
-              .withColumn("_f", F.split(F.col("_p")[1], " ", -1)))
+              .withColumn("_f", F.split(F.get(F.col("_p"), 1), " ", -1)))
     staged = _with_width(staged, "_f")
     reason = (F.when(F.col("value") == "", F.lit("empty"))
               .when(F.size("_p") != 2, F.lit("field_count"))
-              .when(~G.matches(F.col("_p")[0], G.DECIMAL)
+              .when(~G.matches(F.get(F.col("_p"), 0), G.DECIMAL)
                     | ~G.all_match(F.col("_f"), G.DECIMAL), F.lit("bad_number"))
               .when(F.col("_w") != F.col("width"), F.lit("width")))
     return staged.withColumn("reason", reason)
@@ -144,7 +144,7 @@ def labeled_points(lines: DataFrame) -> DataFrame:
     """Valid ``label,f1 f2 ...`` lines: line_id, file_name, label, features."""
     return (_labeled_classified(lines).where(F.col("reason").isNull())
             .select("line_id", "file_name",
-                    F.col("_p")[0].cast("double").alias("label"),
+                    F.get(F.col("_p"), 0).cast("double").alias("label"),
                     G.to_doubles(F.col("_f")).alias("features")))
 
 
@@ -157,11 +157,11 @@ def labeled_rejects(lines: DataFrame) -> DataFrame:
 def weighted_points(lines: DataFrame) -> DataFrame:
     """Valid ``label,feature`` lines: line_id, label, feature, weight = 1."""
     p = F.split(F.col("value"), ",", -1)
-    ok = ((F.size(p) == 2) & G.matches(p[0], G.DECIMAL)
-          & G.matches(p[1], G.DECIMAL))
+    ok = ((F.size(p) == 2) & G.matches(F.get(p, 0), G.DECIMAL)
+          & G.matches(F.get(p, 1), G.DECIMAL))
     return lines.where(ok).select(
-        "line_id", p[0].cast("double").alias("label"),
-        p[1].cast("double").alias("feature"), F.lit(1.0).alias("weight"))
+        "line_id", F.get(p, 0).cast("double").alias("label"),
+        F.get(p, 1).cast("double").alias("feature"), F.lit(1.0).alias("weight"))
 
 
 # ------------------------------------------------------------------ edges
@@ -172,13 +172,13 @@ def similarity_edges(lines: DataFrame) -> DataFrame:
     Self pairs, reversed pairs and repeats are kept as they are.
     """
     f = F.split(F.col("value"), " ", -1)
-    ok = ((F.size(f) == 3) & G.matches(f[0], G.INTEGER)
-          & G.matches(f[1], G.INTEGER) & G.matches(f[2], G.DECIMAL)
-          & f[0].try_cast("bigint").isNotNull()
-          & f[1].try_cast("bigint").isNotNull())
+    ok = ((F.size(f) == 3) & G.matches(F.get(f, 0), G.INTEGER)
+          & G.matches(F.get(f, 1), G.INTEGER) & G.matches(F.get(f, 2), G.DECIMAL)
+          & F.get(f, 0).try_cast("bigint").isNotNull()
+          & F.get(f, 1).try_cast("bigint").isNotNull())
     typed = lines.where(ok).select(
-        "line_id", f[0].cast("bigint").alias("src"),
-        f[1].cast("bigint").alias("dst"), f[2].cast("double").alias("weight"))
+        "line_id", F.get(f, 0).cast("bigint").alias("src"),
+        F.get(f, 1).cast("bigint").alias("dst"), F.get(f, 2).cast("double").alias("weight"))
     return typed.where(F.col("weight") >= 0)
 
 
