@@ -51,7 +51,7 @@ def split_fields(col: Column, sep: str) -> Column:
 
 def to_doubles(arr: Column) -> Column:
     """Cast a string array whose elements passed the grammar to doubles."""
-    return F.transform(arr, lambda x: x.cast("double"))
+    return F.transform(arr, lambda x: x.try_cast("double"))
 
 
 def usual_width(df, key: str, width_col: str):

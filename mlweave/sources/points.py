@@ -62,7 +62,7 @@ def libsvm_points(lines: DataFrame) -> DataFrame:
     """
     ok = _libsvm_classified(lines).where(F.col("reason").isNull()).select(
         "line_id", "file_name",
-        F.get(F.col("_tok"), 0).cast("double").alias("label"),
+        F.get(F.col("_tok"), 0).try_cast("double").alias("label"),
         F.transform("_idx", lambda i: i - 1).alias("indices"),
         F.col("_vals").alias("vals"))
     widths = ok.groupBy("file_name").agg(
@@ -144,7 +144,7 @@ def labeled_points(lines: DataFrame) -> DataFrame:
     """Valid ``label,f1 f2 ...`` lines: line_id, file_name, label, features."""
     return (_labeled_classified(lines).where(F.col("reason").isNull())
             .select("line_id", "file_name",
-                    F.get(F.col("_p"), 0).cast("double").alias("label"),
+                    F.get(F.col("_p"), 0).try_cast("double").alias("label"),
                     G.to_doubles(F.col("_f")).alias("features")))
 
 
@@ -160,8 +160,8 @@ def weighted_points(lines: DataFrame) -> DataFrame:
     ok = ((F.size(p) == 2) & G.matches(F.get(p, 0), G.DECIMAL)
           & G.matches(F.get(p, 1), G.DECIMAL))
     return lines.where(ok).select(
-        "line_id", F.get(p, 0).cast("double").alias("label"),
-        F.get(p, 1).cast("double").alias("feature"), F.lit(1.0).alias("weight"))
+        "line_id", F.get(p, 0).try_cast("double").alias("label"),
+        F.get(p, 1).try_cast("double").alias("feature"), F.lit(1.0).alias("weight"))
 
 
 # ------------------------------------------------------------------ edges
@@ -177,8 +177,8 @@ def similarity_edges(lines: DataFrame) -> DataFrame:
           & F.get(f, 0).try_cast("bigint").isNotNull()
           & F.get(f, 1).try_cast("bigint").isNotNull())
     typed = lines.where(ok).select(
-        "line_id", F.get(f, 0).cast("bigint").alias("src"),
-        F.get(f, 1).cast("bigint").alias("dst"), F.get(f, 2).cast("double").alias("weight"))
+        "line_id", F.get(f, 0).try_cast("bigint").alias("src"),
+        F.get(f, 1).try_cast("bigint").alias("dst"), F.get(f, 2).try_cast("double").alias("weight"))
     return typed.where(F.col("weight") >= 0)
 
 
