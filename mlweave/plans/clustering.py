@@ -179,6 +179,18 @@ def similarity_graph(edges: DataFrame) -> DataFrame:
             .agg(F.min_by("weight", "line_id").alias("weight")))
 
 
+def power_iteration_assignments(graph: DataFrame, k: int = 3,
+                                max_iter: int = 20) -> DataFrame:
+    """Vertex clusters (id, cluster) of a weighted graph by power iteration
+    from a random start."""
+    pic = PowerIterationClustering(k=k, maxIter=max_iter, initMode="random",
+                                   srcCol="src", dstCol="dst",
+                                   weightCol="weight")
+    return pic.assignClusters(graph).select(
+        F.col("id").cast("bigint").alias("id"),
+        F.col("cluster").cast("int").alias("cluster"))
+
+
 def power_iteration_clustering_job(spark: SparkSession, source_dir: str,
                                    out_dir: str | None = None, k: int = 3,
                                    max_iter: int = 20) -> DataFrame:
@@ -186,12 +198,7 @@ def power_iteration_clustering_job(spark: SparkSession, source_dir: str,
     and store the assignments with k, then reload them."""
     out_dir = out_dir or new_run_dir(spark, "power_iteration")
     graph = similarity_graph(loaders.load_similarity_edges(spark, source_dir))
-    pic = PowerIterationClustering(k=k, maxIter=max_iter, initMode="random",
-                                   srcCol="src", dstCol="dst",
-                                   weightCol="weight")
-    assigned = pic.assignClusters(graph).select(
-        F.col("id").cast("bigint").alias("id"),
-        F.col("cluster").cast("int").alias("cluster"))
+    assigned = power_iteration_assignments(graph, k, max_iter)
     stored = StoredAssignments(assigned, k)
     model_io.save_model(spark, stored, f"{out_dir}/model")
     again = model_io.load_model(spark, f"{out_dir}/model")
