@@ -13,6 +13,7 @@ import re
 from importlib import resources
 
 _FRAGMENTS = ("current_ratings", "feed_classified", "load_term_count_docs",
+              "load_labeled_points", "load_weighted_points",
               "load_token_lines")
 
 

@@ -26,7 +26,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else float(v)
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -44,9 +44,28 @@ def _norm(v):
     return v
 
 
+def _sort_key(v):
+    if isinstance(v, float):
+        return (False, f"{v:.5e}")
+    if isinstance(v, tuple):
+        return (False, tuple(_sort_key(x) for x in v))
+    return (v is None, str(v))
+
+
 def rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
     out = [tuple(_norm(r[c]) for c in cols) for _, r in df.iterrows()]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted(out, key=lambda t: tuple(_sort_key(x) for x in t))
+
+
+def close(a, b) -> bool:
+    """Equal, with floats equal to a relative or absolute 1e-9."""
+    if isinstance(a, float) and isinstance(b, (float, int)) and b is not True:
+        return math.isclose(a, float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(b, float) and isinstance(a, int) and a is not True:
+        return math.isclose(float(a), b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(spark_df, source_dir: str, sql: str) -> None:
@@ -56,5 +75,5 @@ def assert_same(spark_df, source_dir: str, sql: str) -> None:
     assert list(got.columns) == list(want.columns), (got.columns, want.columns)
     g, w = rows(got, list(got.columns)), rows(want, list(want.columns))
     assert len(g) == len(w), (len(g), len(w))
-    diff = [(a, b) for a, b in zip(g, w) if a != b]
+    diff = [(a, b) for a, b in zip(g, w) if not close(a, b)]
     assert not diff, diff[:5]
