@@ -97,34 +97,42 @@ def quality_report(ratings: DataFrame, movies: DataFrame,
                    late_after_hours: int = 24) -> DataFrame:
     """Counts of each kind of dirt in the log, one row per check.
 
-    One shuffle groups identical rows; every check is then summed from the
-    distinct rows and their multiplicities.  The two small follow-up
-    aggregations (re-rated pairs, unknown movies) start from those distinct
-    rows, which Spark reuses rather than recomputes.
+    One chain of aggregations answers every check:
+
+    1. identical rows are grouped (map-side partial counts collapse
+       repeats before the shuffle);
+    2. the distinct rows are grouped by (user, movie), summing each check
+       with the multiplicities and keeping the pair's set of distinct
+       ratings (at most a handful of values);
+    3. the per-pair rows are joined to the catalog ids (one row per pair,
+       not per rating; the join is broadcast when the catalog is small and
+       skew-split otherwise) and summed once more into the report.
     """
-    cols = ratings.columns
-    distinct_rows = ratings.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
     m = F.col("_m")
     late = (F.unix_micros("loaded_at") - F.unix_micros("rated_at")
             > F.lit(late_after_hours * 3600 * 1_000_000))
     r = F.col("rating")
     odd = r.isNotNull() & ((r < 0.5) | (r > 5.0) | ((r * 2) != F.floor(r * 2)))
-    row_checks = distinct_rows.agg(
+    distinct_rows = ratings.groupBy(*ratings.columns).agg(
+        F.count(F.lit(1)).alias("_m"))
+    per_pair = distinct_rows.groupBy("user_id", "movie_id").agg(
         F.sum(m).alias("rows"),
         F.sum(F.when(r.isNull(), m).otherwise(0)).alias("null_rating"),
         F.sum(m - 1).alias("repeated_rows"),
         F.sum(F.when(late, m).otherwise(0)).alias("late_rows"),
         F.sum(F.when(F.col("client").isNull(), m).otherwise(0))
         .alias("null_client"),
-        F.sum(F.when(odd, m).otherwise(0)).alias("odd_rating"))
-    rerated = (distinct_rows.where(r.isNotNull())
-               .groupBy("user_id", "movie_id")
-               .agg(F.count_distinct("rating").alias("_k"))
-               .where(F.col("_k") > 1)
-               .agg(F.count(F.lit(1)).alias("rerated_pairs")))
-    unknown = (distinct_rows.groupBy("movie_id").agg(F.sum(m).alias("_m"))
-               .join(movies.select("movie_id"), "movie_id", "left_anti")
-               .agg(F.coalesce(F.sum("_m"), F.lit(0)).alias("unknown_movie")))
+        F.sum(F.when(odd, m).otherwise(0)).alias("odd_rating"),
+        F.size(F.collect_set("rating")).alias("_ratings"))
+    sums = ["rows", "null_rating", "repeated_rows", "late_rows", "null_client",
+            "odd_rating"]
+    known = movies.select("movie_id", F.lit(True).alias("_known")).distinct()
+    totals = per_pair.join(known, "movie_id", "left").agg(
+        *[F.sum(c).alias(c) for c in sums],
+        F.count_if(F.col("_ratings") > 1).alias("rerated_pairs"),
+        F.sum(F.when(F.col("_known").isNull(), F.col("rows")).otherwise(0))
+        .alias("unknown_movie"))
+
     def stack(df: DataFrame, names: list[str]) -> DataFrame:
         rows = F.explode(F.array(*[
             F.struct(F.lit(c).alias("check_name"),
@@ -132,7 +140,6 @@ def quality_report(ratings: DataFrame, movies: DataFrame,
                      .alias("n_rows")) for c in names]))
         return df.select(rows.alias("_c")).select("_c.*")
 
-    return (stack(row_checks, ["rows", "null_rating", "repeated_rows",
-                               "late_rows", "null_client", "odd_rating"])
-            .unionByName(stack(rerated, ["rerated_pairs"]))
-            .unionByName(stack(unknown, ["unknown_movie"])))
+    return stack(totals, ["rows", "null_rating", "repeated_rows",
+                          "rerated_pairs", "late_rows", "unknown_movie",
+                          "null_client", "odd_rating"])
