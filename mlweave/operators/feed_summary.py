@@ -39,3 +39,22 @@ def file_summary(feed: DataFrame) -> DataFrame:
         F.sum("_early").cast("bigint").alias("n_early"),
         F.min("_min").alias("min_rated_at"),
         F.max("_max").alias("max_rated_at"))
+
+
+def user_early_lines(feed: DataFrame) -> DataFrame:
+    """Per user with valid feed lines: lines, lines timed before their
+    file's day, that share, and the earliest such rating time.
+
+    Users whose lines are mostly early point at clients replaying old
+    ratings.  One aggregation keyed by user, with map-side partial sums.
+    """
+    c = classify(feed).where(F.col("reason").isNull())
+    day = F.to_date(F.regexp_extract("file_name", _FILE_DAY, 1), "yyyy-MM-dd")
+    early = F.col("epoch") < F.unix_date(day).cast("bigint") * F.lit(86400)
+    return c.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(early).alias("n_early"),
+        F.min(F.when(early, F.col("rated_at"))).alias("first_early_rated_at"),
+    ).select("user_id", "n_lines", "n_early",
+             (F.col("n_early") / F.col("n_lines")).alias("early_share"),
+             "first_early_rated_at")

@@ -97,6 +97,33 @@ def kmeans_centres_cost(spark: SparkSession, source_dir: str, k: int = 2
         "cluster int, center array<double>, n_points bigint, cost double")
 
 
+def kmeans_cost_by_k(spark: SparkSession, source_dir: str,
+                     ks: tuple[int, ...] = (1, 2, 3, 4, 5, 6, 7, 8)) -> DataFrame:
+    """Within-cluster cost of k-means for each k, to choose k by the elbow
+    of the curve.  The points are cached once; each k is one fit plus one
+    distributed cost aggregation."""
+    points = inputs.kmeans_input(spark, source_dir).persist()
+    rows = []
+    try:
+        n = points.count()
+        for k in ks:
+            if k > n:
+                break
+            if k == 1:
+                # One cluster: its centre is the mean of the points.
+                width = len(points.select("x").first().x)
+                centres = [list(points.agg(*[F.avg(F.col("x")[i])
+                                             for i in range(width)]).first())]
+            else:
+                centres = _centres(fit_kmeans(points, k))
+            cost = assign(points, centres).agg(
+                F.sum("distance_sq")).first()[0]
+            rows.append((k, float(cost or 0.0), n))
+    finally:
+        points.unpersist()
+    return spark.createDataFrame(rows, "k int, cost double, n_points bigint")
+
+
 # ------------------------------------------------------- Gaussian mixture
 
 def fit_gmm(points: DataFrame, k: int = 2, max_iter: int = 100,

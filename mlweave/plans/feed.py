@@ -61,3 +61,9 @@ def ratings_upsert(spark: SparkSession, source_dir: str,
 def rating_feed_file_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per feed file: lines, valid, invalid, repeated and early lines."""
     return feed_summary.file_summary(_feed(spark, source_dir))
+
+
+def feed_user_early_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user: valid feed lines and how many are timed before their file's
+    day (a sign of a client replaying old ratings)."""
+    return feed_summary.user_early_lines(_feed(spark, source_dir))

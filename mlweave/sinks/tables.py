@@ -48,23 +48,25 @@ def append_once(df: DataFrame, path: str, key: list[str],
     """
     spark = df.sparkSession
     incoming = df.persist()
+    new_rows = None
     try:
         existing = read_if_exists(spark, path)
         if existing is not None and range_col:
             lo, hi = incoming.agg(F.min(range_col), F.max(range_col)).first()
+            if lo is None:
+                return 0
             existing = existing.where(F.col(range_col).between(lo, hi))
-        new_rows = incoming if existing is None else incoming.join(
+        fresh = incoming if existing is None else incoming.join(
             existing.select(*key), key, "left_anti")
-        new_rows = new_rows.select(*df.columns)
+        fresh = fresh.select(*df.columns)
         if range_col:
-            new_rows = new_rows.sortWithinPartitions(range_col)
-        before = _count(spark, path)
-        new_rows.write.mode("append").parquet(path)
-        return _count(spark, path) - before
+            fresh = fresh.sortWithinPartitions(range_col)
+        new_rows = fresh.persist()
+        n = new_rows.count()
+        if n or existing is None:
+            new_rows.write.mode("append").parquet(path)
+        return n
     finally:
+        if new_rows is not None:
+            new_rows.unpersist()
         incoming.unpersist()
-
-
-def _count(spark: SparkSession, path: str) -> int:
-    table = read_if_exists(spark, path)
-    return 0 if table is None else table.count()

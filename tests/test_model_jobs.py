@@ -109,6 +109,16 @@ def test_kmeans_job_laws(spark, sf_mid):
     assert ((centres >= lo) & (centres <= hi)).all()
 
 
+def test_kmeans_cost_falls_with_k(spark, sf_small):
+    costs = clustering.kmeans_cost_by_k(spark, sf_small, ks=(1, 2, 5)) \
+        .toPandas().sort_values("k")
+    assert list(costs.k) == [1, 2, 5]
+    x = np.stack(inputs.kmeans_input(spark, sf_small).select("x").toPandas().x)
+    np.testing.assert_allclose(costs.cost.iloc[0],
+                               ((x - x.mean(axis=0)) ** 2).sum(), rtol=1e-9)
+    assert costs.cost.iloc[2] < costs.cost.iloc[0]
+
+
 def test_gaussian_mixture_laws(spark, sf_mid):
     comps = clustering.gmm_components(spark, sf_mid).toPandas()
     assert abs(comps.weight.sum() - 1) < 1e-9
