@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from mlweave import tables
 from mlweave.operators.current import current_ratings
 from mlweave.operators.split import mark_test
-from mlweave.session import new_run_dir
+from mlweave.session import new_run_dir, work_root
 from mlweave.sinks import models as model_io
 from mlweave.sinks.reports import number_text
 from mlweave.sources.feed import valid_lines
@@ -66,19 +66,46 @@ def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
             .withColumn("prediction", F.col("prediction").cast("double")))
 
 
-def ranked_lists(model: ALSModel, k: int) -> DataFrame:
-    """Per user, the ``k`` best items as an array of (item, score), sorted
-    by descending score and then ascending item id."""
-    recs = model.recommendForAllUsers(k)
+def _sorted_items(recs: DataFrame, k: int | None = None) -> DataFrame:
+    """Order each user's (item, rating) array by descending score, then
+    ascending item id, and keep the first ``k``."""
     ordered = F.array_sort(F.transform(
         "recommendations",
         lambda r: F.struct((-r["rating"].cast("double")).alias("neg"),
                            r["item"].alias("item"))))
+    if k is not None:
+        ordered = F.slice(ordered, 1, k)
     return recs.select("user", F.transform(ordered, lambda r: F.struct(
         r["item"].cast("bigint").alias("movie_id"),
         (-r["neg"]).alias("score"))).alias("items"))
 
 
+def ranked_lists(model: ALSModel, k: int, n_items: int | None = None
+                 ) -> DataFrame:
+    """Per user, the ``k`` best items as an array of (item, score), sorted
+    by descending score and then ascending item id.
+
+    The blocked top-``k + 1`` search decides the cut: when a user's k-th and
+    (k+1)-th scores differ, no left-out item can tie with a kept one.  Only
+    users with a tie exactly at the cut (rare with real-valued scores) are
+    rescored over all items, so ties always go to the smaller item id.
+    """
+    n_items = n_items if n_items is not None else model.itemFactors.count()
+    if k >= n_items:
+        return _sorted_items(model.recommendForAllUsers(n_items))
+    work_root(model.itemFactors.sparkSession)  # makes sure checkpoints have a home
+    scores = F.array_sort(F.transform("recommendations", lambda r: -r["rating"]))
+    marked = model.recommendForAllUsers(k + 1).withColumn(
+        "_tie", F.element_at(scores, k) == F.element_at(scores, k + 1)) \
+        .checkpoint()
+    tied = marked.where("_tie").select("user")
+    clear = marked.where(~F.col("_tie")).drop("_tie")
+    if tied.limit(1).count() == 0:
+        return _sorted_items(clear, k)
+    full = model.recommendForUserSubset(tied, n_items)
+    return _sorted_items(clear.unionByName(full), k)
+
+
 def explode_ranks(lists: DataFrame) -> DataFrame:
     """One row per (user, item) with its 1-based rank."""
     return lists.select(F.col("user").cast("bigint").alias("user_id"),
@@ -144,7 +171,7 @@ def als_recommend_all_job(spark: SparkSession, source_dir: str,
     try:
         model = fit(pairs, params)
         n_items = model.itemFactors.count()
-        lists = ranked_lists(model, n_items)
+        lists = ranked_lists(model, n_items, n_items)
         lists.write.parquet(f"{out_dir}/lists")
         lists = spark.read.parquet(f"{out_dir}/lists")
         write_recommendation_report(lists, f"{out_dir}/report")

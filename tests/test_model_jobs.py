@@ -234,3 +234,21 @@ def test_comparisons_share_one_split(spark, sf_mid):
     assert (linear.accuracy > 0.6).all()
     r = trees.regressor_comparison(spark, sf_mid, seed=3).toPandas()
     assert r.n_test.nunique() == 1 and (r.mse >= 0).all()
+
+
+def test_top_k_ties_go_to_smaller_movie_ids(spark):
+    # Made-up ratings: movies 1..12 are rated identically by every user, so
+    # their factors, and every user's scores for them, are equal.
+    rows = [(u, m, 5.0 if u % 2 else 4.0) for u in range(1, 9)
+            for m in range(1, 13)]
+    rows += [(u, 100 + u, 1.0) for u in range(1, 9)]
+    pairs = spark.createDataFrame(rows, "user int, item int, rating double")
+    model = als.fit(pairs, als.AlsParams(seed=3, num_user_blocks=2,
+                                         num_item_blocks=2))
+    top = als.explode_ranks(als.ranked_lists(model, 3)).toPandas()
+    full = als.explode_ranks(als.ranked_lists(model, 20, 20)).toPandas()
+    for user, g in full.groupby("user_id"):
+        g = g.sort_values(["score", "movie_id"], ascending=[False, True])
+        want = list(g.movie_id[:3])
+        got = list(top[top.user_id == user].sort_values("rank").movie_id)
+        assert got == want
