@@ -3,7 +3,7 @@ clustering of the user similarity graph.
 
 Fitted centres and mixture parameters are small (k rows); assignments,
 costs and reports are computed on the executors with column expressions
-against those parameters, never by pulling points to the driver.
+against those parameters, never by pulling points to the Spark driver.
 """
 
 from __future__ import annotations

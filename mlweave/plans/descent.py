@@ -11,7 +11,7 @@ aggregation over the data gives ``X'X`` and ``X'y`` and every step is then
 a small matrix product.  The SVM's gradient depends on which rows are inside
 the margin, so each step is one pass over the cached rows in which every
 partition returns its width-sized partial gradient; only those partial
-sums (partitions x width) reach the driver.
+sums (partitions x width) reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -103,7 +103,7 @@ def svm_descent(df: DataFrame, width: int, steps: int = 100,
     ``df`` holds ``label`` (0/1), ``indices`` (0-based) and ``vals``.  Each
     step is one stage without a shuffle: every partition sums its rows'
     gradient in NumPy over Arrow batches and returns one width-sized row;
-    the driver adds those partition rows and updates the weights.
+    the Spark driver adds those partition rows and updates the weights.
     """
     rows = df.select((F.col("label") * 2 - 1).alias("z"), "indices", "vals")
     n = rows.count()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mlweave import tables
 from mlweave.operators import feed_summary, merge
 from mlweave.session import new_run_dir
-from mlweave.sinks.tables import append_once
+from mlweave.sinks.tables import append_once, read_latest, write_version
 from mlweave.sources import feed as feed_source
 
 
@@ -50,12 +50,15 @@ def rating_feed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 def ratings_upsert(spark: SparkSession, source_dir: str,
                    out_path: str | None = None) -> DataFrame:
     """Merge valid feed ratings into the current snapshot, newest rating per
-    pair winning; writes the merged snapshot, replacing any previous one."""
+    pair winning.  The merged snapshot is written as a new version of the
+    table at ``out_path``, which replaces the previous version for readers
+    (:func:`mlweave.sinks.tables.read_latest`); running again on the same
+    input gives an equal version."""
     out_path = out_path or new_run_dir(spark, "ratings_upsert")
     merged = merge.upsert(tables.load(spark, source_dir, "ratings"),
                           feed_source.valid_lines(_feed(spark, source_dir)))
-    merged.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    write_version(merged, out_path)
+    return read_latest(spark, out_path)
 
 
 def rating_feed_file_summary(spark: SparkSession, source_dir: str) -> DataFrame:

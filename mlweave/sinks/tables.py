@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -70,3 +72,55 @@ def append_once(df: DataFrame, path: str, key: list[str],
         if new_rows is not None:
             new_rows.unpersist()
         incoming.unpersist()
+
+
+# Versioned tables: every write goes to a new folder
+# ``<root>/v<version>-<unique suffix>`` and readers take the newest complete
+# one, so replacing a table never deletes files, and a repeated write of the
+# same version (a replayed batch) only adds an equal copy.
+
+def _version_of(name: str) -> int | None:
+    if not name.startswith("v") or "-" not in name:
+        return None
+    try:
+        return int(name[1:name.index("-")])
+    except ValueError:
+        return None
+
+
+def complete_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(version, path) of every completely written version under ``root``."""
+    out = []
+    for name in list_children(spark, root):
+        v = _version_of(name)
+        if v is not None and "_SUCCESS" in list_children(spark, f"{root}/{name}"):
+            out.append((v, f"{root}/{name}"))
+    return sorted(out)
+
+
+def latest_version_path(spark: SparkSession, root: str,
+                        before: int | None = None) -> str | None:
+    """Path of the newest complete version (optionally older than
+    ``before``), or None."""
+    versions = [(v, p) for v, p in complete_versions(spark, root)
+                if before is None or v < before]
+    return versions[-1][1] if versions else None
+
+
+def write_version(df: DataFrame, root: str, version: int | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``root``; without a
+    version number, one past the newest.  Returns the folder written."""
+    if version is None:
+        existing = complete_versions(df.sparkSession, root)
+        version = existing[-1][0] + 1 if existing else 0
+    path = f"{root.rstrip('/')}/v{version:012d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
+    return path
+
+
+def read_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete version of the table at ``root``."""
+    path = latest_version_path(spark, root)
+    if path is None:
+        raise FileNotFoundError(f"no complete version under {root}")
+    return spark.read.parquet(path)

@@ -16,7 +16,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from mlweave import tables
 from mlweave.operators import merge
 from mlweave.session import new_run_dir
-from mlweave.sinks.tables import append_once, list_children, read_if_exists
+from mlweave.sinks.tables import (append_once, complete_versions,
+                                  latest_version_path, read_if_exists,
+                                  read_latest, write_version)
 from mlweave.sources import feed as feed_source
 
 FEED_SCHEMA = StructType([
@@ -97,8 +99,8 @@ def start_movie_counts(spark: SparkSession, feed_path: str, table_path: str,
     """Running count and rating sum per movie over valid feed lines.
 
     The per-movie state lives in the checkpoint's state store; every batch
-    rewrites the (catalog-sized) result table in full, so a replay writes
-    the same table again.
+    writes the full (catalog-sized) result as a new version of the table,
+    numbered by the batch, so a replay writes an equal version.
     """
     valid = feed_source.valid_lines(
         read_feed_stream(spark, feed_path, max_files_per_trigger))
@@ -106,9 +108,10 @@ def start_movie_counts(spark: SparkSession, feed_path: str, table_path: str,
         F.count(F.lit(1)).alias("n_lines"), F.sum("rating").alias("sum_rating"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("movie_id", "n_lines", "sum_rating",
-                     (F.col("sum_rating") / F.col("n_lines")).alias("avg_rating")) \
-            .write.mode("overwrite").parquet(table_path)
+        write_version(batch.select(
+            "movie_id", "n_lines", "sum_rating",
+            (F.col("sum_rating") / F.col("n_lines")).alias("avg_rating")),
+            table_path, batch_id)
 
     return _run(counts.writeStream.outputMode("complete")
                 .foreachBatch(write_batch), checkpoint, once)
@@ -120,7 +123,7 @@ def stream_movie_rating_counts(spark: SparkSession, source_dir: str,
     out_dir = out_dir or new_run_dir(spark, "stream_movie_counts")
     start_movie_counts(spark, feed_table_glob(source_dir), f"{out_dir}/counts",
                        f"{out_dir}/checkpoint")
-    return spark.read.parquet(f"{out_dir}/counts")
+    return read_latest(spark, f"{out_dir}/counts")
 
 
 # -------------------------------------------------------- hourly trending
@@ -168,50 +171,76 @@ def stream_hourly_trending(spark: SparkSession, source_dir: str,
 
 
 # ------------------------------------------------------ snapshot upsert
-
-_INITIAL = "initial"
-
-
-def _version_name(batch_id: int) -> str:
-    return f"v{batch_id:012d}"
+#
+# The merged snapshot is kept as a base table plus the valid feed rows of
+# each later batch.  The merge (newest rating per pair, ties by line id) is
+# a maximum, so it is idempotent and order-free: applying a batch twice, or
+# in any grouping, gives the same snapshot.  Each batch therefore writes
+# only its own rows, O(batch) instead of O(snapshot); readers merge the base
+# with the batches after it, and every ``compact_every`` batches a new base
+# is written from the previous one and the batches since.
+
+def _batch_folders(spark: SparkSession, root: str, after: int
+                   ) -> list[tuple[int, str]]:
+    """One complete folder per batch id above ``after`` (replays of a batch
+    write equal copies; any one serves)."""
+    chosen: dict[int, str] = {}
+    for version, path in complete_versions(spark, f"{root}/batches"):
+        if version > after:
+            chosen.setdefault(version, path)
+    return sorted(chosen.items())
+
+
+def _base(spark: SparkSession, root: str, before: int | None = None
+          ) -> tuple[int, DataFrame]:
+    """(number of batches folded in, base table): version ``n`` of the base
+    holds the starting snapshot merged with batches ``0 .. n - 1``."""
+    versions = [(v, p) for v, p in complete_versions(spark, f"{root}/base")
+                if before is None or v <= before]
+    if not versions:
+        raise FileNotFoundError(f"no snapshot base under {root}")
+    v, path = versions[-1]
+    return v, spark.read.parquet(path)
 
 
 def latest_snapshot(spark: SparkSession, root: str,
-                    before: int | None = None) -> DataFrame:
-    """The newest complete snapshot version under ``root`` (optionally the
-    newest written by a batch before ``before``)."""
-    names = [n for n in list_children(spark, root) if n.startswith("v")
-             and list_children_has_success(spark, f"{root}/{n}")]
-    if before is not None:
-        names = [n for n in names if n < _version_name(before)]
-    name = max(names) if names else _INITIAL
-    return spark.read.parquet(f"{root}/{name}")
-
-
-def list_children_has_success(spark: SparkSession, path: str) -> bool:
-    return "_SUCCESS" in list_children(spark, path)
+                    through: int | None = None) -> DataFrame:
+    """The merged snapshot after every batch written so far (or after
+    batches ``0 .. through``), with the candidate columns kept."""
+    folded, base = _base(spark, root,
+                         None if through is None else through + 1)
+    parts = [p for b, p in _batch_folders(spark, root, folded - 1)
+             if through is None or b <= through]
+    if not parts:
+        return base
+    return merge.newest_candidates(base.unionByName(
+        merge.feed_candidates(spark.read.parquet(*parts))))
 
 
 def start_ratings_upsert(spark: SparkSession, ratings: DataFrame,
                          feed_path: str, root: str, checkpoint: str,
                          max_files_per_trigger: int | None = None,
-                         once: bool = True):
+                         once: bool = True, compact_every: int = 10):
     """Keep the merged rating snapshot current while the feed streams in.
 
-    The starting snapshot is the current rating log.  Batch ``b`` merges its
-    valid lines into the newest version written before it and writes
-    version ``b``; a replay of ``b`` reads the same input version and
-    rewrites the same output, so it changes nothing.
+    The starting snapshot (base version 0) is the current rating log.  Batch
+    ``b`` writes its valid lines under ``batches`` as version ``b``; after
+    every ``compact_every`` batches it also writes base version ``b + 1``
+    from the previous base and the batches since.  A replayed batch writes
+    equal rows again and leaves the merged snapshot unchanged.  Nothing is
+    deleted; old versions can be removed by the table's owner.
     """
-    if not list_children_has_success(spark, f"{root}/{_INITIAL}"):
-        merge.upsert_state(ratings, ratings.sparkSession.createDataFrame(
-            [], valid_schema())).write.mode("overwrite") \
-            .parquet(f"{root}/{_INITIAL}")
+    if latest_version_path(spark, f"{root}/base") is None:
+        write_version(merge.upsert_state(ratings, ratings.sparkSession
+                                         .createDataFrame([], valid_schema())),
+                      f"{root}/base", 0)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_snapshot(spark, root, before=batch_id)
-        merged = merge.merge_into(prev, feed_source.valid_lines(batch))
-        merged.write.mode("overwrite").parquet(f"{root}/{_version_name(batch_id)}")
+        write_version(feed_source.valid_lines(batch), f"{root}/batches",
+                      batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            write_version(latest_snapshot(spark, root, through=batch_id),
+                          f"{root}/base", batch_id + 1)
 
     stream = read_feed_stream(spark, feed_path, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, once)

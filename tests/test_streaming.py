@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import functions as F
 
 from mlweave import tables
 from mlweave.operators import merge
 from mlweave.plans import feed as feed_jobs
+from mlweave.sinks.tables import read_latest
 from mlweave.sources import feed as feed_source
 from mlweave.streaming import feed_streams as fs
 
@@ -54,21 +53,23 @@ def test_upsert_stream_equals_batch_merge(spark, sf_small, tmp_path):
     ratings = tables.load(spark, sf_small, "ratings")
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     n = feed.count()
-    for lo, hi in [(0, n // 2), (n // 2, n + 10)]:
+    for lo, hi in [(0, n // 3), (n // 3, 2 * n // 3), (2 * n // 3, n + 10)]:
         _land(spark, feed, landing, lo, hi)
     fs.start_ratings_upsert(spark, ratings, landing, f"{out}/snap",
-                            f"{out}/cp", max_files_per_trigger=1)
+                            f"{out}/cp", max_files_per_trigger=1,
+                            compact_every=2)
     got = fs.latest_snapshot(spark, f"{out}/snap").select(*merge.MERGED_COLUMNS)
     want = merge.upsert(ratings, feed_source.valid_lines(feed))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
-    # Replaying the last batch on its input version changes nothing.
-    versions = sorted(v for v in os.listdir(f"{out}/snap") if v.startswith("v"))
-    last = int(versions[-1][1:])
-    prev = fs.latest_snapshot(spark, f"{out}/snap", before=last)
-    replay = merge.merge_into(prev, feed_source.valid_lines(
-        spark.read.parquet(landing).where(F.col("line_id") >= n // 2)))
-    assert replay.select(*merge.MERGED_COLUMNS).exceptAll(got).count() == 0
+    # Replaying every batch (a lost checkpoint) changes nothing.
+    fs.start_ratings_upsert(spark, ratings, landing, f"{out}/snap",
+                            f"{out}/cp2", max_files_per_trigger=1,
+                            compact_every=2)
+    again = fs.latest_snapshot(spark, f"{out}/snap").select(
+        *merge.MERGED_COLUMNS)
+    assert again.count() == want.count()
+    assert again.exceptAll(want).count() == 0
 
 
 def test_movie_counts_survive_restart(spark, sf_small, tmp_path):
@@ -79,7 +80,7 @@ def test_movie_counts_survive_restart(spark, sf_small, tmp_path):
     fs.start_movie_counts(spark, landing, f"{out}/c", f"{out}/cp")
     _land(spark, feed, landing, n // 2, n + 10)
     fs.start_movie_counts(spark, landing, f"{out}/c", f"{out}/cp")
-    got = spark.read.parquet(f"{out}/c")
+    got = read_latest(spark, f"{out}/c")
     want = feed_source.valid_lines(feed).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_lines"))
     assert got.select("movie_id", "n_lines").exceptAll(want).count() == 0
