@@ -39,12 +39,78 @@ class AlsParams:
     num_item_blocks: int = 10
 
 
+INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
+
+
+@dataclass
+class IdCodes:
+    """How user and movie ids become ALS's 32-bit ids.
+
+    When every id fits in 32 bits (checked by one aggregation) the ids are
+    used as they are.  Otherwise each side gets a table of dense codes
+    (``id``, ``code``), numbered in id order block by block so no task sees
+    all ids, and is joined in and out; the joins are on distinct-id tables,
+    which Spark broadcasts only when their measured size allows.
+    """
+    users: DataFrame | None = None
+    items: DataFrame | None = None
+
+    @staticmethod
+    def for_pairs(cur: DataFrame) -> "IdCodes":
+        lo_u, hi_u, lo_m, hi_m = cur.agg(
+            F.min("user_id"), F.max("user_id"),
+            F.min("movie_id"), F.max("movie_id")).first()
+        fits = all(v is None or INT_MIN <= v <= INT_MAX
+                   for v in (lo_u, hi_u, lo_m, hi_m))
+        if fits:
+            return IdCodes()
+        from mlweave.functions.ids import consecutive_ids
+
+        def codes(col: str) -> DataFrame:
+            ids = cur.select(F.col(col).alias("id")).distinct()
+            return consecutive_ids(ids, "id", "code").select(
+                "id", F.col("code").cast("int").alias("code"))
+        return IdCodes(codes("user_id"), codes("movie_id"))
+
+    def encode(self, df: DataFrame, user_col: str = "user_id",
+               item_col: str = "movie_id") -> DataFrame:
+        """Add ``user`` and ``item`` ALS ids; unknown ids get none (null)."""
+        if self.users is None:
+            def fit32(c: str):
+                return F.when(F.col(c).between(INT_MIN, INT_MAX),
+                              F.col(c).cast("int"))
+            return df.withColumn("user", fit32(user_col)) \
+                .withColumn("item", fit32(item_col))
+        u = self.users.select(F.col("id").alias(user_col),
+                              F.col("code").alias("user"))
+        i = self.items.select(F.col("id").alias(item_col),
+                              F.col("code").alias("item"))
+        return df.join(u, user_col, "left").join(i, item_col, "left")
+
+    def decode_ranks(self, ranks: DataFrame) -> DataFrame:
+        """Map ``user_id``/``movie_id`` of exploded rankings (holding ALS
+        codes) back to the original ids."""
+        if self.users is None:
+            return ranks
+        u = self.users.select(F.col("code").cast("bigint").alias("user_id"),
+                              F.col("id").alias("_u"))
+        i = self.items.select(F.col("code").cast("bigint").alias("movie_id"),
+                              F.col("id").alias("_m"))
+        return (ranks.join(u, "user_id").join(i, "movie_id")
+                .select(F.col("_u").alias("user_id"), F.col("_m")
+                        .alias("movie_id"), "score", "rank"))
+
+
 def training_pairs(ratings: DataFrame) -> DataFrame:
-    """Current ratings as ALS input: user, item (32-bit ids), rating."""
-    return current_ratings(ratings).select(
-        F.col("user_id").cast("int").alias("user"),
-        F.col("movie_id").cast("int").alias("item"),
-        "rating")
+    """Current ratings as ALS input: user, item (32-bit ALS ids), rating."""
+    return coded_training(ratings)[0]
+
+
+def coded_training(ratings: DataFrame) -> tuple[DataFrame, IdCodes]:
+    """Training pairs plus the id codes they were encoded with."""
+    cur = current_ratings(ratings).select("user_id", "movie_id", "rating")
+    codes = IdCodes.for_pairs(cur)
+    return codes.encode(cur).select("user", "item", "rating"), codes
 
 
 def fit(pairs: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
@@ -145,7 +211,8 @@ def als_train_evaluate_job(spark: SparkSession, source_dir: str,
                            params: AlsParams = AlsParams()) -> DataFrame:
     """Fit on current ratings, report training MSE, save and reload."""
     out_dir = out_dir or new_run_dir(spark, "als_train")
-    pairs = training_pairs(tables.load(spark, source_dir, "ratings")).persist()
+    pairs = coded_training(tables.load(spark, source_dir, "ratings"))[0] \
+        .persist()
     try:
         model = fit(pairs, params)
         scored = predict(model, pairs)
@@ -167,7 +234,8 @@ def als_recommend_all_job(spark: SparkSession, source_dir: str,
     """Rank every movie for every user; write one report line per user and
     save the model.  Returns user_id, movie_id, score, rank."""
     out_dir = out_dir or new_run_dir(spark, "als_recommend_all")
-    pairs = training_pairs(tables.load(spark, source_dir, "ratings")).persist()
+    pairs, codes = coded_training(tables.load(spark, source_dir, "ratings"))
+    pairs = pairs.persist()
     try:
         model = fit(pairs, params)
         n_items = model.itemFactors.count()
@@ -178,16 +246,16 @@ def als_recommend_all_job(spark: SparkSession, source_dir: str,
         check_reload(spark, model, f"{out_dir}/model", pairs)
     finally:
         pairs.unpersist()
-    return explode_ranks(lists)
+    return codes.decode_ranks(explode_ranks(lists))
 
 
 def als_top_k_recommendations(spark: SparkSession, source_dir: str,
                               k: int = 10,
                               params: AlsParams = AlsParams()) -> DataFrame:
     """The ``k`` highest-scored movies per user (ties: smaller movie id)."""
-    pairs = training_pairs(tables.load(spark, source_dir, "ratings"))
+    pairs, codes = coded_training(tables.load(spark, source_dir, "ratings"))
     model = fit(pairs, params)
-    return explode_ranks(ranked_lists(model, k))
+    return codes.decode_ranks(explode_ranks(ranked_lists(model, k)))
 
 
 def als_holdout_evaluation(spark: SparkSession, source_dir: str,
@@ -199,8 +267,11 @@ def als_holdout_evaluation(spark: SparkSession, source_dir: str,
     One aggregation over all pairs gives the part sizes and the error; pairs
     with an unknown user or movie get a NaN prediction and are not scored.
     """
-    pairs = mark_test(training_pairs(tables.load(spark, source_dir, "ratings")),
-                      ["user", "item"], fraction, seed).persist()
+    cur = current_ratings(tables.load(spark, source_dir, "ratings")).select(
+        "user_id", "movie_id", "rating")
+    marked = mark_test(cur, ["user_id", "movie_id"], fraction, seed)
+    pairs = IdCodes.for_pairs(cur).encode(marked).select(
+        "user", "item", "rating", "in_test").persist()
     try:
         model = fit(pairs.where(~F.col("in_test")), params)
         scored = (model.setPredictionCol("prediction")
@@ -225,12 +296,10 @@ def als_score_feed_pairs(spark: SparkSession, source_dir: str,
                          params: AlsParams = AlsParams()) -> DataFrame:
     """Score the pairs of valid feed lines with a model fitted on current
     ratings; lines with an unknown user or movie are dropped."""
-    model = fit(training_pairs(tables.load(spark, source_dir, "ratings")), params)
-    feed = valid_lines(tables.load(spark, source_dir, "rating_feed")).where(
-        F.col("user_id").between(-(2 ** 31), 2 ** 31 - 1)
-        & F.col("movie_id").between(-(2 ** 31), 2 ** 31 - 1))
-    rows = feed.select("line_id", "user_id", "movie_id", "rating",
-                       F.col("user_id").cast("int").alias("user"),
-                       F.col("movie_id").cast("int").alias("item"))
-    return predict(model, rows).select("line_id", "user_id", "movie_id",
-                                       "rating", "prediction")
+    pairs, codes = coded_training(tables.load(spark, source_dir, "ratings"))
+    model = fit(pairs, params)
+    feed = valid_lines(tables.load(spark, source_dir, "rating_feed"))
+    rows = codes.encode(feed.select("line_id", "user_id", "movie_id", "rating"))
+    return predict(model, rows.where(F.col("user").isNotNull()
+                                     & F.col("item").isNotNull())).select(
+        "line_id", "user_id", "movie_id", "rating", "prediction")

@@ -252,3 +252,22 @@ def test_top_k_ties_go_to_smaller_movie_ids(spark):
         want = list(g.movie_id[:3])
         got = list(top[top.user_id == user].sort_values("rank").movie_id)
         assert got == want
+
+
+def test_als_handles_ids_beyond_32_bits(spark, tmp_path):
+    # Made-up ratings whose user and movie ids do not fit in 32 bits.
+    big = 10 ** 12
+    rows = [(big + u, 5 * big + m, float(1 + (u * m) % 5))
+            for u in range(1, 13) for m in range(1, 9) if (u + m) % 3]
+    import datetime
+    t = datetime.datetime(2024, 1, 1)
+    df = spark.createDataFrame(
+        [(u, m, r, t, t, "web") for u, m, r in rows],
+        "user_id bigint, movie_id bigint, rating double, rated_at timestamp, "
+        "loaded_at timestamp, client string")
+    folder = str(tmp_path / "tables")
+    df.write.parquet(f"{folder}/ratings.parquet")
+    top = als.als_top_k_recommendations(spark, folder, k=3).toPandas()
+    assert set(top.user_id) == {big + u for u in range(1, 13)}
+    assert set(top.movie_id) <= {5 * big + m for m in range(1, 9)}
+    assert (top.groupby("user_id").size() == 3).all()
