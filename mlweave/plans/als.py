@@ -3,7 +3,8 @@
 Training data is the current rating of each (user, movie) pair.  Spark's
 ALS partitions users and items into blocks and shuffles factor blocks each
 half-iteration; the block counts are parameters so a large cluster can raise
-them.  Movie and user ids must fit in 32 bits, as ALS requires.
+them.  ALS needs 32-bit ids; ids beyond that range are coded densely first
+(see :class:`IdCodes`) and mapped back in the results.
 
 Scores come from ``ALSModel``: ``transform`` for given pairs and the blocked
 ``recommendForAllUsers`` for rankings, which multiplies factor blocks rather

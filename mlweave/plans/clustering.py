@@ -226,9 +226,13 @@ def power_iteration_clustering_job(spark: SparkSession, source_dir: str,
     out_dir = out_dir or new_run_dir(spark, "power_iteration")
     graph = similarity_graph(loaders.load_similarity_edges(spark, source_dir))
     assigned = power_iteration_assignments(graph, k, max_iter)
-    stored = StoredAssignments(assigned, k)
-    model_io.save_model(spark, stored, f"{out_dir}/model")
+    assigned.write.parquet(f"{out_dir}/assignments")
+    assigned = spark.read.parquet(f"{out_dir}/assignments")
+    model_io.save_model(spark, StoredAssignments(assigned, k), f"{out_dir}/model")
     again = model_io.load_model(spark, f"{out_dir}/model")
+    if again.k != k or again.assignments.exceptAll(assigned).limit(1).count() \
+            or assigned.exceptAll(again.assignments).limit(1).count():
+        raise AssertionError("reloaded assignments differ")
     result = again.assignments
     write_lines(result.select("id", F.concat(
         F.col("id").cast("string"), F.lit(" -> "),
