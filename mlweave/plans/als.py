@@ -147,6 +147,17 @@ def _sorted_items(recs: DataFrame, k: int | None = None) -> DataFrame:
         (-r["neg"]).alias("score"))).alias("items"))
 
 
+def predict_pair(model: ALSModel, user: int, item: int) -> float:
+    """Predicted rating of one (user, item) pair of ALS ids; an unknown user
+    or item is an error, not a missing value."""
+    spark = model.itemFactors.sparkSession
+    row = predict(model, spark.createDataFrame(
+        [(int(user), int(item))], "user int, item int")).first()
+    if row is None:
+        raise KeyError(f"user {user} or item {item} is not in the model")
+    return float(row.prediction)
+
+
 def ranked_lists(model: ALSModel, k: int, n_items: int | None = None
                  ) -> DataFrame:
     """Per user, the ``k`` best items as an array of (item, score), sorted

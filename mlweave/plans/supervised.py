@@ -10,11 +10,11 @@ checks that the reloaded model predicts the same.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mlweave.operators.metrics import area_under_roc
 from mlweave.operators.split import mark_test
 from mlweave.plans import descent, inputs
 from mlweave.plans.own_models import DescentLinearModel, LabeledNaiveBayesModel
@@ -175,10 +175,8 @@ def svm_job(spark: SparkSession, source_dir: str, out_dir: str | None = None,
         rows.write.parquet(f"{out_dir}/predictions")
         result = spark.read.parquet(f"{out_dir}/predictions")
         test = result.where("in_test")
-        auc = BinaryClassificationEvaluator(
-            rawPredictionCol="margin", labelCol="label",
-            metricName="areaUnderROC", numBins=0).evaluate(test)
-        spark.createDataFrame([(float(auc),)], "area_under_roc double") \
+        auc = area_under_roc(test, "margin")
+        spark.createDataFrame([(auc,)], "area_under_roc double") \
             .write.parquet(f"{out_dir}/metrics")
         write_counted_report(test, prediction_line(F.col("label"),
                              F.col("margin")), f"{out_dir}/report",

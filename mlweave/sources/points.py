@@ -164,6 +164,22 @@ def weighted_points(lines: DataFrame) -> DataFrame:
         F.get(p, 1).try_cast("double").alias("feature"), F.lit(1.0).alias("weight"))
 
 
+# ---------------------------------------------------------- rating triples
+
+def rating_triples(lines: DataFrame, sep: str = ",") -> DataFrame:
+    """Strict ``user<sep>item<sep>rating`` lines: exactly three fields,
+    integer ids and a decimal rating; anything else gives no row."""
+    f = F.split(F.col("value"), sep, -1)
+    ok = ((F.size(f) == 3) & G.matches(F.get(f, 0), G.INTEGER)
+          & G.matches(F.get(f, 1), G.INTEGER)
+          & G.matches(F.get(f, 2), G.DECIMAL))
+    return lines.where(ok).select(
+        "line_id", F.get(f, 0).try_cast("bigint").alias("user_id"),
+        F.get(f, 1).try_cast("bigint").alias("movie_id"),
+        F.get(f, 2).try_cast("double").alias("rating")).where(
+        F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
+
+
 # ------------------------------------------------------------------ edges
 
 def similarity_edges(lines: DataFrame) -> DataFrame:

@@ -188,6 +188,18 @@ def test_als_rankings_cover_every_pair(spark, sf_small):
     assert (top.groupby("user_id").size() == min(10, n_items)).all()
 
 
+def test_als_predict_pair(spark, sf_small):
+    from mlweave import tables
+    pairs = als.training_pairs(tables.load(spark, sf_small, "ratings"))
+    model = als.fit(pairs)
+    one = pairs.first()
+    want = als.predict(model, pairs.where(
+        (F.col("user") == one.user) & (F.col("item") == one.item))).first()
+    assert als.predict_pair(model, one.user, one.item) == want.prediction
+    with pytest.raises(KeyError):
+        als.predict_pair(model, -5, one.item)
+
+
 def test_als_metrics(spark, sf_small):
     m = als.als_train_evaluate_job(spark, sf_small).first()
     assert m.mse >= 0 and m.n_ratings > 0

@@ -97,3 +97,26 @@ def test_term_count_ids_are_consecutive(spark):
                           .where("k % 7 != 3"), "k", "i", block_size=97)
     rows = sorted((r.k, r.i) for r in ids.collect())
     assert [i for _, i in rows] == list(range(len(rows)))
+
+
+def test_read_lines_numbers_lines_in_file_order(spark, tmp_path):
+    # Made-up text files, one with blank lines and no final newline.
+    (tmp_path / "a.txt").write_text("x\n\ny z\n")
+    (tmp_path / "b.txt").write_text("1,2,3.5\n1,2\n4,5,1e1")
+    from mlweave.sources.text_files import read_lines
+    rows = sorted((r.file_name, r.line_id, r.value)
+                  for r in read_lines(spark, str(tmp_path)).collect())
+    assert rows == [("a.txt", 0, "x"), ("a.txt", 1, ""), ("a.txt", 2, "y z"),
+                    ("b.txt", 3, "1,2,3.5"), ("b.txt", 4, "1,2"),
+                    ("b.txt", 5, "4,5,1e1")]
+    triples = points.rating_triples(read_lines(spark, str(tmp_path / "b.txt")))
+    assert sorted((r.user_id, r.movie_id, r.rating) for r in triples.collect()) \
+        == [(1, 2, 3.5), (4, 5, 10.0)]
+
+
+def test_area_under_roc_counts_ties_half(spark):
+    from mlweave.operators.metrics import area_under_roc
+    # Made-up scores: positives at 0.9 and 0.5, negatives at 0.5 and 0.1.
+    df = spark.createDataFrame([(1.0, 0.9), (1.0, 0.5), (0.0, 0.5), (0.0, 0.1)],
+                               "label double, margin double")
+    assert abs(area_under_roc(df, "margin") - 0.875) < 1e-12
