@@ -11,6 +11,15 @@ from mlweave.sources.feed import classify
 _FILE_DAY = r"ratings-([0-9]{4}-[0-9]{2}-[0-9]{2})\.dat"
 
 
+def file_day_start(file_name):
+    """Epoch seconds of 00:00 UTC of the day in a feed file name, or null
+    when the name carries no valid day."""
+    text = F.regexp_extract(file_name, _FILE_DAY, 1)
+    valid = F.try_to_timestamp(F.when(text != "", text), F.lit("yyyy-MM-dd"))
+    return F.when(valid.isNotNull(),
+                  F.unix_date(F.to_date(text)).cast("bigint") * F.lit(86400))
+
+
 def file_summary(feed: DataFrame) -> DataFrame:
     """Lines, valid, invalid, repeated and early lines per file, with the
     range of valid rating times.
@@ -21,10 +30,10 @@ def file_summary(feed: DataFrame) -> DataFrame:
     seconds so the session time zone does not matter.
     """
     c = classify(feed)
-    day = F.to_date(F.regexp_extract("file_name", _FILE_DAY, 1), "yyyy-MM-dd")
-    day_start = F.unix_date(day).cast("bigint") * F.lit(86400)
+    day_start = file_day_start(F.col("file_name"))
     valid = F.col("reason").isNull()
-    per_value = (c.withColumn("_early", valid & (F.col("epoch") < day_start))
+    early = F.coalesce(valid & (F.col("epoch") < day_start), F.lit(False))
+    per_value = (c.withColumn("_early", early)
                  .groupBy("file_name", "value").agg(
                      F.count(F.lit(1)).alias("_n"),
                      F.sum(valid.cast("int")).alias("_valid"),
@@ -49,8 +58,8 @@ def user_early_lines(feed: DataFrame) -> DataFrame:
     ratings.  One aggregation keyed by user, with map-side partial sums.
     """
     c = classify(feed).where(F.col("reason").isNull())
-    day = F.to_date(F.regexp_extract("file_name", _FILE_DAY, 1), "yyyy-MM-dd")
-    early = F.col("epoch") < F.unix_date(day).cast("bigint") * F.lit(86400)
+    early = F.coalesce(F.col("epoch") < file_day_start(F.col("file_name")),
+                       F.lit(False))
     return c.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(early).alias("n_early"),

@@ -120,3 +120,16 @@ def test_area_under_roc_counts_ties_half(spark):
     df = spark.createDataFrame([(1.0, 0.9), (1.0, 0.5), (0.0, 0.5), (0.0, 0.1)],
                                "label double, margin double")
     assert abs(area_under_roc(df, "margin") - 0.875) < 1e-12
+
+
+def test_file_summary_tolerates_odd_file_names(spark):
+    from mlweave.operators.feed_summary import file_summary
+    # Made-up feed lines in a well-named and an odd-named file.
+    df = spark.createDataFrame(
+        [(0, "ratings-2024-01-02.dat", "1::2::3::1704067200"),
+         (1, "ratings-2024-01-02.dat", "1::2::3::1704153600"),
+         (2, "extra.dat", "1::2::3::1"),
+         (3, "ratings-2024-02-30.dat", "1::2::3::1")], FEED_SCHEMA)
+    got = {r.file_name: r.n_early for r in file_summary(df).collect()}
+    assert got == {"ratings-2024-01-02.dat": 1, "extra.dat": 0,
+                   "ratings-2024-02-30.dat": 0}
