@@ -8,10 +8,12 @@ Step ``t`` (1-based) uses step size ``1 / sqrt(t)`` from zero weights:
 
 For least squares the mean gradient is ``(X'X w - X'y) / n``, so one
 aggregation over the data gives ``X'X`` and ``X'y`` and every step is then
-a small matrix product.  The SVM's gradient depends on which rows are inside
+a small matrix product (SQL aggregates for narrow data, per-partition NumPy
+products for wide data).  The SVM's gradient depends on which rows are inside
 the margin, so each step is one pass over the cached rows in which every
 partition returns its width-sized partial gradient; only those partial
-sums (partitions x width) reach the Spark driver.
+sums (partitions x width) reach the Spark driver.  Very wide inputs send
+sparse partial gradients through a map-side-combined shuffle instead.
 """
 
 from __future__ import annotations
@@ -26,8 +28,45 @@ from pyspark.sql import functions as F
 from mlweave.plans.own_models import DescentLinearModel
 
 
+# Widths up to this are summed as SQL aggregates (one per matrix entry);
+# wider inputs use per-partition NumPy products.
+SQL_GRAM_MAX_WIDTH = 32
+# Widths above this send sparse partial gradients through a shuffle instead
+# of one dense width-sized row per partition to the Spark driver.
+DENSE_GRADIENT_MAX_WIDTH = 65_536
+
+
+def _partition_gram(width: int):
+    def run(batches):
+        xtx, xty, n = np.zeros((width, width)), np.zeros(width), 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["x"].to_numpy()).astype(np.float64)
+            y = pdf["y"].to_numpy(dtype=np.float64)
+            xtx += x.T @ x
+            xty += x.T @ y
+            n += len(pdf)
+        yield pd.DataFrame({"xtx": [xtx.ravel().tolist()],
+                            "xty": [xty.tolist()], "n": [n]})
+    return run
+
+
 def gram(df: DataFrame, x: str, y: str, width: int) -> tuple:
-    """``(X'X, X'y, n)`` of a dense double-array column in one pass."""
+    """``(X'X, X'y, n)`` of a dense double-array column in one pass.
+
+    Narrow inputs are summed by SQL aggregates; wider ones by NumPy on each
+    partition, with only one width x width matrix per partition reaching
+    the Spark driver.
+    """
+    if width > SQL_GRAM_MAX_WIDTH:
+        parts = df.select(F.col(x).alias("x"), F.col(y).alias("y")).mapInPandas(
+            _partition_gram(width),
+            "xtx array<double>, xty array<double>, n bigint").collect()
+        xtx = sum((np.asarray(r.xtx).reshape(width, width) for r in parts),
+                  np.zeros((width, width)))
+        xty = sum((np.asarray(r.xty) for r in parts), np.zeros(width))
+        return xtx, xty, sum(r.n for r in parts)
     aggs = [F.count(F.lit(1)).alias("n")]
     for i in range(width):
         aggs.append(F.sum(F.col(x)[i] * F.col(y)).alias(f"b{i}"))
@@ -68,9 +107,10 @@ def least_squares_exact(df: DataFrame, x: str = "x", y: str = "label",
 ROWS_PER_PARTITION = 200_000
 
 
-def _hinge_gradient(weights: np.ndarray):
+def _hinge_gradient(weights: np.ndarray, sparse: bool = False):
     """A per-partition function: the sum over rows inside the margin of
-    ``z * x``, as one row holding a width-sized array."""
+    ``z * x``, as one row holding a width-sized array, or (``sparse``) as
+    one ``(i, g)`` row per non-zero entry."""
     width = len(weights)
 
     def run(batches):
@@ -91,7 +131,11 @@ def _hinge_gradient(weights: np.ndarray):
             keep = active[row]
             total += np.bincount(idx[keep], weights=(z[row] * val)[keep],
                                  minlength=width)
-        yield pd.DataFrame({"g": [total.tolist()]})
+        if sparse:
+            nz = np.flatnonzero(total)
+            yield pd.DataFrame({"i": nz.astype(np.int32), "g": total[nz]})
+        else:
+            yield pd.DataFrame({"g": [total.tolist()]})
 
     return run
 
@@ -116,10 +160,17 @@ def svm_descent(df: DataFrame, width: int, steps: int = 100,
         w = np.zeros(width)
         for t in range(1, steps + 1):
             h = 1.0 / math.sqrt(t)
-            parts = data.mapInPandas(_hinge_gradient(w), "g array<double>") \
-                .collect()
-            grad = np.sum([np.asarray(r.g) for r in parts], axis=0) \
-                if parts else np.zeros(width)
+            if width > DENSE_GRADIENT_MAX_WIDTH:
+                grad = np.zeros(width)
+                for r in (data.mapInPandas(_hinge_gradient(w, True),
+                                           "i int, g double")
+                          .groupBy("i").agg(F.sum("g").alias("g")).collect()):
+                    grad[r.i] = r.g
+            else:
+                parts = data.mapInPandas(_hinge_gradient(w),
+                                         "g array<double>").collect()
+                grad = np.sum([np.asarray(r.g) for r in parts], axis=0) \
+                    if parts else np.zeros(width)
             w = w * (1 - reg * h) + h * (grad / n if n else grad)
         return DescentLinearModel([float(v) for v in w], "svm")
     finally:

@@ -283,3 +283,17 @@ def test_als_handles_ids_beyond_32_bits(spark, tmp_path):
     assert set(top.user_id) == {big + u for u in range(1, 13)}
     assert set(top.movie_id) <= {5 * big + m for m in range(1, 9)}
     assert (top.groupby("user_id").size() == 3).all()
+
+
+def test_wide_paths_agree_with_narrow(spark, sf_mid, monkeypatch):
+    from mlweave.plans import descent
+    data = inputs.regression_input(spark, sf_mid)
+    narrow = descent.least_squares_exact(data).weights
+    monkeypatch.setattr(descent, "SQL_GRAM_MAX_WIDTH", 2)
+    wide = descent.least_squares_exact(data).weights
+    np.testing.assert_allclose(wide, narrow, rtol=1e-9)
+    pts = inputs.binary_input(spark, sf_mid)
+    dense = descent.svm_descent(pts, 500, steps=5).weights
+    monkeypatch.setattr(descent, "DENSE_GRADIENT_MAX_WIDTH", 10)
+    sparse = descent.svm_descent(pts, 500, steps=5).weights
+    np.testing.assert_allclose(sparse, dense, rtol=1e-9, atol=1e-15)
