@@ -29,6 +29,27 @@ def densify(size: Column, indices: Column, values: Column) -> Column:
     return F.concat(body, F.array_repeat(F.lit(0.0), size - 1 - last))
 
 
+# Feature widths up to this are built as dense vectors in the JVM; wider
+# sparse rows would cost O(width) memory each, so they become sparse.
+DENSE_MAX_WIDTH = 4096
+
+
+def _to_sparse(size, indices, values):
+    from pyspark.ml.linalg import SparseVector
+    return SparseVector(int(size), list(indices), list(values))
+
+
+def sparse_vector(size: Column, indices: Column, values: Column) -> Column:
+    """A sparse ml vector from a width and 0-based index/value arrays.
+
+    Spark has no JVM expression that builds a vector column and Arrow-based
+    UDFs cannot return the vector type, so this is a small per-row Python
+    function whose cost grows with the row's non-zeros, not the width.
+    """
+    from pyspark.ml.linalg import VectorUDT
+    return F.udf(_to_sparse, VectorUDT())(size, indices, values)
+
+
 def to_array(vec: Column) -> Column:
     """The values of an ml vector as an array of doubles."""
     return vector_to_array(vec)

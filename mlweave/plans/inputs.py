@@ -20,7 +20,8 @@ def libsvm_input(spark: SparkSession, source_dir: str, file_name: str
     lines = tables.load(spark, source_dir, "libsvm_lines").where(
         F.col("file_name") == file_name)
     pts = points.libsvm_points(lines)
-    return pts.withColumn("features", points.libsvm_features(pts))
+    width = pts.agg(F.max("num_features")).first()[0] or 0
+    return pts.withColumn("features", points.libsvm_features(pts, width))
 
 
 def binary_input(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -78,9 +78,18 @@ def libsvm_rejects(lines: DataFrame) -> DataFrame:
             .select("line_id", "file_name", "value", "reason"))
 
 
-def libsvm_features(points: DataFrame) -> Column:
-    """The ``features`` vector of parsed LIBSVM rows, at the file's width."""
-    from mlweave.functions.vectors import densify, dense_vector
+def libsvm_features(points: DataFrame, width: int | None = None) -> Column:
+    """The ``features`` vector of parsed LIBSVM rows, at the file's width.
+
+    Up to ``DENSE_MAX_WIDTH`` features the vector is built densely by JVM
+    expressions; wider rows become sparse vectors (see
+    :func:`mlweave.functions.vectors.sparse_vector`).
+    """
+    from mlweave.functions.vectors import (DENSE_MAX_WIDTH, densify,
+                                           dense_vector, sparse_vector)
+    if width is not None and width > DENSE_MAX_WIDTH:
+        return sparse_vector(F.col("num_features"), F.col("indices"),
+                             F.col("vals"))
     return dense_vector(densify(F.col("num_features"), F.col("indices"),
                                 F.col("vals")))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from mlweave.sources import feed, points
 
 FEED_SCHEMA = "line_id bigint, file_name string, value string"
@@ -133,3 +135,17 @@ def test_file_summary_tolerates_odd_file_names(spark):
     got = {r.file_name: r.n_early for r in file_summary(df).collect()}
     assert got == {"ratings-2024-01-02.dat": 1, "extra.dat": 0,
                    "ratings-2024-02-30.dat": 0}
+
+
+def test_sparse_and_dense_vectors_agree(spark):
+    from mlweave.functions.vectors import densify, dense_vector, sparse_vector
+    # Made-up sparse rows.
+    df = spark.createDataFrame([(5, [0, 3], [1.5, -2.0]), (5, [], []),
+                                (5, [4], [7.0])],
+                               "n int, idx array<int>, vals array<double>")
+    rows = df.select(dense_vector(densify(F.col("n"), F.col("idx"),
+                                          F.col("vals"))).alias("d"),
+                     sparse_vector(F.col("n"), F.col("idx"),
+                                   F.col("vals")).alias("s")).collect()
+    for r in rows:
+        assert list(r.d.toArray()) == list(r.s.toArray())
