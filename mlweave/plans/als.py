@@ -115,7 +115,9 @@ def coded_training(ratings: DataFrame) -> tuple[DataFrame, IdCodes]:
 
 
 def fit(pairs: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
-    """Fit explicit-feedback ALS on ``user, item, rating`` rows."""
+    """Fit explicit-feedback ALS on ``user, item, rating`` rows.  Factor
+    lineage is checkpointed every 10 iterations into the work folder."""
+    work_root(pairs.sparkSession)
     als = ALS(rank=params.rank, maxIter=params.max_iter,
               regParam=params.reg_param, seed=params.seed,
               numUserBlocks=params.num_user_blocks,

@@ -16,9 +16,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mlweave.functions.ids import global_rank
 from mlweave.functions.vectors import dense_vector, dot
 from mlweave.plans import loaders
-from mlweave.session import new_run_dir
+from mlweave.session import new_run_dir, work_root
 from mlweave.sinks import models as model_io
 
 # Tokens per Word2Vec training partition; small corpora train in one task.
@@ -42,6 +43,7 @@ def term_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fit_lda(docs: DataFrame, k: int = 3, max_iter: int = 20, seed: int = 42):
     """Topic model by expectation-maximisation with default priors."""
+    work_root(docs.sparkSession)  # EM checkpoints its graph every 10 steps
     corpus = docs.select("doc_id", dense_vector(F.col("counts")).alias("features"))
     return LDA(k=k, maxIter=max_iter, optimizer="em", seed=seed,
                featuresCol="features").fit(corpus)
@@ -92,8 +94,7 @@ def vocabulary(tokens: DataFrame, min_count: int = 5) -> DataFrame:
     counts = (tokens.select(F.explode("tokens").alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") >= min_count))
-    w = Window.orderBy(F.desc("n"), F.asc("word"))
-    return counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    return global_rank(counts, [F.desc("n"), F.asc("word")])
 
 
 def word2vec_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -149,3 +149,12 @@ def test_sparse_and_dense_vectors_agree(spark):
                                    F.col("vals")).alias("s")).collect()
     for r in rows:
         assert list(r.d.toArray()) == list(r.s.toArray())
+
+
+def test_global_rank_is_consecutive(spark):
+    from mlweave.functions.ids import global_rank
+    df = spark.range(0, 3000).select((F.col("id") % 37).alias("n"),
+                                     F.col("id").alias("k"))
+    ranked = global_rank(df, [F.desc("n"), F.asc("k")]).toPandas()
+    want = ranked.sort_values(["n", "k"], ascending=[False, True])
+    assert list(want["rank"]) == list(range(1, 3001))
