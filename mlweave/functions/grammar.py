@@ -30,10 +30,19 @@ def matches(col: Column, pattern: str) -> Column:
     return col.rlike(full(pattern))
 
 
-def all_match(arr: Column, pattern: str) -> Column:
-    """True when every element of a string array matches ``pattern``."""
-    anchored = full(pattern)
-    return F.forall(arr, lambda x: x.rlike(anchored))
+def list_pattern(pattern: str, sep: str = " ") -> str:
+    """A pattern for one or more ``pattern`` fields joined by ``sep``.
+
+    Matching a whole line against it checks every field of the split line at
+    once, with no per-field lambda, so the check stays in generated code.
+    """
+    return rf"(?:{pattern})(?:{sep}(?:{pattern}))*"
+
+
+def all_fields_match(text: Column, pattern: str, sep: str = " ") -> Column:
+    """True when ``text`` split at ``sep`` has only fields matching
+    ``pattern`` (an empty text has one empty field, which fails)."""
+    return matches(text, list_pattern(pattern, sep))
 
 
 def split_fields(col: Column, sep: str) -> Column:
@@ -51,7 +60,7 @@ def split_fields(col: Column, sep: str) -> Column:
 
 def to_doubles(arr: Column) -> Column:
     """Cast a string array whose elements passed the grammar to doubles."""
-    return F.transform(arr, lambda x: x.try_cast("double"))
+    return arr.try_cast("array<double>")
 
 
 def usual_width(df, key: str, width_col: str):

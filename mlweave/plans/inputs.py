@@ -9,7 +9,8 @@ from mlweave import tables
 from mlweave.functions.vectors import dense_vector
 from mlweave.plans.loaders import (BINARY_LIBSVM, COUNTS_FILE, GMM_FILE,
                                    ISOTONIC_FILE, KMEANS_FILE,
-                                   MULTICLASS_LIBSVM, REGRESSION_FILE)
+                                   MULTICLASS_LIBSVM, REGRESSION_FILE,
+                                   stage_libsvm)
 from mlweave.sources import points
 
 
@@ -19,7 +20,7 @@ def libsvm_input(spark: SparkSession, source_dir: str, file_name: str
     num_features, features (ml vector at the file's width)."""
     lines = tables.load(spark, source_dir, "libsvm_lines").where(
         F.col("file_name") == file_name)
-    pts = points.libsvm_points(lines)
+    pts = points.libsvm_points_from(stage_libsvm(lines))
     width = pts.agg(F.max("num_features")).first()[0] or 0
     return pts.withColumn("features", points.libsvm_features(pts, width))
 

@@ -28,9 +28,18 @@ def load_libsvm_points(spark: SparkSession, source_dir: str,
                        quarantine_path: str | None = None) -> DataFrame:
     """Parse LIBSVM lines (width inferred per file); quarantine bad lines."""
     lines = _lines(spark, source_dir, "libsvm_lines")
+    staged = stage_libsvm(lines)
     quarantine_path = quarantine_path or new_run_dir(spark, "libsvm_quarantine")
-    points.libsvm_rejects(lines).write.parquet(quarantine_path)
-    return points.libsvm_points(lines)
+    points.libsvm_rejects_from(staged).write.parquet(quarantine_path)
+    return points.libsvm_points_from(staged)
+
+
+def stage_libsvm(lines: DataFrame, path: str | None = None) -> DataFrame:
+    """Parse LIBSVM lines once into a staging table and return it."""
+    spark = lines.sparkSession
+    path = path or new_run_dir(spark, "libsvm_parsed")
+    points.classify_libsvm(lines).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def load_dense_points(spark: SparkSession, source_dir: str,

@@ -35,36 +35,48 @@ def _libsvm_classified(lines: DataFrame) -> DataFrame:
     staged = (lines.withColumn("_body", body)
               .where((F.col("_body") != "") & ~F.col("_body").startswith("#"))
               .withColumn("_tok", F.split("_body", " +", -1)))
-    pairs = F.slice(F.col("_tok"), 2, F.greatest(F.size("_tok") - 1, F.lit(0)))
-    staged = staged.withColumn("_pairs", pairs)
-    idx = F.transform("_pairs", lambda p: F.regexp_extract(p, r"\A([0-9]+):", 1)
-                      .try_cast("int"))
-    vals = F.transform("_pairs", lambda p: F.regexp_extract(
-        p, r":(.*)\z", 1).try_cast("double"))
+    # Every check is a whole-line regular expression or an array function,
+    # so parsing stays in generated code.
+    idx = F.regexp_extract_all("_body", F.lit(r" +([0-9]+):"), 1) \
+        .try_cast("array<int>")
+    vals = F.regexp_extract_all("_body", F.lit(r":(\S+)"), 1) \
+        .try_cast("array<double>")
     staged = staged.withColumn("_idx", idx).withColumn("_vals", vals)
     label_ok = G.matches(F.get(F.col("_tok"), 0), G.DECIMAL)
-    pairs_ok = G.all_match(F.col("_pairs"), _LIBSVM_PAIR) & F.forall(
-        "_idx", lambda i: i.isNotNull()) & F.forall("_vals", lambda v: v.isNotNull())
-    zero = F.exists("_idx", lambda i: i == 0)
+    pairs_ok = G.matches(F.col("_body"), rf"(?:{G.DECIMAL})(?: +{_LIBSVM_PAIR})*")
+    typed_ok = (F.col("_idx").isNotNull() & F.col("_vals").isNotNull()
+                & (F.size(F.array_compact("_idx")) == F.size("_idx"))
+                & (F.size(F.array_compact("_vals")) == F.size("_vals")))
+    zero = F.array_contains("_idx", 0)
     increasing = F.col("_idx") == F.array_sort(F.array_distinct("_idx"))
     reason = (F.when(~label_ok, F.lit("bad_label"))
-              .when(~pairs_ok, F.lit("bad_pair"))
+              .when(~(pairs_ok & typed_ok), F.lit("bad_pair"))
               .when(zero, F.lit("index_zero"))
               .when(~increasing, F.lit("not_increasing")))
     return staged.withColumn("reason", reason)
 
 
-def libsvm_points(lines: DataFrame) -> DataFrame:
-    """Valid LIBSVM lines: line_id, file_name, label, indices (0-based),
-    vals, num_features (largest 1-based index among the file's valid lines).
+def classify_libsvm(lines: DataFrame) -> DataFrame:
+    """Every non-skipped LIBSVM line, parsed: line_id, file_name, value,
+    reason (null when valid), label, indices (0-based), vals.
 
-    Empty, blank and '#' lines are skipped.
+    Jobs write this once and derive the points, the per-file widths and the
+    quarantine from the written table, so the line is parsed once.
     """
-    ok = _libsvm_classified(lines).where(F.col("reason").isNull()).select(
-        "line_id", "file_name",
-        F.get(F.col("_tok"), 0).try_cast("double").alias("label"),
-        F.transform("_idx", lambda i: i - 1).alias("indices"),
-        F.col("_vals").alias("vals"))
+    c = _libsvm_classified(lines)
+    ok = F.col("reason").isNull()
+    return c.select(
+        "line_id", "file_name", "value", "reason",
+        F.when(ok, F.get(F.col("_tok"), 0).try_cast("double")).alias("label"),
+        F.when(ok, F.transform("_idx", lambda i: i - 1)).alias("indices"),
+        F.when(ok, F.col("_vals")).alias("vals"))
+
+
+def libsvm_points_from(classified: DataFrame) -> DataFrame:
+    """Valid rows of :func:`classify_libsvm` output with ``num_features``,
+    the largest 1-based index among the file's valid lines."""
+    ok = classified.where(F.col("reason").isNull()).select(
+        "line_id", "file_name", "label", "indices", "vals")
     widths = ok.groupBy("file_name").agg(
         F.max(F.coalesce(F.array_max("indices") + 1, F.lit(0)))
         .cast("int").alias("num_features"))
@@ -72,10 +84,24 @@ def libsvm_points(lines: DataFrame) -> DataFrame:
         "line_id", "file_name", "label", "indices", "vals", "num_features")
 
 
+def libsvm_rejects_from(classified: DataFrame) -> DataFrame:
+    """Invalid lines of :func:`classify_libsvm` output with their reason."""
+    return (classified.where(F.col("reason").isNotNull())
+            .select("line_id", "file_name", "value", "reason"))
+
+
+def libsvm_points(lines: DataFrame) -> DataFrame:
+    """Valid LIBSVM lines: line_id, file_name, label, indices (0-based),
+    vals, num_features (largest 1-based index among the file's valid lines).
+
+    Empty, blank and '#' lines are skipped.
+    """
+    return libsvm_points_from(classify_libsvm(lines))
+
+
 def libsvm_rejects(lines: DataFrame) -> DataFrame:
     """Invalid LIBSVM lines: line_id, file_name, value, reason."""
-    return (_libsvm_classified(lines).where(F.col("reason").isNotNull())
-            .select("line_id", "file_name", "value", "reason"))
+    return libsvm_rejects_from(classify_libsvm(lines))
 
 
 def libsvm_features(points: DataFrame, width: int | None = None) -> Column:
@@ -105,10 +131,10 @@ def _with_width(df: DataFrame, fields: str) -> DataFrame:
 def _dense_classified(lines: DataFrame, trim_files: tuple[str, ...]) -> DataFrame:
     text = F.when(F.col("file_name").isin(*trim_files),
                   _trim_spaces(F.col("value"))).otherwise(F.col("value"))
-    staged = lines.withColumn("_f", F.split(text, " ", -1))
+    staged = lines.withColumn("_t", text).withColumn("_f", F.split("_t", " ", -1))
     staged = _with_width(staged, "_f")
     reason = (F.when(F.col("value") == "", F.lit("empty"))
-              .when(~G.all_match(F.col("_f"), G.DECIMAL), F.lit("bad_number"))
+              .when(~G.all_fields_match(F.col("_t"), G.DECIMAL), F.lit("bad_number"))
               .when(F.col("_w") != F.col("width"), F.lit("width")))
     return staged.withColumn("reason", reason)
 
@@ -144,7 +170,8 @@ def _labeled_classified(lines: DataFrame) -> DataFrame:
     reason = (F.when(F.col("value") == "", F.lit("empty"))
               .when(F.size("_p") != 2, F.lit("field_count"))
               .when(~G.matches(F.get(F.col("_p"), 0), G.DECIMAL)
-                    | ~G.all_match(F.col("_f"), G.DECIMAL), F.lit("bad_number"))
+                    | ~G.all_fields_match(F.get(F.col("_p"), 1), G.DECIMAL),
+                    F.lit("bad_number"))
               .when(F.col("_w") != F.col("width"), F.lit("width")))
     return staged.withColumn("reason", reason)
 
@@ -225,9 +252,10 @@ def token_lines(lines: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- term counts
 
 def _term_classified(lines: DataFrame) -> DataFrame:
-    staged = lines.withColumn("_f", F.split(_trim_spaces(F.col("value")), " ", -1))
+    staged = (lines.withColumn("_t", _trim_spaces(F.col("value")))
+              .withColumn("_f", F.split("_t", " ", -1)))
     staged = _with_width(staged, "_f")
-    reason = (F.when(~G.all_match(F.col("_f"), G.COUNT), F.lit("bad_number"))
+    reason = (F.when(~G.all_fields_match(F.col("_t"), G.COUNT), F.lit("bad_number"))
               .when(F.col("_w") != F.col("width"), F.lit("width")))
     return staged.withColumn("reason", reason)
 
