@@ -20,15 +20,20 @@ def ingest(feed: DataFrame, table_path: str, quarantine_path: str) -> dict:
     quarantine, each line_id at most once.  Re-running over the same lines
     changes neither table.  Line ids grow with arrival, so the duplicate
     check reads only the part of each table in the new lines' id range."""
-    classified = feed_source.classify(feed)
-    valid = (classified.where("reason IS NULL")
-             .select(*feed_source.TYPED_COLUMNS))
-    bad = (classified.where("reason IS NOT NULL")
-           .select(*feed_source.REJECT_COLUMNS))
-    return {
-        "appended": append_once(valid, table_path, ["line_id"], "line_id"),
-        "quarantined": append_once(bad, quarantine_path, ["line_id"], "line_id"),
-    }
+    # Both outputs come from one classification of the lines.
+    classified = feed_source.classify(feed).persist()
+    try:
+        valid = (classified.where("reason IS NULL")
+                 .select(*feed_source.TYPED_COLUMNS))
+        bad = (classified.where("reason IS NOT NULL")
+               .select(*feed_source.REJECT_COLUMNS))
+        return {
+            "appended": append_once(valid, table_path, ["line_id"], "line_id"),
+            "quarantined": append_once(bad, quarantine_path, ["line_id"],
+                                       "line_id"),
+        }
+    finally:
+        classified.unpersist()
 
 
 def rating_feed_ingest(spark: SparkSession, source_dir: str,

@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from mlweave import tables
 from mlweave.operators import merge
+from mlweave.plans.feed import ingest
 from mlweave.session import new_run_dir
 from mlweave.sinks.tables import (append_once, complete_versions,
                                   latest_version_path, read_if_exists,
@@ -62,12 +63,7 @@ def start_ingest(spark: SparkSession, feed_path: str, table_path: str,
     replayed batch adds nothing.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        c = feed_source.classify(batch)
-        append_once(c.where("reason IS NULL").select(*feed_source.TYPED_COLUMNS),
-                    table_path, ["line_id"], "line_id")
-        append_once(c.where("reason IS NOT NULL")
-                    .select(*feed_source.REJECT_COLUMNS),
-                    quarantine_path, ["line_id"], "line_id")
+        ingest(batch, table_path, quarantine_path)
 
     stream = read_feed_stream(spark, feed_path, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, once)
