@@ -57,8 +57,11 @@ class IdCodes:
     items: DataFrame | None = None
 
     @staticmethod
-    def for_pairs(cur: DataFrame) -> "IdCodes":
-        lo_u, hi_u, lo_m, hi_m = cur.agg(
+    def for_pairs(cur: DataFrame, ids: DataFrame | None = None) -> "IdCodes":
+        """Codes for the pairs ``cur``; the range check reads ``ids`` (any
+        table holding at least those user and movie ids, such as the raw
+        log, which needs no deduplication to scan) when given."""
+        lo_u, hi_u, lo_m, hi_m = (ids if ids is not None else cur).agg(
             F.min("user_id"), F.max("user_id"),
             F.min("movie_id"), F.max("movie_id")).first()
         fits = all(v is None or INT_MIN <= v <= INT_MAX
@@ -110,7 +113,7 @@ def training_pairs(ratings: DataFrame) -> DataFrame:
 def coded_training(ratings: DataFrame) -> tuple[DataFrame, IdCodes]:
     """Training pairs plus the id codes they were encoded with."""
     cur = current_ratings(ratings).select("user_id", "movie_id", "rating")
-    codes = IdCodes.for_pairs(cur)
+    codes = IdCodes.for_pairs(cur, ratings)
     return codes.encode(cur).select("user", "item", "rating"), codes
 
 
@@ -281,10 +284,10 @@ def als_holdout_evaluation(spark: SparkSession, source_dir: str,
     One aggregation over all pairs gives the part sizes and the error; pairs
     with an unknown user or movie get a NaN prediction and are not scored.
     """
-    cur = current_ratings(tables.load(spark, source_dir, "ratings")).select(
-        "user_id", "movie_id", "rating")
+    ratings = tables.load(spark, source_dir, "ratings")
+    cur = current_ratings(ratings).select("user_id", "movie_id", "rating")
     marked = mark_test(cur, ["user_id", "movie_id"], fraction, seed)
-    pairs = IdCodes.for_pairs(cur).encode(marked).select(
+    pairs = IdCodes.for_pairs(cur, ratings).encode(marked).select(
         "user", "item", "rating", "in_test").persist()
     try:
         model = fit(pairs.where(~F.col("in_test")), params)

@@ -131,9 +131,10 @@ def start_hourly_trending(spark: SparkSession, feed_path: str,
                           once: bool = True):
     """Ratings per movie in hourly event-time windows.
 
-    The watermark trails the latest rating time by ``allowed_lateness``;
-    lines older than that are dropped, and a window is written once, when
-    the watermark passes its end.  Rows are appended keyed by (window,
+    The watermark trails the latest rating time seen by ``allowed_lateness``;
+    a line older than the watermark reached in an earlier batch is dropped
+    (Spark's late-data rule), and a window is written once, when the
+    watermark passes its end.  Rows are appended keyed by (window,
     movie), so a replayed batch adds nothing.
     """
     valid = feed_source.valid_lines(

@@ -85,3 +85,29 @@ def test_movie_counts_survive_restart(spark, sf_small, tmp_path):
         F.count(F.lit(1)).alias("n_lines"))
     assert got.select("movie_id", "n_lines").exceptAll(want).count() == 0
     assert got.count() == want.count()
+
+
+def test_hourly_trending_drops_late_lines(spark, tmp_path):
+    # Made-up feed lines: day 1 has ratings at 10:05 and 10:40 for movie 7
+    # and 11:15 for movie 8; day 3 has one rating; a later file on day 3
+    # brings another rating and one 30 days old.  Spark drops a late line
+    # once the watermark of an earlier batch has passed it, so the late line
+    # comes after the watermark has moved twice.
+    day1, day3 = 1704067200 + 86400, 1704067200 + 3 * 86400
+    files = [
+        [(0, "ratings-2024-01-02.dat", f"1::7::4::{day1 + 36300}"),
+         (1, "ratings-2024-01-02.dat", f"2::7::5::{day1 + 38400}"),
+         (2, "ratings-2024-01-02.dat", f"3::8::3::{day1 + 40500}")],
+        [(3, "ratings-2024-01-04.dat", f"4::9::2::{day3 + 3600}")],
+        [(4, "ratings-2024-01-04.dat", f"5::7::1::{day1 - 30 * 86400}"),
+         (5, "ratings-2024-01-04.dat", f"6::9::2::{day3 + 4000}")],
+    ]
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for rows in files:
+        spark.createDataFrame(rows, fs.FEED_SCHEMA).coalesce(1).write \
+            .mode("append").parquet(landing)
+    fs.start_hourly_trending(spark, landing, f"{out}/h", f"{out}/cp",
+                             max_files_per_trigger=1)
+    got = sorted((str(r.window_start), r.movie_id, r.n_ratings)
+                 for r in spark.read.parquet(f"{out}/h").collect())
+    assert got == [("2024-01-02 10:00:00", 7, 2), ("2024-01-02 11:00:00", 8, 1)]
