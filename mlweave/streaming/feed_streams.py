@@ -147,7 +147,10 @@ def start_hourly_trending(spark: SparkSession, feed_path: str,
         rows = batch.select(F.col("w.start").alias("window_start"),
                             F.col("w.end").alias("window_end"),
                             "movie_id", "n_ratings")
-        append_once(rows, table_path, ["window_start", "movie_id"])
+        # Window starts grow with event time, so the duplicate check reads
+        # only the stored windows in this batch's range.
+        append_once(rows, table_path, ["window_start", "movie_id"],
+                    "window_start")
 
     return _run(hourly.writeStream.outputMode("append")
                 .foreachBatch(write_batch), checkpoint, once)
