@@ -297,3 +297,23 @@ def test_wide_paths_agree_with_narrow(spark, sf_mid, monkeypatch):
     monkeypatch.setattr(descent, "DENSE_GRADIENT_MAX_WIDTH", 10)
     sparse = descent.svm_descent(pts, 500, steps=5).weights
     np.testing.assert_allclose(sparse, dense, rtol=1e-9, atol=1e-15)
+
+
+def test_model_round_trip_predicts_identically(spark, sf_small):
+    from mlweave.plans import round_trip
+    rows = round_trip.model_round_trip(spark, sf_small).toPandas()
+    assert len(rows) == 16 and rows.model_family.is_unique
+    assert rows.same.all() and (rows.n_rows > 0).all()
+
+
+def test_model_folders_are_not_overwritten(spark, sf_small, tmp_path):
+    from mlweave.sinks import models as model_io
+    from mlweave.plans.own_models import DescentLinearModel
+    m = DescentLinearModel([1.0, 2.0], "least_squares")
+    path = str(tmp_path / "m")
+    model_io.save_model(spark, m, path)
+    with pytest.raises(FileExistsError):
+        model_io.save_model(spark, m, path)
+    model_io.save_model(spark, DescentLinearModel([3.0], "svm"), path,
+                        overwrite=True)
+    assert model_io.load_model(spark, path).weights == [3.0]

@@ -111,3 +111,13 @@ def test_hourly_trending_drops_late_lines(spark, tmp_path):
     got = sorted((str(r.window_start), r.movie_id, r.n_ratings)
                  for r in spark.read.parquet(f"{out}/h").collect())
     assert got == [("2024-01-02 10:00:00", 7, 2), ("2024-01-02 11:00:00", 8, 1)]
+
+
+def test_upsert_twice_gives_an_equal_version(spark, sf_small, tmp_path):
+    from mlweave.sinks.tables import complete_versions
+    out = str(tmp_path / "snapshot")
+    first = feed_jobs.ratings_upsert(spark, sf_small, out)
+    n = first.count()
+    second = feed_jobs.ratings_upsert(spark, sf_small, out)
+    assert len(complete_versions(spark, out)) == 2
+    assert second.count() == n and second.exceptAll(first).count() == 0
