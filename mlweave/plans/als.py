@@ -320,3 +320,13 @@ def als_score_feed_pairs(spark: SparkSession, source_dir: str,
     return predict(model, rows.where(F.col("user").isNotNull()
                                      & F.col("item").isNotNull())).select(
         "line_id", "user_id", "movie_id", "rating", "prediction")
+
+
+# Jobs of this module that take (spark, source_dir).
+JOBS = (
+    "als_holdout_evaluation",
+    "als_recommend_all_job",
+    "als_score_feed_pairs",
+    "als_top_k_recommendations",
+    "als_train_evaluate_job",
+)

@@ -239,3 +239,14 @@ def power_iteration_clustering_job(spark: SparkSession, source_dir: str,
         F.col("cluster").cast("string")).alias("line")),
         f"{out_dir}/report", ["id"])
     return result
+
+
+# Jobs of this module that take (spark, source_dir).
+JOBS = (
+    "gaussian_mixture_job",
+    "gmm_components",
+    "kmeans_centres_cost",
+    "kmeans_cost_by_k",
+    "kmeans_job",
+    "power_iteration_clustering_job",
+)

@@ -75,3 +75,13 @@ def feed_user_early_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per user: valid feed lines and how many are timed before their file's
     day (a sign of a client replaying old ratings)."""
     return feed_summary.user_early_lines(_feed(spark, source_dir))
+
+
+# Jobs of this module that take (spark, source_dir).
+JOBS = (
+    "feed_user_early_lines",
+    "rating_feed_file_summary",
+    "rating_feed_ingest",
+    "rating_feed_rejects",
+    "ratings_upsert",
+)

@@ -77,3 +77,15 @@ def load_token_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_term_count_docs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parse term-count lines into documents with consecutive ids."""
     return points.term_count_docs(_lines(spark, source_dir, "term_count_lines"))
+
+
+# Jobs of this module that take (spark, source_dir).
+JOBS = (
+    "load_dense_points",
+    "load_labeled_points",
+    "load_libsvm_points",
+    "load_similarity_edges",
+    "load_term_count_docs",
+    "load_token_lines",
+    "load_weighted_points",
+)

@@ -97,3 +97,21 @@ def line_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return lines.count_matching_lines(
         tables.load(spark, source_dir, "text_lines"),
         {"n_with_a": "a", "n_with_b": "b"})
+
+
+# Jobs of this module that take (spark, source_dir).
+JOBS = (
+    "approx_distinct_raters",
+    "genre_rating_stats",
+    "line_count_job",
+    "movie_catalog_clean",
+    "movie_rating_stats",
+    "orphan_ratings",
+    "rating_histogram",
+    "ratings_current_snapshot",
+    "ratings_distinct_counts",
+    "ratings_quality_report",
+    "ratings_train_test_split",
+    "top_movies_per_genre",
+    "user_rating_stats",
+)

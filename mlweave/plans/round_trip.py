@@ -103,3 +103,9 @@ def model_round_trip(spark: SparkSession, source_dir: str,
         [(r.model_family, r.n_rows, r.n_equal, r.n_rows == r.n_equal)
          for r in rows],
         "model_family string, n_rows bigint, n_equal bigint, same boolean")
+
+
+# Jobs of this module that take (spark, source_dir).
+JOBS = (
+    "model_round_trip",
+)

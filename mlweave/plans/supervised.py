@@ -296,3 +296,18 @@ def isotonic_fit_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     distinct = data.groupBy("feature").agg(F.count(F.lit(1)).alias("n_rows"))
     return (model.setPredictionCol("fitted").transform(distinct)
             .select("feature", "fitted", "n_rows"))
+
+
+# Jobs of this module that take (spark, source_dir).
+JOBS = (
+    "isotonic_fit_curve",
+    "isotonic_regression_job",
+    "linear_least_squares_weights",
+    "linear_regression_job",
+    "linear_regression_sgd_weights",
+    "logistic_regression_job",
+    "naive_bayes_job",
+    "naive_bayes_parameters",
+    "svm_job",
+    "svm_sgd_weights",
+)

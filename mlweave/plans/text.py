@@ -211,3 +211,14 @@ def word_vector_lookup(spark: SparkSession, source_dir: str,
     finally:
         tokens.unpersist()
     return spark.read.parquet(out)
+
+
+# Jobs of this module that take (spark, source_dir).
+JOBS = (
+    "lda_job",
+    "lda_topic_terms",
+    "term_totals",
+    "word2vec_job",
+    "word2vec_vocabulary",
+    "word_vector_lookup",
+)

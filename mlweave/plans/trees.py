@@ -261,3 +261,17 @@ def regressor_comparison(spark: SparkSession, source_dir: str,
         return spark.createDataFrame(out.collect(), out.schema)
     finally:
         data.unpersist()
+
+
+# Jobs of this module that take (spark, source_dir).
+JOBS = (
+    "classifier_comparison",
+    "decision_tree_classifier_job",
+    "decision_tree_regressor_job",
+    "gbt_classifier_job",
+    "gbt_regressor_job",
+    "random_forest_classifier_job",
+    "random_forest_regressor_job",
+    "regressor_comparison",
+    "tree_model_rules",
+)

@@ -255,3 +255,12 @@ def stream_ratings_upsert(spark: SparkSession, source_dir: str,
                          f"{out_dir}/checkpoint")
     return latest_snapshot(spark, f"{out_dir}/snapshot").select(
         *merge.MERGED_COLUMNS)
+
+
+# Jobs of this module that take (spark, source_dir).
+JOBS = (
+    "stream_hourly_trending",
+    "stream_movie_rating_counts",
+    "stream_rating_feed_ingest",
+    "stream_ratings_upsert",
+)

@@ -158,3 +158,9 @@ def test_global_rank_is_consecutive(spark):
     ranked = global_rank(df, [F.desc("n"), F.asc("k")]).toPandas()
     want = ranked.sort_values(["n", "k"], ascending=[False, True])
     assert list(want["rank"]) == list(range(1, 3001))
+
+
+def test_every_job_module_lists_callable_jobs():
+    from mlweave.jobs import all_jobs
+    jobs = all_jobs()
+    assert len(jobs) >= 60 and all(callable(f) for f in jobs.values())
