@@ -164,3 +164,24 @@ def test_every_job_module_lists_callable_jobs():
     from mlweave.jobs import all_jobs
     jobs = all_jobs()
     assert len(jobs) >= 60 and all(callable(f) for f in jobs.values())
+
+
+def test_read_lines_across_many_splits(spark, tmp_path):
+    from mlweave.sources.text_files import read_lines
+    # Made-up lines of varying length, enough for several file splits.
+    lines = [("w" * (i % 17)) + str(i) for i in range(60000)]
+    (tmp_path / "big.txt").write_text("\n".join(lines) + "\n")
+    (tmp_path / "small.txt").write_text("a\nb\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(64 * 1024))
+    try:
+        df = read_lines(spark, str(tmp_path))
+        assert df.rdd.getNumPartitions() > 1
+        got = sorted((r.line_id, r.file_name, r.value) for r in df.collect())
+    finally:
+        spark.conf.set(key, old)
+    want = [("big.txt", v) for v in lines] + [("small.txt", "a"),
+                                              ("small.txt", "b")]
+    assert [g[0] for g in got] == list(range(len(want)))
+    assert [(g[1], g[2]) for g in got] == want
