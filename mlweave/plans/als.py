@@ -209,14 +209,22 @@ def write_recommendation_report(lists: DataFrame, path: str) -> None:
 def check_reload(spark: SparkSession, model: ALSModel, path: str,
                  pairs: DataFrame) -> ALSModel:
     """Save ``model`` to ``path``, load it back by its saved class and make
-    sure both predict the same on ``pairs``."""
+    sure it predicts the same as the fitted one.
+
+    Predictions are products of the user and item factors, so equal factor
+    tables mean equal predictions for every pair; comparing the factors
+    costs users + items rows instead of scoring every pair twice.  One pair
+    of ``pairs`` is also scored by both models.
+    """
     model_io.save_model(spark, model, path)
     again = model_io.load_model(spark, path)
-    a = predict(model, pairs).select("user", "item", F.col("prediction").alias("a"))
-    b = predict(again, pairs).select("user", "item", F.col("prediction").alias("b"))
-    differ = a.join(b, ["user", "item"], "full").where(
-        ~F.col("a").eqNullSafe(F.col("b"))).limit(1).count()
-    if differ:
+    for a, b in ((model.userFactors, again.userFactors),
+                 (model.itemFactors, again.itemFactors)):
+        if a.exceptAll(b).limit(1).count() or b.exceptAll(a).limit(1).count():
+            raise AssertionError("reloaded ALS factors differ")
+    sample = spark.createDataFrame(pairs.limit(1).collect(), pairs.schema)
+    if predict(model, sample).select("prediction").collect() != \
+            predict(again, sample).select("prediction").collect():
         raise AssertionError("reloaded ALS model predicts differently")
     return again
 
