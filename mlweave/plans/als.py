@@ -197,6 +197,16 @@ def explode_ranks(lists: DataFrame) -> DataFrame:
         (F.col("pos") + 1).cast("int").alias("rank"))
 
 
+def regroup_ranks(ranks: DataFrame) -> DataFrame:
+    """Per-user ranked arrays (``user``, ``items``) from exploded rankings,
+    in rank order."""
+    grouped = ranks.groupBy("user_id").agg(F.array_sort(F.collect_list(
+        F.struct("rank", "movie_id", "score"))).alias("_r"))
+    return grouped.select(F.col("user_id").alias("user"), F.transform(
+        "_r", lambda r: F.struct(r["movie_id"].alias("movie_id"),
+                                 r["score"].alias("score"))).alias("items"))
+
+
 def write_recommendation_report(lists: DataFrame, path: str) -> None:
     """One line per user: ``user|movie:score,movie:score,...`` in rank order."""
     line = F.concat(F.col("user").cast("string"), F.lit("|"), F.array_join(
@@ -267,7 +277,12 @@ def als_recommend_all_job(spark: SparkSession, source_dir: str,
         lists = ranked_lists(model, n_items, n_items)
         lists.write.parquet(f"{out_dir}/lists")
         lists = spark.read.parquet(f"{out_dir}/lists")
-        write_recommendation_report(lists, f"{out_dir}/report")
+        if codes.users is None:
+            write_recommendation_report(lists, f"{out_dir}/report")
+        else:
+            write_recommendation_report(
+                regroup_ranks(codes.decode_ranks(explode_ranks(lists))),
+                f"{out_dir}/report")
         check_reload(spark, model, f"{out_dir}/model", pairs)
     finally:
         pairs.unpersist()

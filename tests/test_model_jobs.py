@@ -317,3 +317,26 @@ def test_model_folders_are_not_overwritten(spark, sf_small, tmp_path):
     model_io.save_model(spark, DescentLinearModel([3.0], "svm"), path,
                         overwrite=True)
     assert model_io.load_model(spark, path).weights == [3.0]
+
+
+def test_recommendation_report_uses_original_ids(spark, tmp_path):
+    # Made-up ratings with ids beyond 32 bits.
+    import datetime
+    big = 10 ** 12
+    t = datetime.datetime(2024, 1, 1)
+    rows = [(big + u, 7 * big + m, float(1 + (u + m) % 5), t, t, None)
+            for u in range(1, 6) for m in range(1, 5)]
+    df = spark.createDataFrame(
+        rows, "user_id bigint, movie_id bigint, rating double, "
+              "rated_at timestamp, loaded_at timestamp, client string")
+    folder = str(tmp_path / "tables")
+    df.write.parquet(f"{folder}/ratings.parquet")
+    out = str(tmp_path / "run")
+    ranks = als.als_recommend_all_job(spark, folder, out_dir=out).toPandas()
+    assert len(ranks) == 20 and set(ranks.user_id) == {big + u for u in range(1, 6)}
+    lines = [r.value for r in spark.read.text(f"{out}/report").collect()]
+    assert len(lines) == 5
+    for line in lines:
+        user, items = line.split("|")
+        assert int(user) > big
+        assert [int(x.split(":")[0]) >= 7 * big for x in items.split(",")] == [True] * 4
