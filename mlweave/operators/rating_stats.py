@@ -143,3 +143,36 @@ def quality_report(ratings: DataFrame, movies: DataFrame,
     return stack(totals, ["rows", "null_rating", "repeated_rows",
                           "rerated_pairs", "late_rows", "unknown_movie",
                           "null_client", "odd_rating"])
+
+
+def user_activity_deciles(ratings: DataFrame, buckets: int = 10
+                          ) -> DataFrame:
+    """Users in ``buckets`` equal-sized groups by current-rating count (most
+    active first, ties by smaller user id), with each group's share of all
+    current ratings: how long the tail of user activity is.
+
+    Users are ranked with a range-partitioned sort (no single-task window);
+    the group of rank r among N users is floor((r - 1) * buckets / N) + 1.
+    N and the rating total are two scalars read back before bucketing.
+    """
+    from mlweave.functions.ids import global_rank
+    per_user = current_ratings(ratings).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n")).persist()
+    try:
+        n_users, n_ratings = per_user.agg(F.count(F.lit(1)), F.sum("n")).first()
+        if not n_users:
+            return per_user.sparkSession.createDataFrame(
+                [], "decile int, n_users bigint, n_ratings bigint, "
+                    "min_user_ratings bigint, max_user_ratings bigint, "
+                    "share double")
+        ranked = global_rank(per_user, [F.desc("n"), F.asc("user_id")])
+        decile = (F.floor((F.col("rank") - 1) * buckets / F.lit(n_users)) + 1) \
+            .cast("int")
+        return ranked.groupBy(decile.alias("decile")).agg(
+            F.count(F.lit(1)).alias("n_users"),
+            F.sum("n").alias("n_ratings"),
+            F.min("n").alias("min_user_ratings"),
+            F.max("n").alias("max_user_ratings"),
+            (F.sum("n") / F.lit(float(n_ratings))).alias("share"))
+    finally:
+        per_user.unpersist()

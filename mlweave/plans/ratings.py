@@ -92,6 +92,12 @@ def ratings_train_test_split(spark: SparkSession, source_dir: str,
     return split.write_split(df, out_dir)
 
 
+def user_activity_deciles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users in ten equal groups by current-rating count, with each group's
+    share of the ratings."""
+    return rating_stats.user_activity_deciles(_ratings(spark, source_dir))
+
+
 def line_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """All text lines, and those containing 'a' and 'b'."""
     return lines.count_matching_lines(
@@ -113,5 +119,6 @@ JOBS = (
     "ratings_quality_report",
     "ratings_train_test_split",
     "top_movies_per_genre",
+    "user_activity_deciles",
     "user_rating_stats",
 )

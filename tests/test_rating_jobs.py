@@ -22,6 +22,7 @@ JOBS = {
     "top_movies_per_genre": ratings.top_movies_per_genre,
     "ratings_train_test_split": ratings.ratings_train_test_split,
     "line_count_job": ratings.line_count_job,
+    "user_activity_deciles": ratings.user_activity_deciles,
 }
 
 
