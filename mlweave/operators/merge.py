@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mlweave.operators.current import current_ratings
@@ -34,18 +34,15 @@ def newest_candidates(candidates: DataFrame) -> DataFrame:
     """Keep, per pair, the candidate with the latest rated_at; ties prefer a
     feed line (larger line_id first), then later loaded_at, then higher
     rating.  Keeps all candidate columns, so the result can be merged again.
+    One shuffle on the pair and a row-number window pick the winner.
     """
-    key = F.struct(
-        F.col("rated_at").alias("k1"),
-        (F.col("source") == "feed").alias("k2"),
-        F.coalesce(F.col("line_id"), F.lit(-1)).alias("k3"),
-        F.col("loaded_at").alias("k4"),
-        F.col("rating").alias("k5"),
-        *[F.col(c).alias(c) for c in CANDIDATE_COLUMNS[2:]])
-    return (candidates.groupBy("user_id", "movie_id")
-            .agg(F.max(key).alias("_b"))
-            .select("user_id", "movie_id",
-                    *[F.col(f"_b.{c}").alias(c) for c in CANDIDATE_COLUMNS[2:]]))
+    w = Window.partitionBy("user_id", "movie_id").orderBy(
+        F.desc("rated_at"), F.desc(F.col("source") == "feed"),
+        F.desc_nulls_last("line_id"), F.desc_nulls_last("loaded_at"),
+        F.desc("rating"))
+    return (candidates.select(*CANDIDATE_COLUMNS)
+            .withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") == 1).drop("_rn"))
 
 
 def upsert_state(ratings: DataFrame, valid_feed: DataFrame) -> DataFrame:
