@@ -24,11 +24,16 @@ def ratings_split(ratings: DataFrame, fraction: float = 0.4,
 
 
 def write_split(split: DataFrame, out_dir: str) -> DataFrame:
-    """Write the marked pairs once (``all``), then the ``train`` and ``test``
-    parts filtered from that table, so the source is scanned once.  Returns
-    the written ``all`` table."""
-    split.write.parquet(f"{out_dir}/all")
-    df = split.sparkSession.read.parquet(f"{out_dir}/all")
-    df.where(~F.col("in_test")).drop("in_test").write.parquet(f"{out_dir}/train")
-    df.where(F.col("in_test")).drop("in_test").write.parquet(f"{out_dir}/test")
-    return df
+    """Write the marked pairs in one pass, partitioned by ``in_test``: the
+    training part is the table ``<out_dir>/in_test=false`` and the test part
+    ``<out_dir>/in_test=true``.  Returns all pairs read back, in the
+    original column order."""
+    split.write.partitionBy("in_test").parquet(out_dir)
+    back = split.sparkSession.read.parquet(out_dir)
+    return back.withColumn("in_test", F.col("in_test").cast("boolean")) \
+        .select(*split.columns)
+
+
+def split_part(spark, out_dir: str, test: bool) -> DataFrame:
+    """One part written by :func:`write_split` as a table of its own."""
+    return spark.read.parquet(f"{out_dir}/in_test={'true' if test else 'false'}")

@@ -59,3 +59,13 @@ def test_split_share_and_stability(spark, sf_mid):
     assert len(m) == len(a) == len(b)
     assert (m.in_test_x == m.in_test_y).all()
     assert abs(a.in_test.mean() - 0.4) < 0.02
+
+
+def test_split_parts_are_separate_tables(spark, sf_small, tmp_path):
+    from mlweave.operators.split import split_part
+    out = str(tmp_path / "split")
+    both = ratings.ratings_train_test_split(spark, sf_small, out_dir=out)
+    train, test = split_part(spark, out, False), split_part(spark, out, True)
+    assert train.columns == test.columns == ["user_id", "movie_id", "rating"]
+    assert train.count() + test.count() == both.count()
+    assert test.count() == both.where("in_test").count()
