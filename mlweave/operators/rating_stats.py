@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mlweave.operators.current import current_ratings
+from mlweave.operators.current import current_ratings, current_snapshot
 
 # Sketch size for distinct-rater estimates: 2^12 registers give a relative
 # standard error of about 1.6%, and small sets are counted exactly.
@@ -176,3 +176,33 @@ def user_activity_deciles(ratings: DataFrame, buckets: int = 10
             (F.sum("n") / F.lit(float(n_ratings))).alias("share"))
     finally:
         per_user.unpersist()
+
+
+def client_rating_stats(ratings: DataFrame) -> DataFrame:
+    """Per client of the current snapshot (the client of each pair's winning
+    row; null is its own group): ratings, their mean, and their share of
+    all current pairs."""
+    per_client = current_snapshot(ratings).groupBy("client").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
+    total = per_client.agg(F.sum("n_ratings")).first()[0] or 0
+    return per_client.select(
+        "client", "n_ratings", "avg_rating",
+        (F.col("n_ratings") / F.lit(float(total) if total else None))
+        .alias("share"))
+
+
+def utc_month(ts) -> "F.Column":
+    """'yyyy-MM' of a timestamp in UTC, whatever the session time zone."""
+    spark_tz = F.current_timezone()
+    wall = F.convert_timezone(spark_tz, F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.date_format(wall, "yyyy-MM")
+
+
+def monthly_rating_trend(ratings: DataFrame) -> DataFrame:
+    """Current ratings per UTC calendar month of rated_at: count, mean and
+    distinct users."""
+    cur = current_ratings(ratings)
+    return cur.groupBy(utc_month(F.col("rated_at")).alias("month")).agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.avg("rating").alias("avg_rating"),
+        F.count_distinct("user_id").alias("n_users"))

@@ -98,6 +98,16 @@ def user_activity_deciles(spark: SparkSession, source_dir: str) -> DataFrame:
     return rating_stats.user_activity_deciles(_ratings(spark, source_dir))
 
 
+def client_rating_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current-snapshot ratings per client, with mean and share."""
+    return rating_stats.client_rating_stats(_ratings(spark, source_dir))
+
+
+def monthly_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current ratings per UTC month: count, mean and distinct users."""
+    return rating_stats.monthly_rating_trend(_ratings(spark, source_dir))
+
+
 def line_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """All text lines, and those containing 'a' and 'b'."""
     return lines.count_matching_lines(
@@ -108,6 +118,8 @@ def line_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # Jobs of this module that take (spark, source_dir).
 JOBS = (
     "approx_distinct_raters",
+    "client_rating_stats",
+    "monthly_rating_trend",
     "genre_rating_stats",
     "line_count_job",
     "movie_catalog_clean",

@@ -23,6 +23,8 @@ JOBS = {
     "ratings_train_test_split": ratings.ratings_train_test_split,
     "line_count_job": ratings.line_count_job,
     "user_activity_deciles": ratings.user_activity_deciles,
+    "client_rating_stats": ratings.client_rating_stats,
+    "monthly_rating_trend": ratings.monthly_rating_trend,
 }
 
 
@@ -69,3 +71,17 @@ def test_split_parts_are_separate_tables(spark, sf_small, tmp_path):
     assert train.columns == test.columns == ["user_id", "movie_id", "rating"]
     assert train.count() + test.count() == both.count()
     assert test.count() == both.where("in_test").count()
+
+
+def test_months_do_not_depend_on_session_time_zone(spark, sf_small):
+    utc = sorted(map(tuple, ratings.monthly_rating_trend(spark, sf_small)
+                     .select("month", "n_ratings").collect()))
+    key = "spark.sql.session.timeZone"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "America/Los_Angeles")
+    try:
+        other = sorted(map(tuple, ratings.monthly_rating_trend(spark, sf_small)
+                           .select("month", "n_ratings").collect()))
+    finally:
+        spark.conf.set(key, old)
+    assert other == utc
