@@ -33,3 +33,27 @@ def area_under_roc(df: DataFrame, score: str, label: str = "label") -> float:
     return float(BinaryClassificationEvaluator(
         rawPredictionCol=score, labelCol=label, metricName="areaUnderROC",
         numBins=0).evaluate(df))
+
+
+def ranking_metrics(top: DataFrame, relevant: DataFrame, k: int) -> dict:
+    """Mean precision and recall at ``k`` over users with a relevant item.
+
+    ``top`` holds (user_id, movie_id) rows of each user's top-``k`` list and
+    ``relevant`` the (user_id, movie_id) pairs that count as hits.  Users
+    without a list count with no hits.  Everything is joins and grouped
+    counts; no user's items are gathered into one array.
+    """
+    hits = (top.select("user_id", "movie_id")
+            .join(relevant.select("user_id", "movie_id"),
+                  ["user_id", "movie_id"])
+            .groupBy("user_id").agg(F.count(F.lit(1)).alias("_hits")))
+    per_user = (relevant.groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("_relevant"))
+                .join(hits, "user_id", "left"))
+    h = F.coalesce(F.col("_hits"), F.lit(0))
+    row = per_user.agg(
+        F.count(F.lit(1)).alias("n_users"),
+        F.avg(h / F.lit(float(k))).alias("precision"),
+        F.avg(h / F.col("_relevant")).alias("recall")).first()
+    return {"n_users": row.n_users, "precision": row.precision,
+            "recall": row.recall}

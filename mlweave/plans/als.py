@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from mlweave import tables
 from mlweave.operators.current import current_ratings
+from mlweave.operators.metrics import ranking_metrics
 from mlweave.operators.split import mark_test
 from mlweave.session import new_run_dir, work_root
 from mlweave.sinks import models as model_io
@@ -332,6 +333,42 @@ def als_holdout_evaluation(spark: SparkSession, source_dir: str,
         pairs.unpersist()
 
 
+def als_ranking_metrics(spark: SparkSession, source_dir: str, k: int = 10,
+                        relevant_from: float = 4.0, fraction: float = 0.4,
+                        seed: int = 11, params: AlsParams = AlsParams()
+                        ) -> DataFrame:
+    """Precision and recall at ``k`` of ALS top-``k`` lists.
+
+    Current pairs are split by hash (as in the holdout job); the model is
+    fitted on the training part, and a test pair rated ``relevant_from`` or
+    more is a relevant item of its user.  Hits come from joining the top-k
+    rows to the relevant pairs, and every count is a grouped aggregate, so
+    no user's items are gathered into one array.  Averages run over users
+    with at least one relevant test item; candidates include movies the user
+    rated in training, as the ranking jobs do.
+    """
+    ratings = tables.load(spark, source_dir, "ratings")
+    cur = current_ratings(ratings).select("user_id", "movie_id", "rating")
+    marked = mark_test(cur, ["user_id", "movie_id"], fraction, seed).persist()
+    try:
+        codes = IdCodes.for_pairs(cur, ratings)
+        train = codes.encode(marked.where(~F.col("in_test"))).select(
+            "user", "item", "rating")
+        model = fit(train, params)
+        top = codes.decode_ranks(explode_ranks(ranked_lists(model, k)))
+        relevant = marked.where(F.col("in_test")
+                                & (F.col("rating") >= relevant_from)) \
+            .select("user_id", "movie_id")
+        # Users the model cannot rank (not in training) are left out.
+        ranked_users = top.select("user_id").distinct()
+        result = ranking_metrics(top, relevant.join(ranked_users, "user_id"), k)
+    finally:
+        marked.unpersist()
+    return spark.createDataFrame(
+        [(k, result["n_users"], result["precision"], result["recall"])],
+        "k int, n_users bigint, precision_at_k double, recall_at_k double")
+
+
 def als_score_feed_pairs(spark: SparkSession, source_dir: str,
                          params: AlsParams = AlsParams()) -> DataFrame:
     """Score the pairs of valid feed lines with a model fitted on current
@@ -348,6 +385,7 @@ def als_score_feed_pairs(spark: SparkSession, source_dir: str,
 # Jobs of this module that take (spark, source_dir).
 JOBS = (
     "als_holdout_evaluation",
+    "als_ranking_metrics",
     "als_recommend_all_job",
     "als_score_feed_pairs",
     "als_top_k_recommendations",

@@ -340,3 +340,23 @@ def test_recommendation_report_uses_original_ids(spark, tmp_path):
         user, items = line.split("|")
         assert int(user) > big
         assert [int(x.split(":")[0]) >= 7 * big for x in items.split(",")] == [True] * 4
+
+
+def test_ranking_metrics_match_brute_force(spark):
+    from mlweave.operators.metrics import ranking_metrics
+    # Made-up top-3 lists and relevant items.
+    top = [(1, 10), (1, 11), (1, 12), (2, 10), (2, 13), (2, 14), (3, 15)]
+    relevant = [(1, 11), (1, 20), (2, 30), (4, 10)]
+    got = ranking_metrics(
+        spark.createDataFrame(top, "user_id bigint, movie_id bigint"),
+        spark.createDataFrame(relevant, "user_id bigint, movie_id bigint"), 3)
+    # Users 1, 2, 4 have relevant items; user 1 has one hit of two.
+    assert got["n_users"] == 3
+    assert abs(got["precision"] - (1 / 3) / 3) < 1e-12
+    assert abs(got["recall"] - (1 / 2) / 3) < 1e-12
+
+
+def test_als_ranking_metrics_job(spark, sf_small):
+    m = als.als_ranking_metrics(spark, sf_small).first()
+    assert m.k == 10 and m.n_users > 0
+    assert 0 <= m.precision_at_k <= 1 and 0 <= m.recall_at_k <= 1
