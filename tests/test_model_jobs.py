@@ -360,3 +360,11 @@ def test_als_ranking_metrics_job(spark, sf_small):
     m = als.als_ranking_metrics(spark, sf_small).first()
     assert m.k == 10 and m.n_users > 0
     assert 0 <= m.precision_at_k <= 1 and 0 <= m.recall_at_k <= 1
+
+
+def test_holdout_uses_the_materialised_split(spark, sf_small):
+    from mlweave.plans import ratings as rating_jobs
+    split = rating_jobs.ratings_train_test_split(spark, sf_small).toPandas()
+    h = als.als_holdout_evaluation(spark, sf_small).first()
+    assert h.n_test == int(split.in_test.sum())
+    assert h.n_train == int((~split.in_test).sum())
