@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mlweave import tables
-from mlweave.operators.current import current_ratings
+from mlweave.operators.current import current_ratings, current_snapshot
 from mlweave.operators.metrics import ranking_metrics
 from mlweave.operators.split import mark_test
 from mlweave.session import new_run_dir, work_root
@@ -369,6 +369,55 @@ def als_ranking_metrics(spark: SparkSession, source_dir: str, k: int = 10,
         "k int, n_users bigint, precision_at_k double, recall_at_k double")
 
 
+def fit_implicit(pairs: DataFrame, params: AlsParams = AlsParams(),
+                 alpha: float = 1.0) -> ALSModel:
+    """ALS with implicit preferences: ``rating`` holds a confidence (here
+    how often the user rated the movie), not a score."""
+    work_root(pairs.sparkSession)
+    return ALS(rank=params.rank, maxIter=params.max_iter,
+               regParam=params.reg_param, seed=params.seed, alpha=alpha,
+               numUserBlocks=params.num_user_blocks,
+               numItemBlocks=params.num_item_blocks,
+               userCol="user", itemCol="item", ratingCol="rating",
+               coldStartStrategy="drop", implicitPrefs=True).fit(pairs)
+
+
+def als_implicit_comparison(spark: SparkSession, source_dir: str, k: int = 10,
+                            relevant_from: float = 4.0, fraction: float = 0.4,
+                            seed: int = 11, params: AlsParams = AlsParams()
+                            ) -> DataFrame:
+    """Explicit ALS on current ratings against implicit ALS on how often
+    each pair was rated (repeats and re-ratings as confidence), both judged
+    by precision and recall at ``k`` on the same held-out relevant pairs."""
+    ratings = tables.load(spark, source_dir, "ratings")
+    snap = current_snapshot(ratings).select("user_id", "movie_id", "rating",
+                                            "n_rows")
+    marked = mark_test(snap, ["user_id", "movie_id"], fraction, seed).persist()
+    rows = []
+    try:
+        codes = IdCodes.for_pairs(marked, ratings)
+        train = codes.encode(marked.where(~F.col("in_test")))
+        relevant = marked.where(F.col("in_test")
+                                & (F.col("rating") >= relevant_from)) \
+            .select("user_id", "movie_id")
+        models = {
+            "explicit": fit(train.select("user", "item", "rating"), params),
+            "implicit": fit_implicit(train.select(
+                "user", "item", F.col("n_rows").cast("double").alias("rating")),
+                params),
+        }
+        for name, model in models.items():
+            top = codes.decode_ranks(explode_ranks(ranked_lists(model, k)))
+            ranked_users = top.select("user_id").distinct()
+            m = ranking_metrics(top, relevant.join(ranked_users, "user_id"), k)
+            rows.append((name, k, m["n_users"], m["precision"], m["recall"]))
+    finally:
+        marked.unpersist()
+    return spark.createDataFrame(
+        rows, "model string, k int, n_users bigint, precision_at_k double, "
+              "recall_at_k double")
+
+
 def als_score_feed_pairs(spark: SparkSession, source_dir: str,
                          params: AlsParams = AlsParams()) -> DataFrame:
     """Score the pairs of valid feed lines with a model fitted on current
@@ -385,6 +434,7 @@ def als_score_feed_pairs(spark: SparkSession, source_dir: str,
 # Jobs of this module that take (spark, source_dir).
 JOBS = (
     "als_holdout_evaluation",
+    "als_implicit_comparison",
     "als_ranking_metrics",
     "als_recommend_all_job",
     "als_score_feed_pairs",

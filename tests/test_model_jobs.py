@@ -368,3 +368,11 @@ def test_holdout_uses_the_materialised_split(spark, sf_small):
     h = als.als_holdout_evaluation(spark, sf_small).first()
     assert h.n_test == int(split.in_test.sum())
     assert h.n_train == int((~split.in_test).sum())
+
+
+def test_implicit_comparison_rows(spark, sf_small):
+    rows = als.als_implicit_comparison(spark, sf_small).toPandas()
+    assert sorted(rows.model) == ["explicit", "implicit"]
+    assert rows.n_users.nunique() == 1
+    assert rows.precision_at_k.between(0, 1).all()
+    assert rows.recall_at_k.between(0, 1).all()
