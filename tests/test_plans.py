@@ -45,3 +45,19 @@ def test_rating_scans_are_pruned(spark, sf_small):
     plan = _plan(ratings.user_rating_stats(spark, sf_small))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "client" not in scan and "PushedFilters: [IsNotNull(rating)" in scan
+
+
+def test_current_ratings_drop_repeats_before_the_shuffle(spark, sf_small):
+    df = ratings.user_rating_stats(spark, sf_small)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
+    assert any("Partial" in line for line in limits)
+    assert any("Final" in line for line in limits)
+
+
+def test_hot_keys_are_aggregated_map_side(spark, sf_small):
+    df = ratings.approx_distinct_raters(spark, sf_small)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert "partial_hll_sketch_agg" in plan
