@@ -48,6 +48,22 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of stretches of ``data``, with A to Z in lower case.
+
+    Sums of bytes times powers of an odd base give every stretch's polynomial
+    by one subtraction, and the inverse power moves it to position 0.
+    """
+    if len(data) <= _CHUNK:
+        pow_, inv = _POW, _INV
+    else:  # one word longer than a chunk
+        pow_ = _powers(_BASE, len(data) + 1)
+        inv = _powers(pow(_BASE, -1, 1 << 64), len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_LOWER[data] * pow_[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inv[starts])
+
+
 def _word_hashes(data: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray,
                                                                np.ndarray]:
     """The hash of every word of ``data`` and where it starts.
@@ -64,14 +80,7 @@ def _word_hashes(data: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray,
     inner = heads[heads > 0]
     last[inner - 1] = solid[inner - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    if len(data) <= _CHUNK:
-        pow_, inv = _POW, _INV
-    else:  # one word longer than a chunk
-        pow_ = _powers(_BASE, len(data) + 1)
-        inv = _powers(pow(_BASE, -1, 1 << 64), len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_LOWER[data] * pow_[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inv[starts]), starts
+    return span_hashes(data, starts, ends), starts
 
 
 def _pieces(data: np.ndarray):
