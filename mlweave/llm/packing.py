@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -27,7 +28,7 @@ from mlweave.tables import load
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-REMEMBERED = 750_000
+REMEMBERED = 1_500_000
 
 
 class WordEncoder:
@@ -45,15 +46,19 @@ class WordEncoder:
     def encode_all(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text."""
         words = [t.encode().lower().decode().replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*words) - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
+        found = [list(map(self.known.get, some)) for some in words]
+        gaps = [[k for k, ids in enumerate(some) if ids is None] for some in found]
+        new = list({some[k] for some, open_ in zip(words, gaps, strict=True) for k in open_})
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        fresh = {word: struct.pack(f"<{len(ids)}I", *ids)
+                 for word, ids in zip(new, (e.ids for e in encoded), strict=True)}
+        for some, ids, open_ in zip(words, found, gaps, strict=True):
+            for k in open_:
+                ids[k] = fresh[some[k]]
+            yield b"".join(ids)
+        if len(self.known) + len(fresh) > REMEMBERED:
             self.known.clear()
-            new = list(set().union(*words))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(
-                new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        for some in words:
-            yield b"".join(map(self.known.__getitem__, some))
+        self.known.update(fresh)
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
