@@ -142,7 +142,8 @@ def _family_links(docs: DataFrame, families: DataFrame, width: int, percent: int
     sized = families.join(sets.select("id", "shingles"), "id").groupBy("component_id").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_DOCS),
                    F.ceil(F.sum("shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    placed = (sets.join(families, "id").join(sized, "component_id")
+    # Families meet their sizes as ids only; sets are joined by their own id.
+    placed = (sets.join(families.join(sized, "component_id"), "id")
               .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .select("component_id", F.least("block", "other").alias("low"),
