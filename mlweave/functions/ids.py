@@ -53,5 +53,5 @@ def global_rank(df: DataFrame, order: list, rank_col: str = "rank") -> DataFrame
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     return (sorted_rows.withColumn("_p", part).join(offsets, "_p")
             .withColumn(rank_col, (F.col("_offset") + F.col("_mid")
-                                   - F.col("_first") + 1).cast("int"))
+                                   - F.col("_first") + 1))
             .drop("_p", "_mid", "_first", "_offset"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 def dense_vector(arr: Column) -> Column:
@@ -12,47 +14,18 @@ def dense_vector(arr: Column) -> Column:
     return array_to_vector(arr)
 
 
-def densify(size: Column, indices: Column, values: Column) -> Column:
-    """Dense double array of width ``size`` from 0-based strictly increasing
-    ``indices`` and their ``values``.
-
-    Built as runs of zeros between consecutive indices, so the cost is
-    linear in width plus non-zeros and everything stays in the JVM.
-    """
-    n = F.size(indices)
-    runs = F.transform(F.sequence(F.lit(0), n - 1), lambda k: F.concat(
-        F.array_repeat(F.lit(0.0), indices[k] - F.when(k == 0, F.lit(0))
-                       .otherwise(indices[k - 1] + 1)),
-        F.array(values[k])))
-    last = F.when(n > 0, indices[n - 1]).otherwise(F.lit(-1))
-    body = F.when(n > 0, F.flatten(runs)).otherwise(F.array().cast("array<double>"))
-    return F.concat(body, F.array_repeat(F.lit(0.0), size - 1 - last))
-
-
-# Feature widths up to this are built as dense vectors in the JVM; wider
-# sparse rows would cost O(width) memory each, so they become sparse.
-DENSE_MAX_WIDTH = 4096
-
-
-def _to_sparse(size, indices, values):
-    from pyspark.ml.linalg import SparseVector
-    return SparseVector(int(size), list(indices), list(values))
-
-
 def sparse_vector(size: Column, indices: Column, values: Column) -> Column:
-    """A sparse ml vector from a width and 0-based index/value arrays.
+    """A sparse ml vector from a width and 0-based strictly increasing
+    ``indices`` with their ``values``.
 
-    Spark has no JVM expression that builds a vector column and Arrow-based
-    UDFs cannot return the vector type, so this is a small per-row Python
-    function whose cost grows with the row's non-zeros, not the width.
+    Spark reads and writes the vector type as JSON inside the JVM, so the cost
+    grows with the row's non-zeros, whatever the width.
     """
-    from pyspark.ml.linalg import VectorUDT
-    return F.udf(_to_sparse, VectorUDT())(size, indices, values)
-
-
-def to_array(vec: Column) -> Column:
-    """The values of an ml vector as an array of doubles."""
-    return vector_to_array(vec)
+    parts = F.struct(F.lit(0).cast("tinyint").alias("type"),
+                     size.cast("int").alias("size"), indices.alias("indices"),
+                     values.alias("values"))
+    schema = StructType([StructField("vector", VectorUDT())])
+    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), schema)["vector"]
 
 
 def dot(a: Column, b: Column) -> Column:

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mlweave.operators.current import current_ratings
-
 MERGED_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "source"]
 
 
 def log_candidates(ratings: DataFrame) -> DataFrame:
-    """Current log rows as merge candidates (source 'log')."""
-    cur = current_ratings(ratings)
-    return cur.select("user_id", "movie_id", "rating", "rated_at",
+    """Rated log rows as merge candidates (source 'log').  Superseded ones
+    lose in the merge itself, so the log is shuffled once."""
+    return ratings.where("rating is not null").select("user_id", "movie_id", "rating", "rated_at",
                       F.lit("log").alias("source"),
                       F.lit(None).cast("bigint").alias("line_id"),
                       "loaded_at")
@@ -55,13 +53,3 @@ def upsert(ratings: DataFrame, valid_feed: DataFrame) -> DataFrame:
     """The snapshot after merging the valid feed rows into the log:
     user_id, movie_id, rating, rated_at, source."""
     return upsert_state(ratings, valid_feed).select(*MERGED_COLUMNS)
-
-
-def merge_into(state: DataFrame, valid_feed: DataFrame) -> DataFrame:
-    """Merge feed rows into a snapshot kept by :func:`upsert_state`.
-
-    Merging the same feed rows again changes nothing: a row already in the
-    snapshot only ties with itself.
-    """
-    return newest_candidates(state.select(*CANDIDATE_COLUMNS)
-                             .unionByName(feed_candidates(valid_feed)))

@@ -99,8 +99,7 @@ def quality_report(ratings: DataFrame, movies: DataFrame,
 
     One chain of aggregations answers every check:
 
-    1. identical rows are grouped (map-side partial counts collapse
-       repeats before the shuffle);
+    1. the rows are dealt out by (user, movie) and identical ones grouped;
     2. the distinct rows are grouped by (user, movie), summing each check
        with the multiplicities and keeping the pair's set of distinct
        ratings (at most a handful of values);
@@ -113,7 +112,8 @@ def quality_report(ratings: DataFrame, movies: DataFrame,
             > F.lit(late_after_hours * 3600 * 1_000_000))
     r = F.col("rating")
     odd = r.isNotNull() & ((r < 0.5) | (r > 5.0) | ((r * 2) != F.floor(r * 2)))
-    distinct_rows = ratings.groupBy(*ratings.columns).agg(
+    # Both groupings find the rows of a pair together after one shuffle.
+    distinct_rows = ratings.repartition("user_id", "movie_id").groupBy(*ratings.columns).agg(
         F.count(F.lit(1)).alias("_m"))
     per_pair = distinct_rows.groupBy("user_id", "movie_id").agg(
         F.sum(m).alias("rows"),

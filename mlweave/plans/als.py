@@ -32,13 +32,14 @@ from mlweave.sources.feed import valid_lines
 @dataclass(frozen=True)
 class AlsParams:
     """Factorisation settings; the defaults are rank 10, 3 iterations and
-    regularisation 0.01."""
+    regularisation 0.01.  ``num_user_blocks`` and ``num_item_blocks`` are the
+    tasks that solve each side's factors; None takes one per core of the job."""
     rank: int = 10
     max_iter: int = 3
     reg_param: float = 0.01
     seed: int = 42
-    num_user_blocks: int = 10
-    num_item_blocks: int = 10
+    num_user_blocks: int | None = None
+    num_item_blocks: int | None = None
 
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -50,8 +51,8 @@ class IdCodes:
 
     When every id fits in 32 bits (checked by one aggregation) the ids are
     used as they are.  Otherwise each side gets a table of dense codes
-    (``id``, ``code``), numbered in id order block by block so no task sees
-    all ids, and is joined in and out; the joins are on distinct-id tables,
+    (``id``, ``code``), ranked by a range-partitioned sort so no task sees
+    all ids, written once, and joined in and out; the joins are on distinct-id tables,
     which Spark broadcasts only when their measured size allows.
     """
     users: DataFrame | None = None
@@ -69,12 +70,13 @@ class IdCodes:
                    for v in (lo_u, hi_u, lo_m, hi_m))
         if fits:
             return IdCodes()
-        from mlweave.functions.ids import consecutive_ids
+        from mlweave.functions.ids import global_rank
+        work_root(cur.sparkSession)
 
         def codes(col: str) -> DataFrame:
             ids = cur.select(F.col(col).alias("id")).distinct()
-            return consecutive_ids(ids, "id", "code").select(
-                "id", F.col("code").cast("int").alias("code"))
+            return global_rank(ids, [F.asc("id")], "code").select(
+                "id", (F.col("code") - 1).cast("int").alias("code")).checkpoint()
         return IdCodes(codes("user_id"), codes("movie_id"))
 
     def encode(self, df: DataFrame, user_col: str = "user_id",
@@ -122,10 +124,11 @@ def fit(pairs: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
     """Fit explicit-feedback ALS on ``user, item, rating`` rows.  Factor
     lineage is checkpointed every 10 iterations into the work folder."""
     work_root(pairs.sparkSession)
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
     als = ALS(rank=params.rank, maxIter=params.max_iter,
               regParam=params.reg_param, seed=params.seed,
-              numUserBlocks=params.num_user_blocks,
-              numItemBlocks=params.num_item_blocks,
+              numUserBlocks=params.num_user_blocks or cores,
+              numItemBlocks=params.num_item_blocks or cores,
               userCol="user", itemCol="item", ratingCol="rating",
               coldStartStrategy="drop", implicitPrefs=False)
     return als.fit(pairs)

@@ -107,8 +107,9 @@ def kmeans_cost_by_k(spark: SparkSession, source_dir: str,
     try:
         n = points.count()
         for k in ks:
-            if k > n:
-                break
+            if k >= n:  # every point is a centre of its own
+                rows.append((k, 0.0, n))
+                continue
             if k == 1:
                 # One cluster: its centre is the mean of the points.
                 width = len(points.select("x").first().x)

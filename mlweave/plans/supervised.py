@@ -9,9 +9,11 @@ checks that the reloaded model predicts the same.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mlweave.operators.metrics import area_under_roc
@@ -101,18 +103,19 @@ def naive_bayes_parameters(spark: SparkSession, source_dir: str,
                 .groupBy("label", "feature").agg(F.sum("v").alias("s_cj")))
     per_class = data.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
     lam = F.lit(float(smoothing))
-    by_class = Window.partitionBy("label")
-    overall = Window.partitionBy()
-    joined = per_term.join(per_class, "label")
+    terms = per_term.groupBy("label").agg(F.sum("s_cj").alias("s_c"),
+                                          F.count(F.lit(1)).alias("width"))
+    # One row: all points and the number of classes.
+    totals = per_class.agg(F.sum("n_c").alias("n"),
+                           F.count(F.lit(1)).alias("classes"))
+    joined = (per_term.join(per_class.join(terms, "label").crossJoin(totals),
+                            "label"))
     return joined.select(
         "label", F.col("feature").cast("int").alias("feature"),
-        F.log((F.col("n_c") + lam) / (
-            F.sum("n_c").over(overall) / F.count(F.lit(1)).over(by_class)
-            + F.size(F.collect_set("label").over(overall)) * lam))
+        F.log((F.col("n_c") + lam) / (F.col("n") + F.col("classes") * lam))
         .alias("log_prior"),
         F.log((F.col("s_cj") + lam) / (
-            F.sum("s_cj").over(by_class)
-            + F.count(F.lit(1)).over(by_class) * lam)).alias("log_theta"))
+            F.col("s_c") + F.col("width") * lam)).alias("log_theta"))
 
 
 # ---------------------------------------------------- logistic regression
@@ -134,6 +137,9 @@ def logistic_regression_job(spark: SparkSession, source_dir: str,
         lr = LogisticRegression(family="multinomial", fitIntercept=False,
                                 maxIter=100, regParam=0.0, tol=1e-6)
         model = lr.fit(data.where(~F.col("in_test")))
+        if model.summary.totalIterations >= lr.getMaxIter():
+            warnings.warn("logistic regression stopped before it converged",
+                          stacklevel=2)
         scored = (model.setProbabilityCol("").setRawPredictionCol("")
                   .transform(data.where(F.col("in_test"))))
         rows = data.where(~F.col("in_test")).select(
@@ -250,7 +256,14 @@ def linear_least_squares_weights(spark: SparkSession, source_dir: str
 # ---------------------------------------------------- isotonic regression
 
 def fit_isotonic(train: DataFrame):
-    """Non-decreasing weighted least-squares curve of label on feature."""
+    """Non-decreasing weighted least-squares curve of label on feature.
+
+    Rows of one feature value enter as their weighted mean, which gives the
+    same curve and keeps a frequent value from filling one task."""
+    weight = F.sum("weight")
+    train = train.groupBy("feature").agg(
+        (F.sum(F.col("label") * F.col("weight")) / weight).alias("label"),
+        weight.alias("weight"))
     return IsotonicRegression(isotonic=True, featuresCol="feature",
                               labelCol="label", weightCol="weight").fit(train)
 

@@ -22,8 +22,9 @@ from mlweave.plans import loaders
 from mlweave.session import new_run_dir, work_root
 from mlweave.sinks import models as model_io
 
-# Tokens per Word2Vec training partition; small corpora train in one task.
-TOKENS_PER_PARTITION = 5_000_000
+# Word2Vec training partitions.  They change the vectors, so the number is the
+# same for every corpus and cluster; raise it for large corpora.
+WORD2VEC_PARTITIONS = 4
 
 
 # ------------------------------------------------------------ term counts
@@ -94,7 +95,8 @@ def vocabulary(tokens: DataFrame, min_count: int = 5) -> DataFrame:
     counts = (tokens.select(F.explode("tokens").alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") >= min_count))
-    return global_rank(counts, [F.desc("n"), F.asc("word")])
+    return global_rank(counts, [F.desc("n"), F.asc("word")]) \
+        .withColumn("rank", F.col("rank").cast("int"))
 
 
 def word2vec_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,15 +106,8 @@ def word2vec_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fit_word2vec(tokens: DataFrame, seed: int = 42, vector_size: int = 100,
                  min_count: int = 5, window: int = 5, step: float = 0.025,
-                 max_iter: int = 1, partitions: int | None = None):
-    """Skip-gram vectors.  Training partitions scale with the corpus size
-    (one per ``TOKENS_PER_PARTITION`` tokens, at most the cluster's
-    parallelism) unless given."""
-    if partitions is None:
-        n_tokens = tokens.agg(F.sum(F.size("tokens"))).first()[0] or 0
-        parallelism = tokens.sparkSession.sparkContext.defaultParallelism
-        partitions = max(1, min(parallelism,
-                                math.ceil(n_tokens / TOKENS_PER_PARTITION)))
+                 max_iter: int = 1, partitions: int = WORD2VEC_PARTITIONS):
+    """Skip-gram vectors, trained in ``partitions`` tasks at once."""
     return Word2Vec(vectorSize=vector_size, minCount=min_count,
                     windowSize=window, stepSize=step, maxIter=max_iter,
                     numPartitions=partitions, seed=seed, inputCol="tokens",

@@ -197,7 +197,8 @@ def tree_model_rules(spark: SparkSession, source_dir: str,
 def classifier_comparison(spark: SparkSession, source_dir: str,
                           seed: int | None = None,
                           fraction: float = TREE_FRACTION) -> DataFrame:
-    """Six binary classifiers on one shared split; test accuracy of each."""
+    """Six binary classifiers, with their default settings, on one shared
+    split; test accuracy of each."""
     data = mark_test(inputs.binary_input(spark, source_dir), ["line_id"],
                      fraction, seed).persist()
     try:
@@ -214,11 +215,11 @@ def classifier_comparison(spark: SparkSession, source_dir: str,
         scored["linear_svm"] = test.withColumn("prediction", F.when(
             svm.margin_sparse(F.col("indices"), F.col("vals")) > 0, 1.0)
             .otherwise(0.0))
-        for name, kind in (("decision_tree", "decision_tree_classifier"),
-                           ("random_forest", "random_forest_classifier"),
-                           ("gradient_boosted_trees", "gbt_classifier")):
-            model = estimator(kind).fit(train)
-            scored[name] = predict(kind, model, test)
+        for name, trees in (
+                ("decision_tree", DecisionTreeClassifier(seed=42)),
+                ("random_forest", RandomForestClassifier(seed=42)),
+                ("gradient_boosted_trees", GBTClassifier(seed=42))):
+            scored[name] = trees.fit(train).transform(test)
         parts = [df.agg(F.lit(name).alias("model"),
                         F.count(F.lit(1)).alias("n_test"),
                         F.avg((F.col("prediction") == F.col("label"))

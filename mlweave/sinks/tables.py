@@ -118,6 +118,33 @@ def write_version(df: DataFrame, root: str, version: int | None = None) -> str:
     return path
 
 
+# A stream that starts from a new checkpoint numbers its batches from 0 again.
+# Each checkpoint therefore writes under a folder of its own,
+# ``<root>/run<number>-<unique suffix>``, whose name it keeps beside its own
+# files, and readers take the newest run.
+
+def run_roots(spark: SparkSession, root: str) -> list[str]:
+    """The folders of all runs under ``root``, oldest first."""
+    return [f"{root}/{name}" for name in sorted(list_children(spark, root))
+            if name.startswith("run")]
+
+
+def run_root(spark: SparkSession, root: str, checkpoint: str) -> tuple[str, bool]:
+    """The folder that the stream with this checkpoint writes under, and
+    whether it is new."""
+    marker = f"{checkpoint}/run_folder"
+    if path_exists(spark, marker):
+        return f"{root}/{spark.read.text(marker).first()[0]}", False
+    name = f"run{len(run_roots(spark, root)):09d}-{uuid.uuid4().hex[:8]}"
+    return f"{root}/{name}", True
+
+
+def keep_run_root(spark: SparkSession, path: str, checkpoint: str) -> None:
+    """Note the run folder beside the checkpoint's own files."""
+    spark.createDataFrame([(path.rsplit("/", 1)[1],)], "name string") \
+        .coalesce(1).write.text(f"{checkpoint}/run_folder")
+
+
 def read_latest(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete version of the table at ``root``."""
     path = latest_version_path(spark, root)

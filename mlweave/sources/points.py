@@ -14,6 +14,18 @@ from pyspark.sql import functions as F
 
 from mlweave.functions import grammar as G
 from mlweave.functions.ids import consecutive_ids
+from mlweave.functions.vectors import sparse_vector
+
+def measured(per_file: DataFrame) -> DataFrame:
+    """Compute a table of one row per file before it is joined.
+
+    Spark then knows its size, and broadcasts it where that is small instead
+    of shuffling all lines by their file name, of which there are few.
+    """
+    table = per_file.persist()
+    table.count()
+    return table
+
 
 _EDGE_SPACE = r"\A\s+|\s+\z"
 _SPACES = r"\A +| +\z"
@@ -31,9 +43,11 @@ def _trim_spaces(col: Column) -> Column:
 # ---------------------------------------------------------------- LIBSVM
 
 def _libsvm_classified(lines: DataFrame) -> DataFrame:
-    body = _trim_blank(F.col("value"))
-    staged = (lines.withColumn("_body", body)
-              .where((F.col("_body") != "") & ~F.col("_body").startswith("#"))
+    # Blank and comment lines are skipped whatever white space they hold; in
+    # the others only spaces may surround the tokens.
+    shown = _trim_blank(F.col("value"))
+    staged = (lines.where((shown != "") & ~shown.startswith("#"))
+              .withColumn("_body", _trim_spaces(F.col("value")))
               .withColumn("_tok", F.split("_body", " +", -1)))
     # Every check is a whole-line regular expression or an array function,
     # so parsing stays in generated code.
@@ -80,7 +94,7 @@ def libsvm_points_from(classified: DataFrame) -> DataFrame:
     widths = ok.groupBy("file_name").agg(
         F.max(F.coalesce(F.array_max("indices") + 1, F.lit(0)))
         .cast("int").alias("num_features"))
-    return ok.join(widths, "file_name").select(
+    return ok.join(measured(widths), "file_name").select(
         "line_id", "file_name", "label", "indices", "vals", "num_features")
 
 
@@ -104,20 +118,10 @@ def libsvm_rejects(lines: DataFrame) -> DataFrame:
     return libsvm_rejects_from(classify_libsvm(lines))
 
 
-def libsvm_features(points: DataFrame, width: int | None = None) -> Column:
-    """The ``features`` vector of parsed LIBSVM rows, at the file's width.
-
-    Up to ``DENSE_MAX_WIDTH`` features the vector is built densely by JVM
-    expressions; wider rows become sparse vectors (see
-    :func:`mlweave.functions.vectors.sparse_vector`).
-    """
-    from mlweave.functions.vectors import (DENSE_MAX_WIDTH, densify,
-                                           dense_vector, sparse_vector)
-    if width is not None and width > DENSE_MAX_WIDTH:
-        return sparse_vector(F.col("num_features"), F.col("indices"),
-                             F.col("vals"))
-    return dense_vector(densify(F.col("num_features"), F.col("indices"),
-                                F.col("vals")))
+def libsvm_features(points: DataFrame) -> Column:
+    """The sparse ``features`` vector of parsed LIBSVM rows, at the file's
+    width."""
+    return sparse_vector(F.col("num_features"), F.col("indices"), F.col("vals"))
 
 
 # ----------------------------------------------------------- dense points
@@ -125,7 +129,7 @@ def libsvm_features(points: DataFrame, width: int | None = None) -> Column:
 def _with_width(df: DataFrame, fields: str) -> DataFrame:
     """Join each line to its file's usual field count."""
     counted = df.withColumn("_w", F.size(fields))
-    return counted.join(G.usual_width(counted, "file_name", "_w"), "file_name")
+    return counted.join(measured(G.usual_width(counted, "file_name", "_w")), "file_name")
 
 
 def _dense_classified(lines: DataFrame, trim_files: tuple[str, ...]) -> DataFrame:
@@ -184,12 +188,6 @@ def labeled_points(lines: DataFrame) -> DataFrame:
                     G.to_doubles(F.col("_f")).alias("features")))
 
 
-def labeled_rejects(lines: DataFrame) -> DataFrame:
-    """Invalid labelled lines with a reason."""
-    return (_labeled_classified(lines).where(F.col("reason").isNotNull())
-            .select("line_id", "file_name", "value", "reason"))
-
-
 def weighted_points(lines: DataFrame) -> DataFrame:
     """Valid ``label,feature`` lines: line_id, label, feature, weight = 1."""
     p = F.split(F.col("value"), ",", -1)

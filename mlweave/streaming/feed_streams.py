@@ -17,9 +17,10 @@ from mlweave import tables
 from mlweave.operators import merge
 from mlweave.plans.feed import ingest
 from mlweave.session import new_run_dir
-from mlweave.sinks.tables import (append_once, complete_versions,
-                                  latest_version_path, read_if_exists,
-                                  read_latest, write_version)
+from mlweave.sinks.tables import (complete_versions,
+                                  keep_run_root, latest_version_path,
+                                  read_if_exists, read_latest, run_root,
+                                  run_roots, write_version)
 from mlweave.sources import feed as feed_source
 
 FEED_SCHEMA = StructType([
@@ -96,8 +97,12 @@ def start_movie_counts(spark: SparkSession, feed_path: str, table_path: str,
 
     The per-movie state lives in the checkpoint's state store; every batch
     writes the full (catalog-sized) result as a new version of the table,
-    numbered by the batch, so a replay writes an equal version.
+    numbered by the batch, so a replay writes an equal version.  A new
+    checkpoint counts all files again, in a run folder of its own.
     """
+    run, is_new = run_root(spark, table_path, checkpoint)
+    if is_new:
+        keep_run_root(spark, run, checkpoint)
     valid = feed_source.valid_lines(
         read_feed_stream(spark, feed_path, max_files_per_trigger))
     counts = valid.groupBy("movie_id").agg(
@@ -107,67 +112,88 @@ def start_movie_counts(spark: SparkSession, feed_path: str, table_path: str,
         write_version(batch.select(
             "movie_id", "n_lines", "sum_rating",
             (F.col("sum_rating") / F.col("n_lines")).alias("avg_rating")),
-            table_path, batch_id)
+            run, batch_id)
 
     return _run(counts.writeStream.outputMode("complete")
                 .foreachBatch(write_batch), checkpoint, once)
 
 
+def latest_movie_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The counts after the last batch of the newest run that has any."""
+    for run in reversed(run_roots(spark, table_path)):
+        if latest_version_path(spark, run):
+            return read_latest(spark, run)
+    raise FileNotFoundError(f"no complete version under {table_path}")
+
+
 def stream_movie_rating_counts(spark: SparkSession, source_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     """Running per-movie rating counts and means over the feed stream."""
     out_dir = out_dir or new_run_dir(spark, "stream_movie_counts")
     start_movie_counts(spark, feed_table_glob(source_dir), f"{out_dir}/counts",
                        f"{out_dir}/checkpoint")
-    return read_latest(spark, f"{out_dir}/counts")
+    return latest_movie_counts(spark, f"{out_dir}/counts")
 
 
 # -------------------------------------------------------- hourly trending
 
+def on_time(valid: DataFrame, late_days: int) -> DataFrame:
+    """Valid feed lines whose rating is at most ``late_days`` older than the
+    day their file is named for, and not after that day.  Lines of files
+    without a day in their name count as late."""
+    day = F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1).try_cast("timestamp")
+    return valid.where((F.col("rated_at") >= day - F.expr(f"interval {late_days} days"))
+                       & (F.col("rated_at") < day + F.expr("interval 1 day")))
+
+
 def start_hourly_trending(spark: SparkSession, feed_path: str,
                           table_path: str, checkpoint: str,
-                          allowed_lateness: str = "1 day",
+                          late_days: int = 1,
                           max_files_per_trigger: int | None = None,
                           once: bool = True):
     """Ratings per movie in hourly event-time windows.
 
-    The watermark trails the latest rating time seen by ``allowed_lateness``;
-    a line older than the watermark reached in an earlier batch is dropped
-    (Spark's late-data rule), and a window is written once, when the
-    watermark passes its end.  Rows are appended keyed by (window,
-    movie), so a replayed batch adds nothing.
+    A line's own file decides whether it is late, so the result does not
+    depend on how files are grouped into batches, and a line dated in the
+    future cannot push the watermark ahead.  The watermark only frees state:
+    it trails by one day more than lines may be late.  Every batch appends the
+    windows that it changed with their counts so far, the newest included;
+    counts only grow, so the largest is the current one (see
+    :func:`hourly_counts`) and a replayed batch changes nothing.
     """
-    valid = feed_source.valid_lines(
-        read_feed_stream(spark, feed_path, max_files_per_trigger))
-    hourly = (valid.withWatermark("rated_at", allowed_lateness)
+    valid = on_time(feed_source.valid_lines(
+        read_feed_stream(spark, feed_path, max_files_per_trigger)), late_days)
+    hourly = (valid.withWatermark("rated_at", f"{late_days + 1} days")
               .groupBy(F.window("rated_at", "1 hour").alias("w"), "movie_id")
               .agg(F.count(F.lit(1)).alias("n_ratings")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.col("w.start").alias("window_start"),
-                            F.col("w.end").alias("window_end"),
-                            "movie_id", "n_ratings")
-        # Window starts grow with event time, so the duplicate check reads
-        # only the stored windows in this batch's range.
-        append_once(rows, table_path, ["window_start", "movie_id"],
-                    "window_start")
-
-    return _run(hourly.writeStream.outputMode("append")
+        batch.select(F.col("w.start").alias("window_start"),
+                     F.col("w.end").alias("window_end"), "movie_id",
+                     "n_ratings").write.mode("append").parquet(table_path)
+
+    return _run(hourly.writeStream.outputMode("update")
                 .foreachBatch(write_batch), checkpoint, once)
 
 
+def hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current count of every window and movie."""
+    table = read_if_exists(spark, table_path)
+    if table is None:
+        table = spark.createDataFrame(
+            [], "window_start timestamp, window_end timestamp, "
+                "movie_id bigint, n_ratings bigint")
+    return table.groupBy("window_start", "window_end", "movie_id").agg(
+        F.max("n_ratings").alias("n_ratings"))
+
+
 def stream_hourly_trending(spark: SparkSession, source_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Hourly per-movie feed rating counts; late lines dropped."""
     out_dir = out_dir or new_run_dir(spark, "stream_hourly")
     start_hourly_trending(spark, feed_table_glob(source_dir),
                           f"{out_dir}/hourly", f"{out_dir}/checkpoint")
-    table = read_if_exists(spark, f"{out_dir}/hourly")
-    if table is None:
-        return spark.createDataFrame(
-            [], "window_start timestamp, window_end timestamp, "
-                "movie_id bigint, n_ratings bigint")
-    return table
+    return hourly_counts(spark, f"{out_dir}/hourly")
 
 
 # ------------------------------------------------------ snapshot upsert
@@ -203,10 +229,18 @@ def _base(spark: SparkSession, root: str, before: int | None = None
     return v, spark.read.parquet(path)
 
 
-def latest_snapshot(spark: SparkSession, root: str,
-                    through: int | None = None) -> DataFrame:
-    """The merged snapshot after every batch written so far (or after
-    batches ``0 .. through``), with the candidate columns kept."""
+def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The merged snapshot after every batch written so far, with the
+    candidate columns kept."""
+    started = [r for r in run_roots(spark, root) if latest_version_path(spark, f"{r}/base")]
+    if not started:
+        raise FileNotFoundError(f"no snapshot under {root}")
+    return _run_snapshot(spark, started[-1])
+
+
+def _run_snapshot(spark: SparkSession, root: str,
+                  through: int | None = None) -> DataFrame:
+    """One run's snapshot after all of its batches, or ``0 .. through``."""
     folded, base = _base(spark, root,
                          None if through is None else through + 1)
     parts = [p for b, p in _batch_folders(spark, root, folded - 1)
@@ -223,24 +257,29 @@ def start_ratings_upsert(spark: SparkSession, ratings: DataFrame,
                          once: bool = True, compact_every: int = 10):
     """Keep the merged rating snapshot current while the feed streams in.
 
-    The starting snapshot (base version 0) is the current rating log.  Batch
+    The starting snapshot (base version 0) is the current rating log, or what
+    an earlier run under another checkpoint has reached.  Batch
     ``b`` writes its valid lines under ``batches`` as version ``b``; after
     every ``compact_every`` batches it also writes base version ``b + 1``
     from the previous base and the batches since.  A replayed batch writes
     equal rows again and leaves the merged snapshot unchanged.  Nothing is
     deleted; old versions can be removed by the table's owner.
     """
-    if latest_version_path(spark, f"{root}/base") is None:
-        write_version(merge.upsert_state(ratings, ratings.sparkSession
-                                         .createDataFrame([], valid_schema())),
-                      f"{root}/base", 0)
+    run, is_new = run_root(spark, root, checkpoint)
+    if is_new:
+        try:
+            start = latest_snapshot(spark, root)
+        except FileNotFoundError:
+            start = merge.upsert_state(ratings, spark.createDataFrame([], valid_schema()))
+        write_version(start, f"{run}/base", 0)
+        keep_run_root(spark, run, checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_version(feed_source.valid_lines(batch), f"{root}/batches",
+        write_version(feed_source.valid_lines(batch), f"{run}/batches",
                       batch_id)
         if (batch_id + 1) % compact_every == 0:
-            write_version(latest_snapshot(spark, root, through=batch_id),
-                          f"{root}/base", batch_id + 1)
+            write_version(_run_snapshot(spark, run, through=batch_id),
+                          f"{run}/base", batch_id + 1)
 
     stream = read_feed_stream(spark, feed_path, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, once)

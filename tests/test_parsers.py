@@ -137,18 +137,36 @@ def test_file_summary_tolerates_odd_file_names(spark):
                    "ratings-2024-02-30.dat": 0}
 
 
-def test_sparse_and_dense_vectors_agree(spark):
-    from mlweave.functions.vectors import densify, dense_vector, sparse_vector
+def test_sparse_vectors_of_every_width(spark):
+    from pyspark.ml.linalg import SparseVector
+
+    from mlweave.functions.vectors import sparse_vector
     # Made-up sparse rows.
-    df = spark.createDataFrame([(5, [0, 3], [1.5, -2.0]), (5, [], []),
-                                (5, [4], [7.0])],
-                               "n int, idx array<int>, vals array<double>")
-    rows = df.select(dense_vector(densify(F.col("n"), F.col("idx"),
-                                          F.col("vals"))).alias("d"),
-                     sparse_vector(F.col("n"), F.col("idx"),
-                                   F.col("vals")).alias("s")).collect()
-    for r in rows:
-        assert list(r.d.toArray()) == list(r.s.toArray())
+    data = [(5, [0, 3], [1.5, -2.0]), (5, [], []), (500, [4], [0.1 + 0.2]),
+            (100_000, [7, 99_999], [1e-300, 3.0])]
+    df = spark.createDataFrame(data, "n int, idx array<int>, vals array<double>")
+    rows = df.select(sparse_vector(F.col("n"), F.col("idx"), F.col("vals"))).collect()
+    assert [r[0] for r in rows] == [SparseVector(*d) for d in data]
+
+
+def test_times_outside_the_timestamp_range_are_bad_numbers(spark):
+    from mlweave.sources import feed
+    # Made-up feed lines: seconds, microseconds, and beyond 64 bits.
+    df = spark.createDataFrame(
+        [(k, "ratings-2024-01-02.dat", f"1::2::3::{t}") for k, t in enumerate(
+            [1704067200, 1704067200000000, -10 ** 17, 10 ** 30])], FEED_SCHEMA)
+    assert {r.line_id: r.reason for r in feed.classify(df).collect()} == {
+        0: None, 1: "bad_number", 2: "bad_number", 3: "bad_number"}
+
+
+def test_libsvm_lines_may_only_be_surrounded_by_spaces(spark):
+    from mlweave.sources import points
+    # Made-up points.
+    df = spark.createDataFrame(
+        [(0, "a", "1 1:2 "), (1, "a", "1 1:2\t"), (2, "a", "1 1:2\r"), (3, "a", " \t"),
+         (4, "a", "\t# note"), (5, "a", " 0 2:1")], FEED_SCHEMA)
+    assert {r.line_id for r in points.libsvm_points(df).collect()} == {0, 5}
+    assert {r.line_id for r in points.libsvm_rejects(df).collect()} == {1, 2}
 
 
 def test_global_rank_is_consecutive(spark):

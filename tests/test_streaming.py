@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from mlweave import tables
 from mlweave.operators import merge
 from mlweave.plans import feed as feed_jobs
-from mlweave.sinks.tables import read_latest
 from mlweave.sources import feed as feed_source
 from mlweave.streaming import feed_streams as fs
 
@@ -62,14 +61,28 @@ def test_upsert_stream_equals_batch_merge(spark, sf_small, tmp_path):
     want = merge.upsert(ratings, feed_source.valid_lines(feed))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
-    # Replaying every batch (a lost checkpoint) changes nothing.
-    fs.start_ratings_upsert(spark, ratings, landing, f"{out}/snap",
-                            f"{out}/cp2", max_files_per_trigger=1,
-                            compact_every=2)
-    again = fs.latest_snapshot(spark, f"{out}/snap").select(
-        *merge.MERGED_COLUMNS)
-    assert again.count() == want.count()
-    assert again.exceptAll(want).count() == 0
+
+
+def test_new_checkpoints_lose_no_lines(spark, sf_small, tmp_path):
+    """A stream that starts over while new lines have landed ends where the
+    batch job does."""
+    feed = tables.load(spark, sf_small, "rating_feed")
+    ratings = tables.load(spark, sf_small, "ratings")
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    n = feed.count()
+    cuts = [0, n // 3, 2 * n // 3, n + 10]
+    for k in range(3):
+        _land(spark, feed, landing, cuts[k], cuts[k + 1])
+        for _ in range(2):
+            fs.start_ratings_upsert(spark, ratings, landing, f"{out}/snap", f"{out}/u{k}",
+                                    max_files_per_trigger=1, compact_every=2)
+            fs.start_movie_counts(spark, landing, f"{out}/c", f"{out}/m{k}",
+                                  max_files_per_trigger=1)
+    got = fs.latest_snapshot(spark, f"{out}/snap").select(*merge.MERGED_COLUMNS)
+    want = merge.upsert(ratings, feed_source.valid_lines(feed))
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    counted = fs.latest_movie_counts(spark, f"{out}/c")
+    assert counted.agg(F.sum("n_lines")).first()[0] == feed_source.valid_lines(feed).count()
 
 
 def test_movie_counts_survive_restart(spark, sf_small, tmp_path):
@@ -80,7 +93,7 @@ def test_movie_counts_survive_restart(spark, sf_small, tmp_path):
     fs.start_movie_counts(spark, landing, f"{out}/c", f"{out}/cp")
     _land(spark, feed, landing, n // 2, n + 10)
     fs.start_movie_counts(spark, landing, f"{out}/c", f"{out}/cp")
-    got = read_latest(spark, f"{out}/c")
+    got = fs.latest_movie_counts(spark, f"{out}/c")
     want = feed_source.valid_lines(feed).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_lines"))
     assert got.select("movie_id", "n_lines").exceptAll(want).count() == 0
@@ -88,29 +101,30 @@ def test_movie_counts_survive_restart(spark, sf_small, tmp_path):
 
 
 def test_hourly_trending_drops_late_lines(spark, tmp_path):
-    # Made-up feed lines: day 1 has ratings at 10:05 and 10:40 for movie 7
-    # and 11:15 for movie 8; day 3 has one rating; a later file on day 3
-    # brings another rating and one 30 days old.  Spark drops a late line
-    # once the watermark of an earlier batch has passed it, so the late line
-    # comes after the watermark has moved twice.
+    # Made-up feed lines: on day 1 two ratings of movie 7 within an hour and
+    # one of movie 8; on day 3 one in time, one 30 days old and one dated a
+    # year ahead, then another in time.
     day1, day3 = 1704067200 + 86400, 1704067200 + 3 * 86400
     files = [
         [(0, "ratings-2024-01-02.dat", f"1::7::4::{day1 + 36300}"),
          (1, "ratings-2024-01-02.dat", f"2::7::5::{day1 + 38400}"),
          (2, "ratings-2024-01-02.dat", f"3::8::3::{day1 + 40500}")],
-        [(3, "ratings-2024-01-04.dat", f"4::9::2::{day3 + 3600}")],
-        [(4, "ratings-2024-01-04.dat", f"5::7::1::{day1 - 30 * 86400}"),
-         (5, "ratings-2024-01-04.dat", f"6::9::2::{day3 + 4000}")],
+        [(3, "ratings-2024-01-04.dat", f"4::9::2::{day3 + 3600}"),
+         (4, "ratings-2024-01-04.dat", f"5::7::1::{day1 - 30 * 86400}"),
+         (5, "ratings-2024-01-04.dat", f"7::7::1::{day1 + 365 * 86400}")],
+        [(6, "ratings-2024-01-04.dat", f"6::9::2::{day3 + 4000}")],
     ]
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     for rows in files:
         spark.createDataFrame(rows, fs.FEED_SCHEMA).coalesce(1).write \
             .mode("append").parquet(landing)
-    fs.start_hourly_trending(spark, landing, f"{out}/h", f"{out}/cp",
-                             max_files_per_trigger=1)
-    got = sorted((str(r.window_start), r.movie_id, r.n_ratings)
-                 for r in spark.read.parquet(f"{out}/h").collect())
-    assert got == [("2024-01-02 10:00:00", 7, 2), ("2024-01-02 11:00:00", 8, 1)]
+    for name, at_once in (("one", 1), ("all", None)):
+        fs.start_hourly_trending(spark, landing, f"{out}/{name}", f"{out}/cp-{name}",
+                                 max_files_per_trigger=at_once)
+        got = sorted((str(r.window_start), r.movie_id, r.n_ratings)
+                     for r in fs.hourly_counts(spark, f"{out}/{name}").collect())
+        assert got == [("2024-01-02 10:00:00", 7, 2), ("2024-01-02 11:00:00", 8, 1),
+                       ("2024-01-04 01:00:00", 9, 2)]
 
 
 def test_upsert_twice_gives_an_equal_version(spark, sf_small, tmp_path):
