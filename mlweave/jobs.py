@@ -7,8 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mlweave.plans import (als, clustering, feed, loaders, ratings, round_trip,
-                           supervised, text, trees)
+from mlweave.plans import (als, clustering, feed, inspection, loaders, ratings,
+                           round_trip, supervised, text, trees)
 from mlweave.streaming import feed_streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -17,7 +17,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def all_jobs() -> dict[str, Job]:
     """Job name -> function taking (spark, source_dir)."""
     modules = [ratings, feed, loaders, als, supervised, trees, clustering,
-               text, round_trip, feed_streams]
+               text, round_trip, inspection, feed_streams]
     jobs: dict[str, Job] = {}
     for module in modules:
         for name in getattr(module, "JOBS", ()):

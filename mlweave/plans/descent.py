@@ -6,79 +6,56 @@ Step ``t`` (1-based) uses step size ``1 / sqrt(t)`` from zero weights:
 * linear SVM:    ``w <- w * (1 - reg * h) + h * mean(z * x if z * w.x < 1
   else 0)`` with ``z = 2 * label - 1``
 
-For least squares the mean gradient is ``(X'X w - X'y) / n``, so one
-aggregation over the data gives ``X'X`` and ``X'y`` and every step is then
-a small matrix product (SQL aggregates for narrow data, per-partition NumPy
-products for wide data).  The SVM's gradient depends on which rows are inside
-the margin, so each step is one pass over the cached rows in which every
-partition returns its width-sized partial gradient; only those partial
-sums (partitions x width) reach the Spark driver.  Very wide inputs send
-sparse partial gradients through a map-side-combined shuffle instead.
+For least squares the mean gradient is ``(X'X w - X'y) / n``, so one pass over
+the data gives ``X'X`` and ``X'y`` and every step is then a small matrix
+product.  The SVM's gradient depends on which rows are inside the margin, so
+each step is one pass over the rows, which are packed into a few long arrays
+per partition once.  Partial results are summed on the executors; what reaches
+the Spark driver is as large as the result, whatever the number of partitions.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mlweave.plans.own_models import DescentLinearModel
 
 
-# Widths up to this are summed as SQL aggregates (one per matrix entry);
-# wider inputs use per-partition NumPy products.
-SQL_GRAM_MAX_WIDTH = 32
-# Widths above this send sparse partial gradients through a shuffle instead
-# of one dense width-sized row per partition to the Spark driver.
-DENSE_GRADIENT_MAX_WIDTH = 65_536
-
-
 def _partition_gram(width: int):
     def run(batches):
-        xtx, xty, n = np.zeros((width, width)), np.zeros(width), 0
+        total = np.zeros((width, width + 1))
+        n = 0
         for pdf in batches:
             if pdf.empty:
                 continue
             x = np.stack(pdf["x"].to_numpy()).astype(np.float64)
             y = pdf["y"].to_numpy(dtype=np.float64)
-            xtx += x.T @ x
-            xty += x.T @ y
+            total += x.T @ np.column_stack([x, y])
             n += len(pdf)
-        yield pd.DataFrame({"xtx": [xtx.ravel().tolist()],
-                            "xty": [xty.tolist()], "n": [n]})
+        # One row per row of [X'X | X'y], and one for the number of rows.
+        yield pd.DataFrame({"i": np.arange(width + 1, dtype=np.int32),
+                            "part": [*total.tolist(), [float(n)]]})
     return run
 
 
 def gram(df: DataFrame, x: str, y: str, width: int) -> tuple:
-    """``(X'X, X'y, n)`` of a dense double-array column in one pass.
-
-    Narrow inputs are summed by SQL aggregates; wider ones by NumPy on each
-    partition, with only one width x width matrix per partition reaching
-    the Spark driver.
-    """
-    if width > SQL_GRAM_MAX_WIDTH:
-        parts = df.select(F.col(x).alias("x"), F.col(y).alias("y")).mapInPandas(
-            _partition_gram(width),
-            "xtx array<double>, xty array<double>, n bigint").collect()
-        xtx = sum((np.asarray(r.xtx).reshape(width, width) for r in parts),
-                  np.zeros((width, width)))
-        xty = sum((np.asarray(r.xty) for r in parts), np.zeros(width))
-        return xtx, xty, sum(r.n for r in parts)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(width):
-        aggs.append(F.sum(F.col(x)[i] * F.col(y)).alias(f"b{i}"))
-        for j in range(i, width):
-            aggs.append(F.sum(F.col(x)[i] * F.col(x)[j]).alias(f"a{i}_{j}"))
-    row = df.agg(*aggs).first()
-    xtx = np.zeros((width, width))
-    for i in range(width):
-        for j in range(i, width):
-            xtx[i, j] = xtx[j, i] = row[f"a{i}_{j}"] or 0.0
-    xty = np.array([row[f"b{i}"] or 0.0 for i in range(width)])
-    return xtx, xty, row["n"]
+    """``(X'X, X'y, n)`` of a dense double-array column in one pass."""
+    parts = df.select(F.col(x).alias("x"), F.col(y).alias("y")).mapInPandas(
+        _partition_gram(width), "i int, part array<double>")
+    rows = {r.i: r.total.toArray() for r in parts.groupBy("i").agg(
+        Summarizer.sum(array_to_vector("part")).alias("total")).collect()}
+    if not rows:
+        return np.zeros((width, width)), np.zeros(width), 0
+    both = np.stack([rows[i] for i in range(width)])
+    return both[:, :width], both[:, width], int(rows[width][0])
 
 
 def least_squares_descent(df: DataFrame, x: str = "x", y: str = "label",
@@ -103,75 +80,55 @@ def least_squares_exact(df: DataFrame, x: str = "x", y: str = "label",
     return DescentLinearModel([float(v) for v in w], "least_squares")
 
 
-# Rows per partition of the cached descent input.
+# Rows per partition of the packed descent input, and per packed row.
 ROWS_PER_PARTITION = 200_000
+ROWS_PER_PACK = 20_000
 
 
-def _hinge_gradient(weights: np.ndarray, sparse: bool = False):
-    """A per-partition function: the sum over rows inside the margin of
-    ``z * x``, as one row holding a width-sized array, or (``sparse``) as
-    one ``(i, g)`` row per non-zero entry."""
-    width = len(weights)
+def _packed(rows) -> list[tuple[np.ndarray, ...]]:
+    """The rows of a partition end to end: sign of the label, row number of
+    each entry, its index and its value."""
+    packs = []
+    while some := list(islice(rows, ROWS_PER_PACK)):
+        lengths = [len(r.indices) for r in some]
+        packs.append((
+            np.array([r.z for r in some], np.float64),
+            np.repeat(np.arange(len(some)), lengths),
+            np.fromiter(chain.from_iterable(r.indices for r in some), np.int64),
+            np.fromiter(chain.from_iterable(r.vals for r in some), np.float64)))
+    return packs
 
-    def run(batches):
-        total = np.zeros(width)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            lengths = pdf["indices"].map(len).to_numpy()
-            idx = np.concatenate(pdf["indices"].to_numpy()).astype(np.int64) \
-                if lengths.sum() else np.zeros(0, np.int64)
-            val = np.concatenate(pdf["vals"].to_numpy()).astype(np.float64) \
-                if lengths.sum() else np.zeros(0)
-            row = np.repeat(np.arange(len(pdf)), lengths)
-            margin = np.bincount(row, weights=val * weights[idx],
-                                 minlength=len(pdf))
-            z = pdf["z"].to_numpy(dtype=np.float64)
-            active = (z * margin) < 1
-            keep = active[row]
-            total += np.bincount(idx[keep], weights=(z[row] * val)[keep],
-                                 minlength=width)
-        if sparse:
-            nz = np.flatnonzero(total)
-            yield pd.DataFrame({"i": nz.astype(np.int32), "g": total[nz]})
-        else:
-            yield pd.DataFrame({"g": [total.tolist()]})
 
-    return run
+def _hinge_gradient(weights: np.ndarray, pack: tuple[np.ndarray, ...]) -> np.ndarray:
+    """The sum of ``z * x`` over the rows inside the margin."""
+    z, row, idx, val = pack
+    margin = np.bincount(row, weights=val * weights[idx], minlength=len(z))
+    pull = np.where(z * margin < 1, z, 0.0)
+    return np.bincount(idx, weights=pull[row] * val, minlength=len(weights))
 
 
 def svm_descent(df: DataFrame, width: int, steps: int = 100,
                 reg: float = 0.01) -> DescentLinearModel:
     """Linear SVM weights after ``steps`` full-batch hinge-loss steps.
 
-    ``df`` holds ``label`` (0/1), ``indices`` (0-based) and ``vals``.  Each
-    step is one stage without a shuffle: every partition sums its rows'
-    gradient in NumPy over Arrow batches and returns one width-sized row;
-    the Spark driver adds those partition rows and updates the weights.
+    ``df`` holds ``label`` (0/1), ``indices`` (0-based) and ``vals``.  The
+    packed arrays are cached as they are, so that a step is one short job with
+    no query to plan: every partition sums its gradient in NumPy, the partial
+    sums are added in a tree on the executors, and the Spark driver updates
+    the weights.
     """
     rows = df.select((F.col("label") * 2 - 1).alias("z"), "indices", "vals")
     n = rows.count()
-    # Enough partitions to keep every core busy on large inputs, few
-    # enough that a small input does not pay per-task overhead each step.
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(parallelism * 4, math.ceil(n / ROWS_PER_PARTITION)))
-    data = rows.repartition(parts).persist()
+    data = (rows.repartition(max(1, math.ceil(n / ROWS_PER_PARTITION)))
+            .rdd.mapPartitions(_packed).persist())
     try:
         w = np.zeros(width)
         for t in range(1, steps + 1):
             h = 1.0 / math.sqrt(t)
-            if width > DENSE_GRADIENT_MAX_WIDTH:
-                grad = np.zeros(width)
-                for r in (data.mapInPandas(_hinge_gradient(w, True),
-                                           "i int, g double")
-                          .groupBy("i").agg(F.sum("g").alias("g")).collect()):
-                    grad[r.i] = r.g
-            else:
-                parts = data.mapInPandas(_hinge_gradient(w),
-                                         "g array<double>").collect()
-                grad = np.sum([np.asarray(r.g) for r in parts], axis=0) \
-                    if parts else np.zeros(width)
-            w = w * (1 - reg * h) + h * (grad / n if n else grad)
+            grad = data.treeAggregate(
+                np.zeros(width), lambda total, pack, w=w: total + _hinge_gradient(w, pack),
+                lambda one, other: one + other)
+            w = w * (1 - reg * h) + h * grad / max(n, 1)
         return DescentLinearModel([float(v) for v in w], "svm")
     finally:
         data.unpersist()

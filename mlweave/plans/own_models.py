@@ -8,6 +8,7 @@ JSON metadata file naming its class plus Parquet data, so
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,8 @@ from mlweave.sinks import models as model_io
 
 
 def _weights_literal(weights: list[float]) -> Column:
-    return F.array(*[F.lit(float(w)) for w in weights])
+    """All weights as one constant, however many there are."""
+    return F.from_json(F.lit(json.dumps([float(w) for w in weights])), "array<double>")
 
 
 @model_io.own_model

@@ -120,26 +120,39 @@ def naive_bayes_parameters(spark: SparkSession, source_dir: str,
 
 # ---------------------------------------------------- logistic regression
 
+def multiclass_split(spark: SparkSession, source_dir: str, num_classes: int,
+                     fraction: float, seed: int) -> DataFrame:
+    """The multi-class points with ``in_test`` and the classes declared."""
+    data = mark_test(inputs.multiclass_input(spark, source_dir), ["line_id"],
+                     fraction, seed)
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": num_classes,
+                           "name": "label"}}
+    return data.withColumn("label", F.col("label").alias("label",
+                                                         metadata=nominal))
+
+
+def fit_logistic(train: DataFrame):
+    """Multinomial logistic regression without intercept; warns if it stops
+    before it has converged."""
+    lr = LogisticRegression(family="multinomial", fitIntercept=False,
+                            maxIter=100, regParam=0.0, tol=1e-6)
+    model = lr.fit(train)
+    if model.summary.totalIterations >= lr.getMaxIter():
+        warnings.warn("logistic regression stopped before it converged",
+                      stacklevel=2)
+    return model
+
+
 def logistic_regression_job(spark: SparkSession, source_dir: str,
                             out_dir: str | None = None, num_classes: int = 10,
                             fraction: float = 0.4, seed: int = 11) -> DataFrame:
     """Multinomial logistic regression without intercept on sparse points;
     report micro-averaged precision and predictions; save and reload."""
     out_dir = out_dir or new_run_dir(spark, "logistic_regression")
-    data = mark_test(inputs.multiclass_input(spark, source_dir), ["line_id"],
-                     fraction, seed)
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": num_classes,
-                           "name": "label"}}
-    data = data.withColumn("label", F.col("label").alias("label",
-                                                        metadata=nominal))
-    data = data.persist()
+    data = multiclass_split(spark, source_dir, num_classes, fraction,
+                            seed).persist()
     try:
-        lr = LogisticRegression(family="multinomial", fitIntercept=False,
-                                maxIter=100, regParam=0.0, tol=1e-6)
-        model = lr.fit(data.where(~F.col("in_test")))
-        if model.summary.totalIterations >= lr.getMaxIter():
-            warnings.warn("logistic regression stopped before it converged",
-                          stacklevel=2)
+        model = fit_logistic(data.where(~F.col("in_test")))
         scored = (model.setProbabilityCol("").setRawPredictionCol("")
                   .transform(data.where(F.col("in_test"))))
         rows = data.where(~F.col("in_test")).select(

@@ -285,18 +285,17 @@ def test_als_handles_ids_beyond_32_bits(spark, tmp_path):
     assert (top.groupby("user_id").size() == 3).all()
 
 
-def test_wide_paths_agree_with_narrow(spark, sf_mid, monkeypatch):
+@pytest.mark.parametrize("width", [3, 70])
+def test_gram_matches_numpy_at_every_width(spark, width):
     from mlweave.plans import descent
-    data = inputs.regression_input(spark, sf_mid)
-    narrow = descent.least_squares_exact(data).weights
-    monkeypatch.setattr(descent, "SQL_GRAM_MAX_WIDTH", 2)
-    wide = descent.least_squares_exact(data).weights
-    np.testing.assert_allclose(wide, narrow, rtol=1e-9)
-    pts = inputs.binary_input(spark, sf_mid)
-    dense = descent.svm_descent(pts, 500, steps=5).weights
-    monkeypatch.setattr(descent, "DENSE_GRADIENT_MAX_WIDTH", 10)
-    sparse = descent.svm_descent(pts, 500, steps=5).weights
-    np.testing.assert_allclose(sparse, dense, rtol=1e-9, atol=1e-15)
+    rng = np.random.default_rng(width)
+    x, y = rng.normal(size=(200, width)), rng.normal(size=200)
+    df = spark.createDataFrame([(a.tolist(), float(b)) for a, b in zip(x, y)],
+                               "x array<double>, label double").repartition(5)
+    xtx, xty, n = descent.gram(df, "x", "label", width)
+    np.testing.assert_allclose(xtx, x.T @ x, atol=1e-9)
+    np.testing.assert_allclose(xty, x.T @ y, atol=1e-9)
+    assert n == 200
 
 
 def test_model_round_trip_predicts_identically(spark, sf_small):
