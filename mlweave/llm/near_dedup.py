@@ -30,7 +30,7 @@ COORDINATES = 256
 MISS = 1e-8
 BLOCK_DOCS = 128
 BLOCK_SHINGLES = 1 << 19
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def band_rows(threshold: float, coordinates: int = COORDINATES) -> int:

@@ -28,13 +28,14 @@ from mlweave.tables import load
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-REMEMBERED = 1_500_000
+REMEMBERED = 300_000
 
 
 class WordEncoder:
     """Token ids of texts from a tokenizer that drops white space and letter
     case, which therefore encodes each word by itself.  Words seen before are
-    not encoded again.  Ids are little-endian unsigned 32-bit integers."""
+    not encoded again: the last ``REMEMBERED`` new ones and those before them.
+    Ids are little-endian unsigned 32-bit integers."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -42,22 +43,25 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode_all(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text."""
         words = [t.encode().lower().decode().replace("\n", " ").split(" ") for t in texts]
         found = [list(map(self.known.get, some)) for some in words]
         gaps = [[k for k, ids in enumerate(some) if ids is None] for some in found]
-        new = list({some[k] for some, open_ in zip(words, gaps, strict=True) for k in open_})
+        unknown = {some[k] for some, open_ in zip(words, gaps, strict=True) for k in open_}
+        fresh = {word: self.older[word] for word in unknown if word in self.older}
+        new = list(unknown - fresh.keys())
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {word: struct.pack(f"<{len(ids)}I", *ids)
-                 for word, ids in zip(new, (e.ids for e in encoded), strict=True)}
+        fresh |= {word: struct.pack(f"<{len(ids)}I", *ids)
+                  for word, ids in zip(new, (e.ids for e in encoded), strict=True)}
         for some, ids, open_ in zip(words, found, gaps, strict=True):
             for k in open_:
                 ids[k] = fresh[some[k]]
             yield b"".join(ids)
         if len(self.known) + len(fresh) > REMEMBERED:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         self.known.update(fresh)
 
 
