@@ -17,6 +17,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -153,19 +154,18 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
               .select(*[c for c in pieces.columns if c != "part"]))
     span = np.int64(1) << np.int64(44)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only lengths and places go to Python; token ids stay in their rows.
+    @F.pandas_udf("sequence_id long, offset long")
+    def slot(lengths: pd.Series, places: pd.Series) -> pd.DataFrame:
+        length, rank = lengths.to_numpy(), places.to_numpy()
         runs = slots["length"] * span + slots["rank"]
-        for batch in batches:
-            length, rank = batch["length"].to_numpy(), batch["place"].to_numpy()
-            k = np.searchsorted(runs, length * span + rank, "right") - 1
-            turn = rank - slots["rank"][k]
-            each = slots["each"][k]
-            yield (batch.drop_columns(["place"])
-                   .append_column("sequence_id", pa.array(slots["first"][k] + turn // each))
-                   .append_column("offset", pa.array(slots["offset"][k] + turn % each * length)))
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ranked.schema
-                      if f.name != "place")
-    return ranked.mapInArrow(run, f"{kinds}, sequence_id long, offset long")
+        k = np.searchsorted(runs, length * span + rank, "right") - 1
+        turn, each = rank - slots["rank"][k], slots["each"][k]
+        return pd.DataFrame({"sequence_id": slots["first"][k] + turn // each,
+                             "offset": slots["offset"][k] + turn % each * length})
+    return (ranked.withColumn("slot", slot("length", "place"))
+            .select(*[c for c in ranked.columns if c != "place"], "slot.sequence_id",
+                    "slot.offset"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
