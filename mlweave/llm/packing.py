@@ -29,7 +29,7 @@ from mlweave.tables import load
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-REMEMBERED = 300_000
+REMEMBERED = 400_000
 
 
 class WordEncoder:
@@ -43,18 +43,19 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
-    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
-        """Ids of each text."""
-        words = [t.encode().lower().decode().replace("\n", " ").split(" ") for t in texts]
+    def encode_all(self, texts: list[bytes]) -> Iterator[bytes]:
+        """Ids of each text, which is given in UTF-8."""
+        words = [t.lower().replace(b"\n", b" ").split(b" ") for t in texts]
         found = [list(map(self.known.get, some)) for some in words]
         gaps = [[k for k, ids in enumerate(some) if ids is None] for some in found]
         unknown = {some[k] for some, open_ in zip(words, gaps, strict=True) for k in open_}
         fresh = {word: self.older[word] for word in unknown if word in self.older}
         new = list(unknown - fresh.keys())
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        encoded = self.tokenizer.encode_batch_fast(
+            [word.decode() for word in new], add_special_tokens=False)
         fresh |= {word: struct.pack(f"<{len(ids)}I", *ids)
                   for word, ids in zip(new, (e.ids for e in encoded), strict=True)}
         for some, ids, open_ in zip(words, found, gaps, strict=True):
@@ -105,7 +106,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPAC
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 some = batch.slice(at, 256)
-                texts = [text or "" for text in some["text"].to_pylist()]
+                texts = [text or b"" for text in some["text"].cast(pa.binary()).to_pylist()]
                 rows = []
                 for doc_id, ids in zip(some["id"].to_pylist(), encoder.encode_all(texts),
                                        strict=True):
