@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import struct
 import zlib
 from collections import defaultdict
@@ -30,22 +31,43 @@ CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 REMEMBERED = 400_000
+#: Small Latin letters, which no normalisation changes, and closing punctuation.
+_PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,;:!?]*)")
 
 
 class WordEncoder:
     """Token ids of texts from a tokenizer that drops white space and letter
     case, which therefore encodes each word by itself.  Words seen before are
     not encoded again: the last ``REMEMBERED`` new ones and those before them.
-    Ids are little-endian unsigned 32-bit integers."""
+    Plain words go straight to the tokenizer's merges, which see letters and
+    punctuation apart; all others take its full way.  Ids are little-endian
+    unsigned 32-bit integers."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.merges = self.tokenizer.model
+        self.written = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0]
+                        for c in map(chr, range(0xDF, 0x100)) if c != "÷"}
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
+    def _encode_new(self, words: list[bytes]) -> dict[bytes, bytes]:
+        ids, others = {}, []
+        for word in words:
+            plain = _PLAIN_WORD.fullmatch(word.decode())
+            if plain:
+                ids[word] = [t.id for part in plain.groups() if part
+                             for t in self.merges.tokenize(part.translate(self.written))]
+            else:
+                others.append(word)
+        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in others],
+                                                   add_special_tokens=False)
+        ids |= zip(others, (e.ids for e in encoded), strict=True)
+        return {word: struct.pack(f"<{len(some)}I", *some) for word, some in ids.items()}
+
     def encode_all(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each text, which is given in UTF-8."""
         words = [t.lower().replace(b"\n", b" ").split(b" ") for t in texts]
@@ -53,11 +75,7 @@ class WordEncoder:
         gaps = [[k for k, ids in enumerate(some) if ids is None] for some in found]
         unknown = {some[k] for some, open_ in zip(words, gaps, strict=True) for k in open_}
         fresh = {word: self.older[word] for word in unknown if word in self.older}
-        new = list(unknown - fresh.keys())
-        encoded = self.tokenizer.encode_batch_fast(
-            [word.decode() for word in new], add_special_tokens=False)
-        fresh |= {word: struct.pack(f"<{len(ids)}I", *ids)
-                  for word, ids in zip(new, (e.ids for e in encoded), strict=True)}
+        fresh |= self._encode_new(list(unknown - fresh.keys()))
         for some, ids, open_ in zip(words, found, gaps, strict=True):
             for k in open_:
                 ids[k] = fresh[some[k]]
