@@ -30,7 +30,7 @@ from mlweave.tables import load
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Small Latin letters, which no normalisation changes, and closing punctuation.
 _PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,;:!?]*)")
 
