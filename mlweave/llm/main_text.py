@@ -1,18 +1,24 @@
 """Main text of web pages by the distribution of text over their blocks.
 
-The markup is stripped to one line per block element.  Scripts, styles and
-whatever its element or its class names as a menu, header, footer, sidebar,
-notice, advert, form or comment leaves an empty line.  Text lengths are summed
-over windows of ``WINDOW`` lines.  Main text surges where a window first holds
-text after a gap and dives where the windows are empty again; stretches with
-little text beside the page's largest one are strays and are left out.
+The markup is stripped to one line per block element.  What its element or its
+class names as a menu, header, footer, sidebar, notice, advert, form or comment
+is left out and leaves no gap.  Text lengths are summed over windows of
+``WINDOW`` lines around each line.  Main text surges where the sums rise above a
+threshold and dives where they fall below it; of all ranges of lines the one
+that exceeds the threshold by most in total runs from the first surge to the
+last dive, and everything in it is kept.  Where an ``<article>`` or ``<main>``
+holds that text, its ends are those of the element; elsewhere short paragraphs
+beside it in the same element belong to it.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,103 +27,179 @@ from pyspark.sql import DataFrame, SparkSession
 from mlweave.tables import load
 
 WINDOW = 3
-STRAY = 0.1
-"""A stretch with less than this share of the largest one's text is a stray."""
+SURGE = 86
+"""Characters in a window from which on it holds main text; on pages of short
+lines half of what their usual window holds."""
 
 #: Elements that start and end a line.
 BLOCKS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol "
     "option p pre section summary table tbody td tfoot th thead title tr ul".split())
-#: Elements that never hold main text.
-ASIDE = frozenset("aside button dialog footer form head header iframe menu nav noscript script "
-                  "select style svg template textarea title".split())
+#: Blocks that running text consists of.
+PARAGRAPHS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+#: Elements that surround main text.
+ASIDE = frozenset("aside button dialog footer form header menu nav".split())
+#: Elements whose text is never shown as such.
+SILENT = frozenset("head iframe noscript script select style svg template textarea title".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Words in a class or id that mark page furniture.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|"
+    r"(?<![^\s_-])(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|"
     r"disqus|footer|gdpr|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|"
     r"pagination|popup|promo|related|replies|respond|share|sharing|sidebar|signup|social|sponsor(?:ed)?|"
-    r"subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+    r"subscribe|toolbar|widget)(?![^\s_-])", re.IGNORECASE)
 _SPACES = re.compile(r"\s+")
 
 
-class _Lines(HTMLParser):
-    """Collects the text of a page by line; furniture gives empty lines."""
+@dataclass(eq=False)
+class _Element:
+    """An open element and what it says about the text inside."""
+
+    tag: str
+    marks: frozenset[str] = frozenset()
+
+
+@dataclass(eq=False)
+class _Place:
+    """What the pieces of text between two tags have in common."""
+
+    marked: tuple[_Element, ...]
+    article: _Element | None
+    main: _Element | None
+    block: str
+    box: _Element | None
+    """The element around the block."""
+
+
+@dataclass
+class Line:
+    """The text of one block."""
+
+    text: str
+    place: _Place
+
+
+class _Page(HTMLParser):
+    """Collects the pieces of text of a page with their line and place."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[str] = []
-        self.parts: list[str] = []
-        self.open: list[tuple[str, bool]] = []
-        self.hidden = 0
-
-    def line(self) -> None:
-        text = _SPACES.sub(" ", "".join(self.parts)).strip()
-        self.parts.clear()
-        if text:
-            self.lines.append(text)
+        self.pieces: list[tuple[int, str, _Place]] = []
+        self.open: list[_Element] = []
+        self.number = 0
+        self.silent = 0
+        self.place: _Place | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS:
-            self.line()
+        self.number += tag in BLOCKS
         if tag in VOID:
             return
-        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        aside = tag in ASIDE and not (tag == "header" and self._inside("article"))
-        aside = aside or tag not in ("html", "body", "article", "main") and bool(
-            named and FURNITURE.search(named))
-        if aside and not self.hidden:
-            self.line()
-            self.lines += [""] * WINDOW
-        self.open.append((tag, aside))
-        self.hidden += aside
-
-    def _inside(self, tag: str) -> bool:
-        return any(name == tag for name, _ in self.open)
+        if tag in BLOCKS:  # a block ends the paragraph before it
+            last = next((k for k in range(len(self.open) - 1, -1, -1)
+                         if self.open[k].tag in BLOCKS), None)
+            if last is not None and self.open[last].tag == "p":
+                self._close(last)
+        marks = set()
+        if tag in ASIDE and not (tag == "header" and self._outermost("article")):
+            marks.add(f"<{tag}>")
+        if attrs and tag not in ("html", "body", "article", "main"):
+            named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+            marks.update(map(str.lower, FURNITURE.findall(named)))
+        self.open.append(_Element(tag, frozenset(marks)))
+        self.silent += tag in SILENT
+        self.place = None
+
+    def _outermost(self, tag: str) -> _Element | None:
+        return next((x for x in self.open if x.tag == tag), None)
+
+    def _close(self, k: int) -> None:
+        self.silent -= sum(x.tag in SILENT for x in self.open[k:])
+        del self.open[k:]
+        self.place = None
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS:
-            self.line()
+        self.number += tag in BLOCKS
         # An end tag closes what was left open inside; without a start it
         # closes nothing, and inline tags do not close blocks.
         for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                self.hidden -= sum(aside for _, aside in self.open[k:])
-                del self.open[k:]
+            if self.open[k].tag == tag:
+                self._close(k)
                 break
-            if tag not in BLOCKS and self.open[k][0] in BLOCKS:
+            if tag not in BLOCKS and self.open[k].tag in BLOCKS:
                 break
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS:
-            self.line()
+        self.number += tag in BLOCKS
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
-            self.parts.append(data)
+        if self.silent:
+            return
+        if self.place is None:
+            blocks = [x for x in self.open if x.tag in BLOCKS]
+            self.place = _Place(tuple(x for x in self.open if x.marks),
+                                self._outermost("article"), self._outermost("main"),
+                                blocks[-1].tag if blocks else "",
+                                blocks[-2] if len(blocks) > 1 else None)
+        self.pieces.append((self.number, data, self.place))
+
+
+def page_lines(html: str) -> list[Line]:
+    """The text lines of a page without its furniture."""
+    page = _Page()
+    page.feed(html)
+    page.close()
+    lines = []
+    shown = (x for x in page.pieces if not x[2].marked)
+    for _, pieces in groupby(shown, key=itemgetter(0)):
+        some = list(pieces)
+        text = _SPACES.sub(" ", "".join(x[1] for x in some)).strip()
+        if text:
+            lines.append(Line(text, next(x[2] for x in some if x[1].strip())))
+    return lines
+
+
+def _main_range(sizes: np.ndarray) -> tuple[int, int]:
+    """First surge and last dive of the main text, from the lines' sizes."""
+    windows = np.convolve(sizes, np.ones(WINDOW), "same") if len(sizes) >= WINDOW else np.full(
+        len(sizes), sizes.sum())
+    order = np.argsort(windows, kind="stable")
+    half = np.searchsorted(np.cumsum(sizes[order]), sizes.sum() / 2)
+    usual = windows[order[min(half, len(sizes) - 1)]]
+    total = np.concatenate([[0.0], np.cumsum(windows - min(SURGE, usual / 2))])
+    lowest = np.minimum.accumulate(total)
+    end = int(np.argmax(total - lowest))
+    return int(np.argmin(total[:end + 1])), end
 
 
-def page_lines(html: str) -> list[str]:
-    """The text lines of a page, with gaps where furniture was."""
-    parser = _Lines()
-    parser.feed(html)
-    parser.close()
-    parser.line()
-    return parser.lines
+def _continues(line: Line, edge: Line) -> bool:
+    """Whether a line beside the main text is one more paragraph of it."""
+    box = edge.place.box
+    return (line.place.block in PARAGRAPHS and line.place.box is box is not None
+            and box.tag not in ("html", "body"))
 
 
 def main_text(html: str) -> str:
     """The main text of a page, one block per line; empty if it has none."""
     lines = page_lines(html)
-    sizes = np.array([len(x) for x in lines] + [0] * WINDOW)
-    windows = np.convolve(sizes, np.ones(WINDOW, int))[WINDOW - 1:]
-    # Surges and dives: where the sum over the next lines leaves or meets 0.
-    edges = np.flatnonzero(np.diff(windows > 0, prepend=False, append=False))
-    totals = [int(sizes[a:b].sum()) for a, b in zip(edges[::2], edges[1::2], strict=True)]
-    return "\n".join(x for a, b, total in zip(edges[::2], edges[1::2], totals, strict=True)
-                     if total >= STRAY * max(totals) for x in lines[a:b] if x)
+    if not lines:
+        return ""
+    sizes = np.array([len(x.text) for x in lines], float)
+    start, end = _main_range(sizes)
+    for kind in ("article", "main"):
+        held = [getattr(x.place, kind) for x in lines]
+        inside = {x for x in held[start:end] if x}
+        if 2 * sum(sizes[k] for k in range(start, end) if held[k]) > sizes[start:end].sum():
+            own = [k for k, x in enumerate(held) if x in inside]
+            start, end = own[0], own[-1] + 1
+            break
+    else:
+        while start and _continues(lines[start - 1], lines[start]):
+            start -= 1
+        while end < len(lines) and _continues(lines[end], lines[end - 1]):
+            end += 1
+    return "\n".join(x.text for x in lines[start:end])
 
 
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

@@ -155,6 +155,17 @@ def test_main_text_of_a_page():
     assert main_text.main_text(stray) == "\n".join(["many words of text"] * 9)
 
 
+def test_an_article_is_kept_whole_around_removed_elements():
+    """The page is made up for the test."""
+    long = "Many words of a long report follow here, one after the other. " * 8
+    body = "".join(f"<p>{long}</p>" for _ in range(20))
+    inner = (f"<h1>Headline</h1><div class=share>Share this</div>{body}<script>ad()</script>"
+             "<p>One <span class=ad>Buy!</span> more.</p><form>Your mail</form><p>The end.</p>")
+    want = "\n".join(["Headline", *[long.strip()] * 20, "One more.", "The end."])
+    assert main_text.main_text(f"<nav>Menu</nav><article>{inner}</article>") == want
+    assert main_text.main_text(f"<nav>Menu</nav><div>{inner}</div>") == want
+
+
 def test_main_text_of_the_table_is_the_article(spark, sf_small):
     pages = load(spark, sf_small, "pages")
     got = {r.page_id: (r.text, r.n_chars) for r in main_text.main_texts(pages).collect()}
