@@ -2,7 +2,8 @@
 
 The markup is stripped to one line per block element.  What its element or its
 class names as a menu, header, footer, sidebar, notice, advert, form or comment
-is left out and leaves no gap.  Text lengths are summed over windows of
+is left out and leaves no gap, unless it holds an article or most of the page's
+text: then the name speaks of the layout.  Text lengths are summed over windows of
 ``WINDOW`` lines around each line.  Main text surges where the sums rise above a
 threshold and dives where they fall below it; of all ranges of lines the one
 that exceeds the threshold by most in total runs from the first surge to the
@@ -14,6 +15,7 @@ beside it in the same element belong to it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -50,6 +52,11 @@ FURNITURE = re.compile(
     r"disqus|footer|gdpr|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|"
     r"pagination|popup|promo|related|replies|respond|share|sharing|sidebar|signup|social|sponsor(?:ed)?|"
     r"subscribe|toolbar|widget)(?![^\s_-])", re.IGNORECASE)
+#: Those of them that name what an element holds, not its place on the page.
+CONTENT = frozenset("ad ads advert adverts advertisement comment comments consent cookie cookies "
+                    "disqus gdpr replies respond".split())
+#: Elements whose tag alone tells little: some pages are one large form.
+LOOSE = frozenset(["form"])
 _SPACES = re.compile(r"\s+")
 
 
@@ -59,6 +66,7 @@ class _Element:
 
     tag: str
     marks: frozenset[str] = frozenset()
+    holds_article: bool = False
 
 
 @dataclass(eq=False)
@@ -104,9 +112,17 @@ class _Page(HTMLParser):
         marks = set()
         if tag in ASIDE and not (tag == "header" and self._outermost("article")):
             marks.add(f"<{tag}>")
-        if attrs and tag not in ("html", "body", "article", "main"):
+        if attrs and tag not in ("html", "body"):
             named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
             marks.update(map(str.lower, FURNITURE.findall(named)))
+        if tag in ("article", "main"):
+            # Only comments among comments are articles of another kind.
+            marks &= {"comment", "comments"}
+            if not (marks and any(x.marks & {"comment", "comments"} for x in self.open)):
+                marks.clear()
+                if not self._outermost("article"):
+                    for x in self.open:
+                        x.holds_article = True
         self.open.append(_Element(tag, frozenset(marks)))
         self.silent += tag in SILENT
         self.place = None
@@ -145,13 +161,44 @@ class _Page(HTMLParser):
         self.pieces.append((self.number, data, self.place))
 
 
+def _furniture(pieces: list[tuple[int, str, _Place]]) -> set[_Element]:
+    """The marked elements to leave out."""
+    firm = {f"<{tag}>" for tag in ASIDE - LOOSE}
+    sizes: Counter[_Place] = Counter()
+    for _, text, place in pieces:
+        sizes[place] += len(text.strip())
+    out = {x for place in sizes for x in place.marked if not x.holds_article}
+    certain = {x for x in out if x.marks & firm}
+    rest = [(size, [x for x in place.marked if x in out], place) for place, size in sizes.items()
+            if certain.isdisjoint(place.marked)]
+    whole = sum(size for size, _, _ in rest)
+    articles = sum(size for size, marked, place in rest
+                   if not marked and (place.article or place.main))
+
+    def layout(size: int, marks: frozenset[str]) -> bool:
+        """Whether marks around so much text do not speak of the text."""
+        return 2 * size > whole and size > 4 * articles and not (articles and marks & CONTENT)
+
+    own: Counter[_Element] = Counter()
+    for size, marked, _ in rest:
+        own.update(dict.fromkeys(marked, size))
+    out -= {x for x, size in own.items() if layout(size, x.marks)}
+    # Page builders put every block of the text into an element of its own.
+    words: Counter[str] = Counter()
+    for size, marked, _ in rest:
+        words.update(dict.fromkeys({w for x in marked if x in out for w in x.marks}, size))
+    free = {w for w, size in words.items() if layout(size, frozenset([w]))}
+    return {x for x in out if x.marks - free}
+
+
 def page_lines(html: str) -> list[Line]:
     """The text lines of a page without its furniture."""
     page = _Page()
     page.feed(html)
     page.close()
     lines = []
-    shown = (x for x in page.pieces if not x[2].marked)
+    hidden = _furniture(page.pieces)
+    shown = (x for x in page.pieces if hidden.isdisjoint(x[2].marked))
     for _, pieces in groupby(shown, key=itemgetter(0)):
         some = list(pieces)
         text = _SPACES.sub(" ", "".join(x[1] for x in some)).strip()

@@ -166,6 +166,25 @@ def test_an_article_is_kept_whole_around_removed_elements():
     assert main_text.main_text(f"<nav>Menu</nav><div>{inner}</div>") == want
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="has-sidebar"><article>{}</article><div class="sidebar">Other news</div></div>',
+    '<div class="layout sidebar-right"><nav>Menu</nav><main>{}</main></div>',
+    '<form action="/"><div class="elementor-widget">{}</div><footer>Imprint</footer></form>',
+    '<article>{}</article><div id="comments">' + "<p>I disagree with all of this.</p>" * 60 + "</div>"])
+def test_names_of_the_layout_hide_no_article(page):
+    """The pages are made up for the test."""
+    text = ["Headline", *["Some words of a report that has a few lines. " * 3] * 4]
+    assert main_text.main_text(page.format("".join(f"<p>{x}</p>" for x in text))) == "\n".join(
+        x.strip() for x in text)
+
+
+def test_blocks_of_a_page_builder_are_text():
+    """The page is made up for the test."""
+    text = [f"Part {k} of a report that has a few lines of text, as many have." for k in range(5)]
+    page = "".join(f'<div class="elementor-widget"><p>{x}</p></div>' for x in text)
+    assert main_text.main_text(f"<nav>Menu</nav>{page}<footer>Imprint</footer>") == "\n".join(text)
+
+
 def test_main_text_of_the_table_is_the_article(spark, sf_small):
     pages = load(spark, sf_small, "pages")
     got = {r.page_id: (r.text, r.n_chars) for r in main_text.main_texts(pages).collect()}
