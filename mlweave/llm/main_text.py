@@ -3,13 +3,13 @@
 The markup is stripped to one line per block element.  What its element or its
 class names as a menu, header, footer, sidebar, notice, advert, form or comment
 is left out and leaves no gap, unless it holds an article or most of the page's
-text: then the name speaks of the layout.  Text lengths are summed over windows of
-``WINDOW`` lines around each line.  Main text surges where the sums rise above a
-threshold and dives where they fall below it; of all ranges of lines the one
-that exceeds the threshold by most in total runs from the first surge to the
-last dive, and everything in it is kept.  Where an ``<article>`` or ``<main>``
-holds that text, its ends are those of the element; elsewhere short paragraphs
-beside it in the same element belong to it.
+text: then the name speaks of the layout.  Text lengths, in which links count
+little, are summed over windows of ``WINDOW`` lines around each line.  Main text
+surges where the sums rise above a threshold and dives where they fall below
+it; of all ranges of lines the one that exceeds the threshold by most in total
+runs from the first surge to the last dive, and everything in it is kept.  Where
+an ``<article>`` or ``<main>`` holds that text, its ends are those of the
+element; elsewhere short paragraphs beside it in the same element belong to it.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -33,11 +33,15 @@ SURGE = 86
 """Characters in a window from which on it holds main text; on pages of short
 lines half of what their usual window holds."""
 
+LINKED = 0.1
+"""What a linked character counts; menus and lists of links consist of them."""
+
 #: Elements that start and end a line.
 BLOCKS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol "
     "option p pre section summary table tbody td tfoot th thead title tr ul".split())
+HEADINGS = frozenset(["h1", "h2"])
 #: Blocks that running text consists of.
 PARAGRAPHS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 #: Elements that surround main text.
@@ -60,33 +64,33 @@ LOOSE = frozenset(["form"])
 _SPACES = re.compile(r"\s+")
 
 
-@dataclass(eq=False)
 class _Element:
-    """An open element and what it says about the text inside."""
-
-    tag: str
-    marks: frozenset[str] = frozenset()
-    holds_article: bool = False
+    """An open element and what holds for the text directly inside."""
 
+    __slots__ = ("tag", "named", "marks", "holds_article", "marked", "article", "main", "link",
+                 "block", "box")
 
-@dataclass(eq=False)
-class _Place:
-    """What the pieces of text between two tags have in common."""
-
-    marked: tuple[_Element, ...]
-    article: _Element | None
-    main: _Element | None
-    block: str
-    box: _Element | None
-    """The element around the block."""
+    def __init__(self, tag: str, named: str, marks: frozenset[str], outer: _Element | None):
+        self.tag, self.named, self.marks = tag, named, marks
+        self.holds_article = False
+        self.marked: tuple[_Element, ...] = outer.marked if outer else ()
+        if marks:
+            self.marked += (self,)
+        self.article = outer and outer.article or (self if tag == "article" else None)
+        self.main = outer and outer.main or (self if tag == "main" else None)
+        self.link: bool = tag == "a" or bool(outer and outer.link)
+        #: The innermost block and the one around it.
+        self.block = self if tag in BLOCKS or not outer else outer.block
+        self.box: _Element | None = outer and (outer.block if self.block is self else outer.box)
 
 
 @dataclass
 class Line:
-    """The text of one block."""
+    """The text of one block; ``size`` counts linked characters little."""
 
     text: str
-    place: _Place
+    size: float
+    place: _Element
 
 
 class _Page(HTMLParser):
@@ -94,46 +98,41 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.pieces: list[tuple[int, str, _Place]] = []
+        self.pieces: list[tuple[int, str, _Element]] = []
+        self.root = _Element("", "", frozenset(), None)
         self.open: list[_Element] = []
         self.number = 0
         self.silent = 0
-        self.place: _Place | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.number += tag in BLOCKS
         if tag in VOID:
             return
-        if tag in BLOCKS:  # a block ends the paragraph before it
-            last = next((k for k in range(len(self.open) - 1, -1, -1)
-                         if self.open[k].tag in BLOCKS), None)
-            if last is not None and self.open[last].tag == "p":
-                self._close(last)
-        marks = set()
-        if tag in ASIDE and not (tag == "header" and self._outermost("article")):
+        outer = self.open[-1] if self.open else self.root
+        if tag in BLOCKS and outer.block.tag == "p":  # a block ends the paragraph before it
+            self._close(self.open.index(outer.block))
+            outer = self.open[-1] if self.open else self.root
+        marks, named = set(), ""
+        if tag in ASIDE and not (tag == "header" and outer.article):
             marks.add(f"<{tag}>")
         if attrs and tag not in ("html", "body"):
             named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        if named:
             marks.update(map(str.lower, FURNITURE.findall(named)))
         if tag in ("article", "main"):
             # Only comments among comments are articles of another kind.
             marks &= {"comment", "comments"}
             if not (marks and any(x.marks & {"comment", "comments"} for x in self.open)):
                 marks.clear()
-                if not self._outermost("article"):
+                if not outer.article:
                     for x in self.open:
                         x.holds_article = True
-        self.open.append(_Element(tag, frozenset(marks)))
+        self.open.append(_Element(tag, named, frozenset(marks), outer))
         self.silent += tag in SILENT
-        self.place = None
-
-    def _outermost(self, tag: str) -> _Element | None:
-        return next((x for x in self.open if x.tag == tag), None)
 
     def _close(self, k: int) -> None:
         self.silent -= sum(x.tag in SILENT for x in self.open[k:])
         del self.open[k:]
-        self.place = None
 
     def handle_endtag(self, tag: str) -> None:
         self.number += tag in BLOCKS
@@ -150,24 +149,19 @@ class _Page(HTMLParser):
         self.number += tag in BLOCKS
 
     def handle_data(self, data: str) -> None:
-        if self.silent:
-            return
-        if self.place is None:
-            blocks = [x for x in self.open if x.tag in BLOCKS]
-            self.place = _Place(tuple(x for x in self.open if x.marks),
-                                self._outermost("article"), self._outermost("main"),
-                                blocks[-1].tag if blocks else "",
-                                blocks[-2] if len(blocks) > 1 else None)
-        self.pieces.append((self.number, data, self.place))
+        if not self.silent:
+            self.pieces.append((self.number, data, self.open[-1] if self.open else self.root))
 
 
-def _furniture(pieces: list[tuple[int, str, _Place]]) -> set[_Element]:
+def _furniture(pieces: list[tuple[int, str, _Element]]) -> set[_Element]:
     """The marked elements to leave out."""
     firm = {f"<{tag}>" for tag in ASIDE - LOOSE}
-    sizes: Counter[_Place] = Counter()
+    sizes: Counter[_Element] = Counter()
     for _, text, place in pieces:
         sizes[place] += len(text.strip())
     out = {x for place in sizes for x in place.marked if not x.holds_article}
+    if not out:
+        return out
     certain = {x for x in out if x.marks & firm}
     rest = [(size, [x for x in place.marked if x in out], place) for place, size in sizes.items()
             if certain.isdisjoint(place.marked)]
@@ -203,7 +197,9 @@ def page_lines(html: str) -> list[Line]:
         some = list(pieces)
         text = _SPACES.sub(" ", "".join(x[1] for x in some)).strip()
         if text:
-            lines.append(Line(text, next(x[2] for x in some if x[1].strip())))
+            linked = sum(len(x[1]) for x in some if x[2].link)
+            lines.append(Line(text, max(len(text) - linked, 0) + LINKED * min(linked, len(text)),
+                              next(x[2] for x in some if x[1].strip())))
     return lines
 
 
@@ -220,11 +216,18 @@ def _main_range(sizes: np.ndarray) -> tuple[int, int]:
     return int(np.argmin(total[:end + 1])), end
 
 
+def _together(one: Line, other: Line) -> bool:
+    """Whether two lines stand in the same element or one directly around the other."""
+    a, b = one.place, other.place
+    return a.box is b.box or a.block is b.box or b.block is a.box
+
+
 def _continues(line: Line, edge: Line) -> bool:
     """Whether a line beside the main text is one more paragraph of it."""
-    box = edge.place.box
-    return (line.place.block in PARAGRAPHS and line.place.box is box is not None
-            and box.tag not in ("html", "body"))
+    a, b = line.place.box, edge.place.box
+    return (line.place.block.tag in PARAGRAPHS and a is not None and b is not None
+            and a.tag not in ("", "html", "body") and 2 * line.size > len(line.text)
+            and (a is b or a.named != "" and a.named == b.named))
 
 
 def main_text(html: str) -> str:
@@ -232,17 +235,23 @@ def main_text(html: str) -> str:
     lines = page_lines(html)
     if not lines:
         return ""
-    sizes = np.array([len(x.text) for x in lines], float)
-    start, end = _main_range(sizes)
+    # Lines of different elements lie apart, as in markup with a line for each tag.
+    steps = [1 if _together(a, b) else 1 + WINDOW for a, b in pairwise(lines)]
+    at = np.cumsum([0, *steps])
+    sizes = np.zeros(at[-1] + 1)
+    sizes[at] = [x.size for x in lines]
+    start, end = np.searchsorted(at, _main_range(sizes)).tolist()
     for kind in ("article", "main"):
         held = [getattr(x.place, kind) for x in lines]
         inside = {x for x in held[start:end] if x}
-        if 2 * sum(sizes[k] for k in range(start, end) if held[k]) > sizes[start:end].sum():
+        if 2 * sum(x.size for x in lines[start:end] if getattr(x.place, kind)) > sum(
+                x.size for x in lines[start:end]):
             own = [k for k, x in enumerate(held) if x in inside]
             start, end = own[0], own[-1] + 1
             break
     else:
-        while start and _continues(lines[start - 1], lines[start]):
+        while start and (_continues(lines[start - 1], lines[start])
+                         or lines[start - 1].place.block.tag in HEADINGS):
             start -= 1
         while end < len(lines) and _continues(lines[end], lines[end - 1]):
             end += 1

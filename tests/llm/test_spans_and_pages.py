@@ -185,6 +185,17 @@ def test_blocks_of_a_page_builder_are_text():
     assert main_text.main_text(f"<nav>Menu</nav>{page}<footer>Imprint</footer>") == "\n".join(text)
 
 
+def test_furniture_without_names_is_told_by_its_length():
+    """The page is made up for the test."""
+    text = ["Headline", *["Some words of a report that has a few lines. " * 5] * 4, "The end."]
+    menu = "".join(f"<div>{x}</div>" for x in ("Home", "News", "About us", "Contact"))
+    links = "".join(f"<p><a href=x>{x} and all that has happened there</a></p>" for x in "ABCDEF")
+    page = (f"<body><div><p>We use cookies. Read more about them.</p></div><div>{menu}</div>"
+            f"<div>{''.join(f'<p>{x}</p>' for x in text)}</div><div>{links}</div>"
+            "<div><div>Bob</div><div>2 days ago</div><p>I disagree.</p></div>")
+    assert main_text.main_text(page) == "\n".join(x.strip() for x in text)
+
+
 def test_main_text_of_the_table_is_the_article(spark, sf_small):
     pages = load(spark, sf_small, "pages")
     got = {r.page_id: (r.text, r.n_chars) for r in main_text.main_texts(pages).collect()}
