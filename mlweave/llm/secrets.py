@@ -22,7 +22,9 @@ from mlweave.llm.spans import Span, apart, listed
 from mlweave.tables import load
 
 KINDS = ("assign", "access", "hex", "guess")
-HARD_BITS = 40.0
+HARD_BITS = 28.0
+"""Common passwords with digits and signs stay below; 99 of 100 random values of
+eight characters lie above."""
 
 #: Words people build passwords from, the most common first.
 COMMON_WORDS = (
@@ -30,7 +32,21 @@ COMMON_WORDS = (
     "football baseball shadow superman batman trustno hello freedom whatever secret summer winter "
     "spring autumn love money test guest user root default changeme temp demo example sample "
     "token key value none null true false your here insert placeholder server system service "
-    "database production staging internal public private the and for you with this that").split()
+    "database production staging internal public private the and for you with this that "
+    "not are was has have "
+    "been will can must should only same new old one two three all any from into out over about more "
+    "very too also now then there what when where which who how why required needed missing wrong "
+    "correct valid expired encrypted hidden stored saved sent lost stolen changed reset set read "
+    "write file path name email mail phone number code data base table field string text type class "
+    "object function return self config env environ environment process settings option param "
+    "request response header session account client app application web site home local host port "
+    "http https www com org net important different difficult possible available necessary "
+    "compromised protected generated provided forgotten understood something anything nothing "
+    "everything never always still easy hard strong weak long short safe good bad best first last "
+    "access api process lambda love customer order product item index primary foreign ssl etc "
+    "change enter type choose remember forget update create delete protect "
+    "ing ion tion sion ment able ible ness less ful ous ive ity ary ory ent ant ence ance ated ised "
+    "ized ters est pre pro con com dis mis per sub inter under ver").split()
 #: Neighbouring keys, row by row.
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 
@@ -53,10 +69,10 @@ _SIDE = {frozenset(pair) for row in KEY_ROWS for pair in zip(row, row[1:], stric
 
 
 def _char_bits(char: str) -> float:
-    """Bits of one more character of a kind, by brute force.  Small letters
-    count as written language, in which the next letter is half known."""
-    if "a" <= char <= "z":
-        return 2.6
+    """Bits of one more character of a kind, by brute force; the signs that join
+    words are the likeliest."""
+    if char in "._-/":
+        return 2.0
     return math.log2(10 if char.isdigit() else 26 if char.isalpha() else 33)
 
 

@@ -129,6 +129,17 @@ def test_guess_cost_orders_passwords():
     assert secrets.guess_bits("k9Q!" + "zR4#pW7x" * 2000) > 0
 
 
+def test_random_passwords_of_eight_characters_are_hard():
+    """The passwords are made up for the test."""
+    rng = np.random.default_rng(11)
+    for signs in ("abcdefghijklmnopqrstuvwxyz", "abcdefghijkmnpqrstuvwxyzABCDEFGHKLMNPQRSTUVWXYZ23456789!#$%&*+"):
+        values = ["".join(rng.choice(list(signs), 8)) for _ in range(500)]
+        assert np.mean([secrets.guess_bits(v) >= secrets.HARD_BITS for v in values]) > 0.97
+    weak = ["Password123!", "Winter2024!", "changeme123", "P@ssw0rd!", "dragon1990", "football2020"]
+    assert max(map(secrets.guess_bits, weak)) < secrets.HARD_BITS
+    assert secrets.find_secrets("password = aB3$xK9!")[1] == [Span(11, 3, 19)]
+
+
 def test_guess_cost_adds_only_hard_values(spark):
     docs = spark.createDataFrame(
         [(1, "the pwd is x7Gk9!pQz2Lm ok", 1), (2, "the pwd is password123 ok", 1),
