@@ -1,8 +1,8 @@
 """Secrets in texts: fixed patterns, and values that are hard to guess.
 
 The patterns find assigned credentials, cloud access keys and long hexadecimal
-strings; their spans always stay.  Looser wording (``pwd``, ``passphrase is``,
-``Authorization: Bearer``) gives further candidate values.  Their guess cost
+strings; their spans always stay.  Looser wording (``DB_PASS``, ``passphrase is``,
+``aws_secret_access_key``, ``Authorization: Bearer``) gives further candidate values.  Their guess cost
 decides: the cheapest way to put a value together from common words, dates,
 repeats, keyboard walks and single characters, found by dynamic programming.  A
 value that no such plan makes cheap is a secret.
@@ -25,6 +25,8 @@ KINDS = ("assign", "access", "hex", "guess")
 HARD_BITS = 28.0
 """Common passwords with digits and signs stay below; 99 of 100 random values of
 eight characters lie above."""
+WORD_BITS = 50.0
+"""Longer than nearly all words that no list holds."""
 
 #: Words people build passwords from, the most common first.
 COMMON_WORDS = (
@@ -55,10 +57,13 @@ _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CONTEXT = re.compile(
-    r"""(?ai:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_ -]?key|credentials?|bearer)"""
-    r"""["']?\s{0,3}(?:[:=]{1,2}>?|->|\b(?:is|was)\b:?|(?<=[Bb]earer)\s)\s{0,3}["'`]?"""
-    r"""([^\s"'`<>,;]{6,})""")
-_TRIGGERS = (b"pass", b"pwd", b"secret", b"token", b"api", b"credential", b"bearer")
+    r"""(?:(?ai:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_ -]?key|credentials?|bearer)|"""
+    r"""(?P<loose>(?ai:key|pass)(?![a-z])))[A-Za-z0-9_-]{0,40}["'\]]{0,2}\s{0,3}"""
+    r"""(?:[:=]{1,2}>?|->|(?P<prose>\b(?:is|was)\b:?)|(?<=[Bb]earer)\s)\s{0,3}["'`]?"""
+    r"""(?P<value>[^\s"'`<>,;]{6,})""")
+#: Ordinary words and names made of them.
+_WORDS = re.compile(r"[A-Za-z][a-z]*(?:[._-][a-z]+)*[^A-Za-z0-9]?")
+_TRIGGERS = (b"pass", b"pwd", b"secret", b"token", b"key", b"credential", b"bearer")
 _DATE = re.compile(r"(?:(?:19|20)\d\d[-/.]?[01]?\d[-/.]?[0-3]?\d|[0-3]?\d[-/.][01]?\d[-/.]"
                    r"(?:19|20)?\d\d|(?:19|20)\d\d)")
 _REPEAT = re.compile(r"(.{1,8}?)\1+", re.DOTALL)
@@ -112,6 +117,14 @@ def guess_bits(value: str) -> float:
     return best[-1]
 
 
+def _hard(found: re.Match[str]) -> float:
+    """Guess cost of a candidate value, or 0 if it is too easy to guess.  What
+    reads like a word needs more in running text and after a mere ``key``."""
+    bits = guess_bits(found["value"])
+    doubtful = (found["loose"] or found["prose"]) and _WORDS.fullmatch(found["value"])
+    return bits if bits >= (WORD_BITS if doubtful else HARD_BITS) else 0.0
+
+
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """The patterns' spans of a text, and those that guess cost adds."""
     base = [Span(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
@@ -121,8 +134,8 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     if not any(t in small for t in _TRIGGERS):
         return base, []
     base += [Span(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
-    more = [(bits, Span(m.start(1), 3, m.end(1))) for m in _CONTEXT.finditer(text)
-            if (bits := guess_bits(m[1])) >= HARD_BITS]
+    more = [(bits, Span(m.start("value"), 3, m.end("value"))) for m in _CONTEXT.finditer(text)
+            if (bits := _hard(m))]
     return base, apart(more, base)
 
 

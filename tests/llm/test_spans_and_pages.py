@@ -140,6 +140,22 @@ def test_random_passwords_of_eight_characters_are_hard():
     assert secrets.find_secrets("password = aB3$xK9!")[1] == [Span(11, 3, 19)]
 
 
+@pytest.mark.parametrize("before", [
+    "aws_secret_access_key=", "SECRET_KEY = '", "private_key: ", "DB_PASS=", '"tokenValue": "',
+    "settings['secret_key'] = '", "the passphrase is ", "Authorization: Bearer "])
+def test_names_around_a_trigger_word_give_candidates(before):
+    """The credentials are made up for the test."""
+    value = "wJ4lrXUt/nFEMI+K7MD"
+    assert secrets.find_secrets(f"{before}{value}' x")[1] == [Span(len(before), 3, len(before + value))]
+
+
+def test_harmless_values_of_named_keys_are_left():
+    for text in ("primary_key = customer_id", "Key: Wednesday", "the token is optional", "monkey: bananas",
+                 'SECRET_KEY = os.environ["SECRET_KEY"]', "the password was shared", "DB_PASS=changeme"):
+        assert secrets.find_secrets(text)[1] == []
+    assert secrets.find_secrets("key" * 50_000 + "pass" * 50_000)[1] == []
+
+
 def test_guess_cost_adds_only_hard_values(spark):
     docs = spark.createDataFrame(
         [(1, "the pwd is x7Gk9!pQz2Lm ok", 1), (2, "the pwd is password123 ok", 1),
