@@ -147,22 +147,7 @@ class CharTagger:
                       gates[:, way].reshape(-1, 4 * hidden))
         return slope
 
-    def decode(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Best label sequence of each window and the probability of each of
-        its labels, both (B, T)."""
+    def probabilities(self, codes: np.ndarray) -> np.ndarray:
+        """Probability of each label for every character, (B, T, L)."""
         scores, _ = self._emissions(self._states(codes, keep=False)[0])
-        move = self.weights["move"]
-        length, count, _ = scores.shape
-        came = np.empty(scores.shape, np.int8)
-        best = scores[0]
-        for t in range(1, length):
-            ways = best[:, :, None] + move
-            came[t] = ways.argmax(axis=1)
-            best = scores[t] + ways.max(axis=1)
-        path = np.empty((length, count), np.int64)
-        path[-1] = best.argmax(axis=1)
-        every = np.arange(count)
-        for t in range(length - 1, 0, -1):
-            path[t - 1] = came[t][every, path[t]]
-        chance = self._marginals(scores)[1]
-        return path.T, np.take_along_axis(chance, path[:, :, None], axis=2)[:, :, 0].T
+        return self._marginals(scores)[1].transpose(1, 0, 2)

@@ -8,8 +8,10 @@ numbers without a country code), adds what is written differently.
 
 A span holds at least one digit or ``@``.  Windows are therefore read wherever
 such a character lies outside the patterns' spans; all other text cannot hold a
-further span.  Windows overlap by half, each is decoded by itself, and the
-spans of all windows of a text compete by their probability.
+further span.  Windows overlap by half.  Where they do, the label probabilities
+of a character are averaged, the more central window counting more, and spans are
+read off the joined text.  A span that runs into the rim of what was read has the
+next windows read as well, so its length and place do not matter.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +35,19 @@ SAMPLE_DOCS = 4000
 SAMPLE_WINDOWS = 6000
 STEPS = 200
 SURE = 0.95
+RIM = (WINDOW - STRIDE) // 2
+"""Characters at the ends of a window that are more central in the next one."""
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_DIGITS = re.compile(r"[0-9]+")
+_HOST_REST = re.compile(r"(?:[.-]?[A-Za-z0-9]+)+")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SIGNAL = re.compile(r"[0-9@]+")
+#: Weight of each place of a window.
+_CENTRAL = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1))[:, None] ** 2.0
 
 
 def passes_luhn(digits: str) -> bool:
@@ -100,31 +109,75 @@ class Finder:
     def find(self, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
         """For each text the patterns' spans and those that the tagger adds."""
         base = [pattern_spans(t) for t in texts]
-        added: list[list[tuple[float, Span]]] = [[] for _ in texts]
+        read: list[dict[int, np.ndarray]] = [{} for _ in texts]
         where = [(k, at) for k, text in enumerate(texts) for at in _windows(text, base[k])
                  ] if self.tagger else []
-        for some in range(0, len(where), 512):
-            part = where[some:some + 512]
-            labels, chance = self.tagger.decode(
-                char_codes([texts[k][at:at + WINDOW] for k, at in part]))
-            for row in np.flatnonzero(labels.any(axis=1)):
-                k, at = part[row]
-                added[k] += _tagged(texts[k], at, labels[row], chance[row])
+        added: list[list[tuple[float, Span]]] = [[] for _ in texts]
+        while where:
+            for some in range(0, len(where), 512):
+                part = where[some:some + 512]
+                chance = self.tagger.probabilities(
+                    char_codes([texts[k][at:at + WINDOW] for k, at in part]))
+                for (k, at), own in zip(part, chance, strict=True):
+                    read[k][at] = own
+            changed = sorted({k for k, _ in where})
+            where = []
+            for k in changed:
+                added[k], more = _tagged(texts[k], read[k])
+                where += [(k, at) for at in more]
         return [(b, apart(a, b)) for a, b in zip(added, base, strict=True)]
 
 
-def _tagged(text: str, at: int, labels: np.ndarray, chance: np.ndarray) -> list[
-        tuple[float, Span]]:
-    """Sure spans that lie wholly inside a window."""
-    edges = np.flatnonzero(np.diff(labels, prepend=-1, append=-1))
-    out = []
-    for a, b in zip(edges, edges[1:], strict=False):
-        cut = a == 0 and at > 0 or b == WINDOW and at + WINDOW < len(text)
-        own = text[at + a:at + b]
-        sure = float(chance[a:b].mean())
-        if labels[a] and not cut and sure >= SURE and len(own) >= 7 and _SIGNAL.search(own):
-            out.append((sure, Span(int(at + a), int(labels[a]) - 1, int(at + b))))
-    return out
+def _whole_address(text: str, start: int, end: int) -> tuple[int, int]:
+    """An address does not begin at its sign, nor begin or end within a word."""
+    if text[start] in " ([{@":
+        while start and text[start - 1] in " ([{":
+            start -= 1
+    while start and text[start - 1] in _LOCAL:
+        start -= 1
+    rest = _HOST_REST.match(text, end) if text[end - 1] in _LOCAL else None
+    return start, rest.end() if rest else end
+
+
+def _tagged(text: str, read: dict[int, np.ndarray]) -> tuple[list[tuple[float, Span]], list[int]]:
+    """Sure spans of a text, and the starts of windows that must still be read
+    to see where spans end."""
+    out, more = [], set()
+    starts = sorted(read)
+    first = 0
+    for k, at in enumerate(starts, 1):
+        if k < len(starts) and starts[k] == at + STRIDE:
+            continue
+        low, high = starts[first], min(at + WINDOW, len(text))
+        total = np.zeros((at + WINDOW - low, read[at].shape[1]))
+        for start in starts[first:k]:
+            total[start - low:start - low + WINDOW] += _CENTRAL * read[start]
+        first = k
+        chance = total[:high - low] / total[:high - low].sum(axis=1, keepdims=True)
+        labels = chance.argmax(axis=1)
+        if not labels.any():
+            continue
+        edges = np.flatnonzero(np.diff(labels, prepend=-1, append=-1))
+        for a, b in pairwise(edges.tolist()):
+            if not labels[a]:
+                continue
+            # As many windows again as the span is long, so that few turns are needed.
+            count = 1 + (b - a) // STRIDE
+            if low > 0 and a < RIM:
+                more.update(range(max(0, low - count * STRIDE), low, STRIDE))
+            if high < len(text) and b > high - low - RIM:
+                more.update(range(at + STRIDE, min(at + (count + 1) * STRIDE, len(text)), STRIDE))
+            own = text[low + a:low + b]
+            # The ends are less sure than the rest, so they do not count.
+            sure = float(np.median(chance[a:b, labels[a]]))
+            if sure >= SURE and len(own) >= 7 and _SIGNAL.search(own):
+                start, end = low + a, low + b
+                if labels[a] == 1:
+                    start, end = _whole_address(text, start, end)
+                elif number := _DIGITS.match(text, end - 1):
+                    end = number.end()
+                out.append((sure, Span(start, int(labels[a]) - 1, end)))
+    return out, sorted(more - read.keys())
 
 
 def rewritten(value: str, kind: int, turn: int) -> str:
@@ -140,16 +193,29 @@ def rewritten(value: str, kind: int, turn: int) -> str:
     return value
 
 
+def lengthened(address: str, words: list[str], rng: np.random.Generator) -> str:
+    """An e-mail address with more parts around its sign, made of ``words``."""
+    def parts(most: int) -> str:
+        return "".join(words[int(rng.integers(len(words)))] + ".-"[int(rng.integers(2))]
+                       for _ in range(int(rng.integers(most))))
+    name, host = address.split("@", 1)
+    return f"{parts(4)}{name}@{parts(7)}{host}" if words else address
+
+
 def training_windows(text: str, seed: int) -> list[tuple[str, bytes]]:
     """Windows around the digits and ``@`` of a text with a label for each
-    character; every other span is rewritten."""
+    character; every other span is rewritten, and half of the addresses are
+    lengthened."""
     rng = np.random.default_rng(seed)
+    words = re.findall(r"\b[a-z]{2,12}\b", text[:2000])
     parts, labels, at = [], [], 0
     for n, span in enumerate(sorted(pattern_spans(text))):
         if span.start < at:
             continue
         value = text[span.start:span.end]
-        if n % 2:
+        if span.order == 0 and rng.integers(2):
+            value = lengthened(value, words, rng)
+        if n % 2 or len(value) > span.end - span.start:
             value = rewritten(value, span.order, int(rng.integers(3)))
         parts += [text[at:span.start], value]
         labels += [bytes(span.start - at), bytes([span.order + 1]) * len(value)]

@@ -86,6 +86,33 @@ def test_tagger_finds_rewritten_values(tagger):
         [(1, "97[.]51[.]17[.]173")], []]
 
 
+def test_long_addresses_are_found_at_every_place(tagger):
+    """The address is made up for the test."""
+    finder = personal_data.Finder(tagger)
+    address = "first.last(@)department.university-hospital.example.org"
+    words = "and the other thing was on their way to the house of reth " * 8
+    texts = [f"{words[:200 + k]} {address} {words[:200]}" for k in range(96)]
+    found = [[t[s.start:s.end] for s in added] for t, (_, added) in zip(texts, finder.find(texts),
+                                                                        strict=True)]
+    assert found.count([address]) >= 90
+
+
+def test_windows_are_joined_to_one_span():
+    class Signs:
+        """Labels ``x``, brackets and ``@`` as an address."""
+
+        def probabilities(self, codes):
+            own = np.isin(codes, char_codes(["x@()"], 4))
+            return np.stack([~own, own], axis=2).astype(float)
+
+    for before in range(0, 96, 5):
+        for half in (20, 45, 400):
+            text = "a " * 100 + " " * before + "x" * half + "(@)" + "x" * half + " a" * 100
+            start = 200 + before
+            assert personal_data.Finder(Signs()).find([text])[0][1] == [
+                Span(start, 0, start + 2 * half + 3)]
+
+
 def test_tagger_leaves_clean_texts_alone(spark, tagger, sf_mid):
     docs = load(spark, sf_mid, "documents").where("not text rlike '[0-9]{3}|@'")
     assert personal_data.personal_data(docs, tagger).where("spans <> ''").count() == 0
