@@ -135,3 +135,31 @@ def test_upsert_twice_gives_an_equal_version(spark, sf_small, tmp_path):
     second = feed_jobs.ratings_upsert(spark, sf_small, out)
     assert len(complete_versions(spark, out)) == 2
     assert second.count() == n and second.exceptAll(first).count() == 0
+
+
+def test_scoring_resumes_and_never_fits(spark, sf_small, tmp_path, monkeypatch):
+    from mlweave.plans import als
+    from mlweave.streaming import scoring
+    feed = tables.load(spark, sf_small, "rating_feed")
+    pairs, codes = als.coded_training(tables.load(spark, sf_small, "ratings"))
+    model = als.fit(pairs)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    scoring.save_scorer(spark, model, codes, f"{out}/scorer")
+    monkeypatch.setattr(als, "fit", None)
+    n = feed.count()
+    for lo, hi in ((0, n // 4), (n // 4, n // 2), (n // 2, n + 10)):
+        _land(spark, feed, landing, lo, hi)
+        scoring.start_score_feed(spark, f"{out}/scorer", landing, f"{out}/steps", f"{out}/cp",
+                                 max_files_per_trigger=1)
+    # From a new checkpoint all lines come again, and none is added.
+    scoring.start_score_feed(spark, f"{out}/scorer", landing, f"{out}/steps", f"{out}/cp2")
+    got = {r.line_id: r for r in spark.read.parquet(f"{out}/steps").collect()}
+    assert spark.read.parquet(f"{out}/steps").count() == len(got)
+    lines = {r.line_id: r for r in feed_source.valid_lines(feed).collect()}
+    assert got.keys() == lines.keys()
+    known = {(r.user, r.item): r.prediction
+             for r in als.predict(model, codes.encode(feed_source.valid_lines(feed))).collect()}
+    assert all((r.user_id, r.movie_id, r.rating, r.prediction) == (
+        lines[i].user_id, lines[i].movie_id, lines[i].rating,
+        known.get((r.user_id, r.movie_id))) for i, r in got.items())
+    assert any(r.prediction is None for r in got.values()) and known
