@@ -11,8 +11,7 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def mean_squared_error(df: DataFrame, label="label",
-                       prediction="prediction") -> Column:
+def mean_squared_error(label="label", prediction="prediction") -> Column:
     """Mean of (label - prediction)^2, as an aggregate column."""
     return F.avg(F.pow(_col(label) - _col(prediction), 2))
 

@@ -105,7 +105,7 @@ def judged(model: ALSModel, train: DataFrame, test: DataFrame, k: int = 10,
     pair of ``relevant_from`` or more.
     """
     scored = als.predict(model, test)
-    n, mse = scored.agg(F.count(F.lit(1)), mean_squared_error(scored, "rating")).first()
+    n, mse = scored.agg(F.count(F.lit(1)), mean_squared_error("rating")).first()
     relevant = scored.where(F.col("rating") >= relevant_from).select("user", "item")
     top = top_unseen(model, train.select("user", "item"), k).select("user", "item")
     hits = relevant.join(top.withColumn("hit", F.lit(1)), ["user", "item"], "left")

@@ -16,7 +16,8 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mlweave.operators.metrics import area_under_roc
+from mlweave.operators.metrics import (accuracy, area_under_roc,
+                                       mean_squared_error)
 from mlweave.operators.split import mark_test
 from mlweave.plans import descent, inputs
 from mlweave.plans.own_models import DescentLinearModel, LabeledNaiveBayesModel
@@ -77,8 +78,7 @@ def naive_bayes_job(spark: SparkSession, source_dir: str,
             "line_id", "label", "in_test",
             F.lit(None).cast("double").alias("prediction")).unionByName(
             scored.select(*PREDICTION_COLUMNS))
-        metrics = scored.agg(F.avg((F.col("prediction") == F.col("label"))
-                                   .cast("double")).alias("accuracy"))
+        metrics = scored.agg(accuracy().alias("accuracy"))
         result = _finish(spark, out_dir, rows, metrics)
         test = result.where("in_test")
         write_counted_report(test, prediction_line(F.col("label"),
@@ -131,11 +131,13 @@ def multiclass_split(spark: SparkSession, source_dir: str, num_classes: int,
                                                          metadata=nominal))
 
 
-def fit_logistic(train: DataFrame):
+def fit_logistic(train: DataFrame, regularisation: float = 0.0):
     """Multinomial logistic regression without intercept; warns if it stops
-    before it has converged."""
+    before it has converged.  ``regularisation`` weighs the squared weights
+    themselves, whatever the spread of their features."""
     lr = LogisticRegression(family="multinomial", fitIntercept=False,
-                            maxIter=100, regParam=0.0, tol=1e-6)
+                            maxIter=100, regParam=regularisation, tol=1e-6,
+                            standardization=regularisation == 0)
     model = lr.fit(train)
     if model.summary.totalIterations >= lr.getMaxIter():
         warnings.warn("logistic regression stopped before it converged",
@@ -159,8 +161,7 @@ def logistic_regression_job(spark: SparkSession, source_dir: str,
             "line_id", "label", "in_test",
             F.lit(None).cast("double").alias("prediction")).unionByName(
             scored.select(*PREDICTION_COLUMNS))
-        metrics = scored.agg(F.avg((F.col("prediction") == F.col("label"))
-                                   .cast("double")).alias("precision"))
+        metrics = scored.agg(accuracy().alias("precision"))
         result = _finish(spark, out_dir, rows, metrics)
         write_counted_report(result.where("in_test"), prediction_line(
             F.col("label"), F.col("prediction")), f"{out_dir}/report",
@@ -232,8 +233,7 @@ def linear_regression_job(spark: SparkSession, source_dir: str,
         model = descent.least_squares_descent(data, steps=steps)
         rows = data.select("line_id", "label",
                            model.margin_dense(F.col("x")).alias("prediction"))
-        metrics = rows.agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))
-                           .alias("mse"))
+        metrics = rows.agg(mean_squared_error().alias("mse"))
         result = _finish(spark, out_dir, rows, metrics)
         write_counted_report(result, prediction_line(F.col("label"),
                              F.col("prediction")), f"{out_dir}/report",
@@ -299,8 +299,7 @@ def isotonic_regression_job(spark: SparkSession, source_dir: str,
             F.lit(None).cast("double").alias("prediction")).unionByName(
             scored.select("line_id", "label", "feature", "in_test",
                           "prediction"))
-        metrics = scored.agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))
-                             .alias("mse"))
+        metrics = scored.agg(mean_squared_error().alias("mse"))
         result = _finish(spark, out_dir, rows, metrics)
         line = F.concat(F.lit("model.predict("), number_text(F.col("feature")),
                         F.lit(")-->"), number_text(F.col("prediction")))

@@ -23,6 +23,8 @@ from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mlweave.operators.metrics import (accuracy, classification_error,
+                                       mean_squared_error)
 from mlweave.operators.split import mark_test
 from mlweave.plans import descent, inputs
 from mlweave.plans.supervised import fit_naive_bayes
@@ -109,11 +111,9 @@ def tree_job(spark: SparkSession, source_dir: str, kind: str,
         result = spark.read.parquet(f"{out_dir}/predictions")
         t = result.where("in_test")
         if kind in CLASSIFIERS:
-            metric = F.avg((F.col("prediction") != F.col("label"))
-                           .cast("double")).alias("test_error")
+            metric = classification_error().alias("test_error")
         else:
-            metric = F.avg(F.pow(F.col("prediction") - F.col("label"), 2)) \
-                .alias("test_mse")
+            metric = mean_squared_error().alias("test_mse")
         t.agg(metric).write.parquet(f"{out_dir}/metrics")
         write_counted_report(t, prediction_line(F.col("label"),
                              F.col("prediction")), f"{out_dir}/report",
@@ -133,38 +133,40 @@ def tree_job(spark: SparkSession, source_dir: str, kind: str,
     return result
 
 
-def decision_tree_classifier_job(spark: SparkSession, source_dir: str
-                                 ) -> DataFrame:
+def decision_tree_classifier_job(spark: SparkSession, source_dir: str,
+                                 out_dir: str | None = None) -> DataFrame:
     """One gini tree (depth 5, 32 bins) on a 70/30 split."""
-    return tree_job(spark, source_dir, "decision_tree_classifier")
+    return tree_job(spark, source_dir, "decision_tree_classifier", out_dir)
 
 
-def decision_tree_regressor_job(spark: SparkSession, source_dir: str
-                                ) -> DataFrame:
+def decision_tree_regressor_job(spark: SparkSession, source_dir: str,
+                                out_dir: str | None = None) -> DataFrame:
     """One variance tree (depth 5, 32 bins) on a 70/30 split."""
-    return tree_job(spark, source_dir, "decision_tree_regressor")
+    return tree_job(spark, source_dir, "decision_tree_regressor", out_dir)
 
 
-def random_forest_classifier_job(spark: SparkSession, source_dir: str
-                                 ) -> DataFrame:
+def random_forest_classifier_job(spark: SparkSession, source_dir: str,
+                                 out_dir: str | None = None) -> DataFrame:
     """Three gini trees (depth 4), majority vote, on a 70/30 split."""
-    return tree_job(spark, source_dir, "random_forest_classifier")
+    return tree_job(spark, source_dir, "random_forest_classifier", out_dir)
 
 
-def random_forest_regressor_job(spark: SparkSession, source_dir: str
-                                ) -> DataFrame:
+def random_forest_regressor_job(spark: SparkSession, source_dir: str,
+                                out_dir: str | None = None) -> DataFrame:
     """Three variance trees (depth 4), mean prediction, on a 70/30 split."""
-    return tree_job(spark, source_dir, "random_forest_regressor")
+    return tree_job(spark, source_dir, "random_forest_regressor", out_dir)
 
 
-def gbt_classifier_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def gbt_classifier_job(spark: SparkSession, source_dir: str,
+                       out_dir: str | None = None) -> DataFrame:
     """Boosted trees with log loss (3 iterations, depth 5) on 70/30."""
-    return tree_job(spark, source_dir, "gbt_classifier")
+    return tree_job(spark, source_dir, "gbt_classifier", out_dir)
 
 
-def gbt_regressor_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def gbt_regressor_job(spark: SparkSession, source_dir: str,
+                      out_dir: str | None = None) -> DataFrame:
     """Boosted trees with squared error (3 iterations, depth 5) on 70/30."""
-    return tree_job(spark, source_dir, "gbt_regressor")
+    return tree_job(spark, source_dir, "gbt_regressor", out_dir)
 
 
 def tree_model_rules(spark: SparkSession, source_dir: str,
@@ -222,8 +224,7 @@ def classifier_comparison(spark: SparkSession, source_dir: str,
             scored[name] = trees.fit(train).transform(test)
         parts = [df.agg(F.lit(name).alias("model"),
                         F.count(F.lit(1)).alias("n_test"),
-                        F.avg((F.col("prediction") == F.col("label"))
-                              .cast("double")).alias("accuracy"))
+                        accuracy().alias("accuracy"))
                  for name, df in scored.items()]
         out = parts[0]
         for p in parts[1:]:
@@ -253,8 +254,7 @@ def regressor_comparison(spark: SparkSession, source_dir: str,
             scored[name] = predict(kind, estimator(kind).fit(train), test)
         parts = [df.agg(F.lit(name).alias("model"),
                         F.count(F.lit(1)).alias("n_test"),
-                        F.avg(F.pow(F.col("prediction") - F.col("label"), 2))
-                        .alias("mse"))
+                        mean_squared_error().alias("mse"))
                  for name, df in scored.items()]
         out = parts[0]
         for p in parts[1:]:
