@@ -8,7 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from mlweave.plans import (als, clustering, feed, inspection, loaders, ratings,
-                           recommend, round_trip, supervised, text, trees)
+                           recommend, reviews, round_trip, supervised, text,
+                           training_metrics, trees, tuning)
 from mlweave.streaming import feed_streams, scoring
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -17,7 +18,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 def all_jobs() -> dict[str, Job]:
     """Job name -> function taking (spark, source_dir)."""
     modules = [ratings, feed, loaders, als, supervised, trees, clustering,
-               text, round_trip, inspection, recommend, feed_streams, scoring]
+               text, round_trip, inspection, recommend, reviews, tuning,
+               training_metrics, feed_streams, scoring]
     jobs: dict[str, Job] = {}
     for module in modules:
         for name in getattr(module, "JOBS", ()):

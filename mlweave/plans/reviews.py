@@ -6,12 +6,14 @@ only the topic model's own weights (vocabulary x topics) reach the driver.
 
 from __future__ import annotations
 
+from unicodedata import normalize
+
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from mlweave import tables
 from mlweave.functions.ids import global_rank
@@ -19,10 +21,11 @@ from mlweave.functions.vectors import sparse_vector
 from mlweave.session import new_run_dir
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _composed(text: pa.Array) -> pa.Array:
     """Letters with accents as one character each, however they were typed."""
-    return pc.utf8_normalize(text, "NFC")
+    return pa.array([t if t is None or t.isascii() else normalize("NFC", t)
+                     for t in text.to_pylist()], pa.string())
 
 
 def term_counts(lines: DataFrame) -> DataFrame:
