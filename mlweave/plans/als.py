@@ -145,7 +145,7 @@ def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
 def _sorted_items(recs: DataFrame, k: int | None = None) -> DataFrame:
     """Order each user's (item, rating) array by descending score, then
     ascending item id, and keep the first ``k``."""
-    ordered = F.array_sort(F.transform(
+    ordered = F.sort_array(F.transform(
         "recommendations",
         lambda r: F.struct((-r["rating"].cast("double")).alias("neg"),
                            r["item"].alias("item"))))
@@ -181,7 +181,7 @@ def ranked_lists(model: ALSModel, k: int, n_items: int | None = None
     if k >= n_items:
         return _sorted_items(model.recommendForAllUsers(n_items))
     work_root(model.itemFactors.sparkSession)  # makes sure checkpoints have a home
-    scores = F.array_sort(F.transform("recommendations", lambda r: -r["rating"]))
+    scores = F.sort_array(F.transform("recommendations", lambda r: -r["rating"]))
     marked = model.recommendForAllUsers(k + 1).withColumn(
         "_tie", F.element_at(scores, k) == F.element_at(scores, k + 1)) \
         .checkpoint()
@@ -204,7 +204,7 @@ def explode_ranks(lists: DataFrame) -> DataFrame:
 def regroup_ranks(ranks: DataFrame) -> DataFrame:
     """Per-user ranked arrays (``user``, ``items``) from exploded rankings,
     in rank order."""
-    grouped = ranks.groupBy("user_id").agg(F.array_sort(F.collect_list(
+    grouped = ranks.groupBy("user_id").agg(F.sort_array(F.collect_list(
         F.struct("rank", "movie_id", "score"))).alias("_r"))
     return grouped.select(F.col("user_id").alias("user"), F.transform(
         "_r", lambda r: F.struct(r["movie_id"].alias("movie_id"),
