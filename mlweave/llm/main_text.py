@@ -9,7 +9,8 @@ surges where the sums rise above a threshold and dives where they fall below
 it; of all ranges of lines the one that exceeds the threshold by most in total
 runs from the first surge to the last dive, and everything in it is kept.  Where
 an ``<article>`` or ``<main>`` holds that text, its ends are those of the
-element; elsewhere short paragraphs beside it in the same element belong to it.
+element; elsewhere short paragraphs, lists, tables and captions beside it in the same
+element belong to it.
 """
 
 from __future__ import annotations
@@ -42,8 +43,10 @@ BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol "
     "option p pre section summary table tbody td tfoot th thead title tr ul".split())
 HEADINGS = frozenset(["h1", "h2"])
-#: Blocks that running text consists of.
-PARAGRAPHS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+#: Blocks that running text consists of, with their parts.
+PASSAGES = frozenset(
+    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td "
+    "tfoot th thead tr ul".split())
 #: Elements that surround main text.
 ASIDE = frozenset("aside button dialog footer form header menu nav".split())
 #: Elements whose text is never shown as such.
@@ -216,18 +219,34 @@ def _main_range(sizes: np.ndarray) -> tuple[int, int]:
     return int(np.argmin(total[:end + 1])), end
 
 
+def _container(line: Line) -> _Element:
+    """The innermost element around the whole paragraph, list, table or figure
+    that a line belongs to."""
+    at = line.place.block
+    while at.tag in PASSAGES and at.box:
+        at = at.box
+    return at
+
+
+def _linked(line: Line) -> bool:
+    """Whether most of a line's text consists of links."""
+    return 2 * line.size <= len(line.text)
+
+
 def _together(one: Line, other: Line) -> bool:
-    """Whether two lines stand in the same element or one directly around the other."""
+    """Whether two lines stand in the same element or one directly around the
+    other; the parts of lists, tables and figures stand where these do."""
     a, b = one.place, other.place
-    return a.box is b.box or a.block is b.box or b.block is a.box
+    if a.box is b.box or a.block is b.box or b.block is a.box:
+        return True
+    return _container(one) is _container(other) and not (_linked(one) or _linked(other))
 
 
 def _continues(line: Line, edge: Line) -> bool:
-    """Whether a line beside the main text is one more paragraph of it."""
-    a, b = line.place.box, edge.place.box
-    return (line.place.block.tag in PARAGRAPHS and a is not None and b is not None
-            and a.tag not in ("", "html", "body") and 2 * line.size > len(line.text)
-            and (a is b or a.named != "" and a.named == b.named))
+    """Whether a line beside the main text is one more passage of it."""
+    a, b = _container(line), _container(edge)
+    return (line.place.block.tag in PASSAGES and not _linked(line)
+            and a.tag not in ("", "html", "body") and (a is b or a.named != "" and a.named == b.named))
 
 
 def main_text(html: str) -> str:

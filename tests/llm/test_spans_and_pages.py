@@ -239,6 +239,40 @@ def test_blocks_of_a_page_builder_are_text():
     assert main_text.main_text(f"<nav>Menu</nav>{page}<footer>Imprint</footer>") == "\n".join(text)
 
 
+@pytest.mark.parametrize("blocks", [
+    "<h1>Headline</h1>{0}<ul><li>One<li>Two things<li>Three</ul>{1}{2}",
+    "{0}{1}<table><tr><th>Year<th>Sum<tr><td>2020<td>7</table>{2}",
+    "{0}{1}<figure><img src=x><figcaption>A view</figcaption></figure><p>The end.</p>",
+    "<h2>What</h2>{0}{1}{2}<p>We need:</p><ol><li>flour<li>two eggs</ol>",
+    "{0}<dl>" + "<dt>Term<dd>What it means" * 12 + "</dl><blockquote>Well said</blockquote>"])
+@pytest.mark.parametrize("around", ["<div>{}</div>", "<div><div class=x>{}</div></div>",
+                                    "<form><section>{}</section></form>"])
+def test_lists_tables_and_captions_stay_in_the_text(blocks, around):
+    """The pages are made up for the test."""
+    text = [f"<p>{'Some words of a report that has a few lines. ' * k}</p>" for k in (5, 3, 4)]
+    inner = blocks.format(*text)
+    want = [re.sub(r"\s+", " ", x).strip() for x in re.sub("<[^>]*>", "\n", inner).split("\n")]
+    page = f"<nav><ul><li><a href=x>Home</a></ul></nav>{around.format(inner)}<footer>Us</footer>"
+    assert main_text.main_text(page) == "\n".join(x for x in want if x)
+
+
+def test_lists_of_links_beside_the_text_are_left_out():
+    """The page is made up for the test."""
+    text = ["Some words of a report that has a few lines. " * 5] * 3
+    links = "".join(f"<li><a href=x>{x} and what else happened</a></li>" for x in "ABCDE")
+    page = f"<div>{''.join(f'<p>{x}</p>' for x in text)}<ul>{links}</ul></div>"
+    assert main_text.main_text(page) == "\n".join(x.strip() for x in text)
+
+
+def test_very_long_pages_and_empty_tables(spark):
+    """The page is made up for the test."""
+    text = [f"Part {k} of a report that has a few lines of text." for k in range(20_000)]
+    page = f"<nav>Menu</nav><div>{''.join(f'<p>{x}</p>' for x in text)}</div>"
+    assert main_text.main_text(page) == "\n".join(text)
+    pages = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    assert main_text.main_texts(pages.where("false")).count() == 0
+
+
 def test_furniture_without_names_is_told_by_its_length():
     """The page is made up for the test."""
     text = ["Headline", *["Some words of a report that has a few lines. " * 5] * 4, "The end."]
