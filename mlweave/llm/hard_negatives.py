@@ -7,26 +7,23 @@ multiplication is fast in single precision, which holds whole numbers up to
 modulo each of them without rounding, and the signed scores are put together
 again by the Chinese remainder theorem.
 
-Vectors are dealt to blocks by their id, and every block meets all anchors, which
-stream past it in batches.  Anchors are few next to the vectors, so they are what
-is copied.  The first pass finds each anchor's positives, the second the negatives
+Every anchor meets all vectors block by block.  The first pass finds each anchor's positives, the second the negatives
 whose scores lie in a window below each positive's.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from mlweave.llm.blocks import meet, part_count, usable
 from mlweave.llm.staging import staged
 
 BLOCK = 1 << 16
 """Vectors that a task holds at once."""
-_CELLS = 1 << 22
 _EXACT = 1 << 24
 _LARGEST = 1 << 56
 
@@ -86,69 +83,6 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return open_[np.lexsort((ids[open_], -scores[open_]))[:k]]
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-
-
-def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], bool, pa.RecordBatch]]:
-    """Cut a sorted batch where width, part or kind of row changes."""
-    keys = np.stack([np.asarray(batch[c]).astype(np.int64) for c in ("width", "part", "asks")])
-    cuts = np.flatnonzero((np.diff(keys) != 0).any(axis=0)) + 1
-    for lo, hi in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
-        if hi > lo:
-            width, part, asks = keys[:, lo]
-            yield (int(width), int(part)), bool(asks), batch.slice(lo, hi - lo)
-
-
-def _answered(vectors: DataFrame, anchors: DataFrame, bound: int, parts: int, schema: str,
-              answer: Callable[[ScoredBlock, dict, np.ndarray], list[tuple]]) -> DataFrame:
-    """Let every anchor meet every block of vectors.
-
-    ``answer`` gets the block, one anchor as a dict and its scores, and returns
-    result rows.
-    """
-    names = [part.split()[0] for part in schema.split(", ")]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, held, block = None, [], None
-        for batch in batches:
-            for found, asks, rows in _stretches(batch):
-                if found != key:
-                    key, held, block = found, [], None
-                if not asks:
-                    held.append(rows)
-                    continue
-                if held:
-                    table = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-                    ids = np.asarray(table["id"])
-                    new = np.r_[True, ids[1:] != ids[:-1]]  # the first row of each id
-                    block = ScoredBlock(ids[new], np.asarray(table["label"])[new],
-                                        _matrix(table["vector"], key[0])[new], bound)
-                    held = []
-                if block is None:
-                    continue
-                step = max(1, _CELLS // len(block.ids))
-                for at in range(0, rows.num_rows, step):
-                    some = rows.slice(at, step)
-                    scores = block.scores(_matrix(some["vector"], key[0]))
-                    plain = some.select(["id", "label", "goals"]).to_pylist()
-                    out = [row for anchor, own in zip(plain, scores, strict=True)
-                           for row in answer(block, anchor, own)]
-                    if out:
-                        yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*out)],
-                                              names=names)
-
-    dealt = vectors.withColumns({
-        "part": F.pmod(F.xxhash64("id"), F.lit(parts)), "asks": F.lit(False),
-        "goals": F.lit(None).cast("array<bigint>")})
-    copies = anchors.withColumns({
-        "part": F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))),
-        "asks": F.lit(True)})
-    return (dealt.unionByName(copies).repartition(parts, "width", "part")
-            .sortWithinPartitions("width", "part", "asks", "id", "label", "vector")
-            .mapInArrow(run, schema))
-
-
 def _top(df: DataFrame, group: list[str], score: str, member: str, k: int) -> DataFrame:
     order = Window.partitionBy(*group).orderBy(F.desc(score), member)
     return df.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -169,13 +103,10 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5,
     id the first by label and vector counts.  Anchors meet vectors of their own
     length only.
     """
-    def usable(df: DataFrame) -> DataFrame:
-        return df.select("id", "label", "vector", F.size("vector").alias("width")).where(
-            "id is not null and label is not null and vector is not null and width > 0")
-
-    vectors = usable(vectors)
-    anchors = (usable(anchors).withColumn("_first", F.row_number().over(
-        Window.partitionBy("id").orderBy("label", "vector"))).where("_first = 1").drop("_first"))
+    vectors = usable(vectors, "label")
+    first = Window.partitionBy("id").orderBy("label", "vector")
+    anchors = (usable(anchors, "label").withColumn("place", F.row_number().over(first))
+               .where("place = 1").drop("place"))
     squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") ** 2)
     n, longest = vectors.unionByName(anchors).agg(F.count("*"), F.max(squares)).first()
     # By Cauchy-Schwarz no score exceeds the largest squared length.
@@ -183,35 +114,45 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5,
     if bound > _LARGEST:
         raise ValueError("components are too large for exact scores")
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    parts = max(-(-n // block), min(cores, -(-n // 256)), 1)
+    parts = part_count(n, block, cores)
 
-    def near(held: ScoredBlock, anchor: dict, scores: np.ndarray) -> list[tuple]:
-        own = np.flatnonzero((held.labels == anchor["label"]) & (held.ids != anchor["id"]))
-        return [(anchor["id"], int(held.ids[i]), int(scores[i]))
-                for i in own[best(scores[own], held.ids[own], positives)]]
+    def prepared(rows: pa.RecordBatch, matrix: np.ndarray) -> ScoredBlock:
+        return ScoredBlock(np.asarray(rows["id"]), np.asarray(rows["label"]), matrix, bound)
+
+    def near(held: ScoredBlock, asking: pa.RecordBatch, matrix: np.ndarray) -> list[tuple]:
+        rows = []
+        for anchor, label, scores in zip(asking["id"].to_pylist(), asking["label"].to_pylist(),
+                                         held.scores(matrix), strict=True):
+            own = np.flatnonzero((held.labels == label) & (held.ids != anchor))
+            rows += [(anchor, int(held.ids[i]), int(scores[i]))
+                     for i in own[best(scores[own], held.ids[own], positives)]]
+        return rows
 
-    found = staged(_top(_answered(
-        vectors, anchors.withColumn("goals", F.lit(None).cast("array<bigint>")), bound, parts,
-        "anchor_id long, positive_id long, positive_score long", near),
-        ["anchor_id"], "positive_score", "positive_id", positives).drop("rank"), "positives")
+    found = staged(_top(meet(
+        vectors, anchors, parts, "anchor_id long, positive_id long, positive_score long",
+        prepared, near), ["anchor_id"], "positive_score", "positive_id", positives)
+        .drop("rank"), "positives")
 
-    def below(held: ScoredBlock, anchor: dict, scores: np.ndarray) -> list[tuple]:
-        others = np.flatnonzero(held.labels != anchor["label"])
-        percent = 100 * scores[others]
+    def below(held: ScoredBlock, asking: pa.RecordBatch, matrix: np.ndarray) -> list[tuple]:
         rows = []
-        for goal in anchor["goals"]:
-            inside = others[(percent >= window[0] * goal) & (percent <= window[1] * goal)]
-            rows += [(anchor["id"], goal, int(held.ids[i]), int(scores[i]))
-                     for i in inside[best(scores[inside], held.ids[inside], negatives)]]
+        for anchor, label, goals, scores in zip(
+                asking["id"].to_pylist(), asking["label"].to_pylist(),
+                asking["goals"].to_pylist(), held.scores(matrix), strict=True):
+            others = np.flatnonzero(held.labels != label)
+            percent = 100 * scores[others]
+            for goal in goals:
+                inside = others[(percent >= window[0] * goal) & (percent <= window[1] * goal)]
+                rows += [(anchor, goal, int(held.ids[i]), int(scores[i]))
+                         for i in inside[best(scores[inside], held.ids[inside], negatives)]]
         return rows
 
     # Positives with equal scores share a window.
     goals = found.groupBy("anchor_id").agg(F.collect_set("positive_score").alias("goals"))
     asking = anchors.join(goals, F.col("id") == F.col("anchor_id")).drop("anchor_id")
-    under = _top(_answered(
-        vectors, asking, bound, parts,
-        "anchor_id long, positive_score long, negative_id long, negative_score long", below),
-        ["anchor_id", "positive_score"], "negative_score", "negative_id", negatives)
+    under = _top(meet(
+        vectors, asking, parts,
+        "anchor_id long, positive_score long, negative_id long, negative_score long",
+        prepared, below), ["anchor_id", "positive_score"], "negative_score", "negative_id", negatives)
     return found.join(under, ["anchor_id", "positive_score"]).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
 

@@ -1,16 +1,14 @@
 """Exact top-k search by inner product over an impact-ordered index.
 
-Every component of a vector is a posting of its dimension, quantised to the
-power of two below its size.  Postings of equal dimension, sign and quantised
-impact form a segment.  Segments are processed in descending impact, a whole
-segment at a time for all queries of a block.  What is left of each vector
-bounds what its score can still change by (Cauchy-Schwarz); only when these
-bounds prove that few vectors can belong to the top k does processing stop.
-Those few are then scored exactly.
-
-Queries meet the index block by block, so the work spreads over
-queries x vectors / block sizes tasks and no task holds more than one block of
-each.
+Every component of a vector is a sum of signed powers of two, and each of them is
+a posting of the component's dimension with that power as its impact.  Postings of
+equal dimension, sign and impact form a segment.  Segments are processed in
+descending impact, a whole segment at a time for all queries at hand.  What is left
+of each vector bounds what its score can still change by (Cauchy-Schwarz) and at
+least halves with every power; only when these bounds prove that few vectors can
+belong to the top k does processing stop.  Those few are then scored exactly.
+
+Each block of vectors is indexed once, and all queries stream past its index.
 """
 
 from __future__ import annotations
@@ -19,9 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from mlweave.llm.blocks import meet, part_count, usable
 from mlweave.tables import load
 
-BLOCK = 1024
+BLOCK = 1 << 14
 ENOUGH = 8
 """Stop once a query has at most this many times k possible members."""
 
@@ -31,22 +30,19 @@ class ImpactIndex:
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
-        size = np.abs(vectors).astype(np.float64)
-        level = np.frexp(size)[1]  # 0 for 0, else 1 + floor(log2(size))
-        impact = np.sign(vectors) * np.ldexp(0.75, level) * (level > 0)
-        rest = size ** 2
-        #: (impact level, segments, norms of what is left after the level)
-        self.levels: list[tuple[int, list[tuple[int, float, np.ndarray]], np.ndarray]] = []
-        for at in range(int(level.max(initial=0)), 0, -1):
+        rest = vectors.astype(np.float64)
+        #: Segments of one impact, and norms of what is left after them.
+        self.levels: list[tuple[list[tuple[int, float, np.ndarray]], np.ndarray]] = []
+        impact = 2.0 ** np.frexp(np.abs(rest).max(initial=0))[1]
+        while rest.any():
             segments = []
-            here = level == at
-            for dim in np.flatnonzero(here.any(axis=0)):
-                for sign in (1, -1):
-                    postings = np.flatnonzero(here[:, dim] & (np.sign(vectors[:, dim]) == sign))
-                    if len(postings):
-                        segments.append((int(dim), sign * float(np.ldexp(0.75, at)), postings))
-            rest = np.where(here, (vectors - impact) ** 2, rest)
-            self.levels.append((at, segments, np.sqrt(rest.sum(axis=1))))
+            for sign in (1, -1):
+                here = sign * rest >= impact / 2
+                segments += [(int(dim), sign * impact, np.flatnonzero(here[:, dim]))
+                             for dim in np.flatnonzero(here.any(axis=0))]
+                rest[here] -= sign * impact
+            self.levels.append((segments, np.sqrt((rest ** 2).sum(axis=1))))
+            impact /= 2
 
     def possible(self, queries: np.ndarray, k: int, barred: np.ndarray) -> np.ndarray:
         """Which vectors (columns) can be among the k best of each query (rows).
@@ -58,7 +54,7 @@ class ImpactIndex:
         norms = np.sqrt((weights ** 2).sum(axis=1)) * (1 + 1e-9)
         can = ~barred
         k = min(k, len(self.vectors))
-        for _, segments, rest in self.levels:
+        for segments, rest in self.levels:
             for dim, impact, postings in segments:
                 scores[postings] += impact * weights[:, dim]
             slack = norms[:, None] * rest[None, :] + 1e-6 * (1 + np.abs(scores.T))
@@ -84,47 +80,30 @@ class ImpactIndex:
         return [np.concatenate(x) for x in zip(*found, strict=True)]
 
 
-def _search(k: int):
-    schema = pa.schema([(c, pa.int64()) for c in ("query_id", "vec_id", "score")])
-
-    def run(table: pa.Table) -> pa.Table:
-        asks = np.asarray(table["is_query"])
-        out = [np.empty(0, np.int64)] * 3
-        if asks.any() and not asks.all():
-            ids = table["id"].to_numpy()
-            flat = table["vector"].combine_chunks().flatten().to_numpy()
-            vectors = flat.reshape(len(ids), -1)
-            out = ImpactIndex(vectors[~asks]).top(vectors[asks], ids[asks], ids[~asks], k)
-        return pa.table([pa.array(c) for c in out], schema=schema)
-    return run
-
-
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, block: int = BLOCK) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query.
 
     Both tables hold ``id`` (long) and ``vector`` (array of long).  Returns
     ``query_id, rank`` (from 1)``, vec_id, score``; ties go to smaller ids.  A
     query is never its own neighbour.  Vectors are compared with queries of
-    their length only; null ids, null and empty vectors take no part.
+    their length only; null ids, null and empty vectors take no part.  Of rows
+    that repeat an id, the one with the smallest vector counts.
     """
-    def usable(df: DataFrame) -> DataFrame:
-        return (df.select("id", "vector", F.size("vector").alias("width"))
-                .where("id is not null and vector is not null and width > 0"))
-
-    vectors, queries = usable(vectors), usable(queries)
-    blocks = max(1, -(-vectors.count() // block))
-    asking = max(1, -(-queries.count() // block))
-
-    def dealt(df: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        return (df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"),
-                                                        F.lit(copies - 1).cast("long")))))
-
-    cells = (dealt(vectors, "part", blocks, "asked", asking).withColumn("is_query", F.lit(False))
-             .unionByName(dealt(queries, "asked", asking, "part", blocks)
-                          .withColumn("is_query", F.lit(True))))
-    found = cells.groupBy("width", "part", "asked").applyInArrow(
-        lambda key, table: _search(k)(table), "query_id long, vec_id long, score long")
+    vectors = usable(vectors)
+    queries = usable(queries).groupBy("id").agg(F.min("vector").alias("vector")) \
+        .withColumn("width", F.size("vector"))
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+
+    def indexed(rows: pa.RecordBatch, matrix: np.ndarray) -> tuple[np.ndarray, ImpactIndex]:
+        return np.asarray(rows["id"]), ImpactIndex(matrix)
+
+    def search(held: tuple[np.ndarray, ImpactIndex], asking: pa.RecordBatch,
+               matrix: np.ndarray) -> list[tuple]:
+        ids, index = held
+        return list(zip(*index.top(matrix, np.asarray(asking["id"]), ids, k), strict=True))
+
+    found = meet(vectors, queries, part_count(vectors.count(), block, cores),
+                 "query_id long, vec_id long, score long", indexed, search)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

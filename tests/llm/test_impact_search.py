@@ -45,6 +45,22 @@ def test_stops_early_only_with_proof():
         assert members[row >= np.sort(row)[-10]].all()
 
 
+def test_few_given_vectors_are_scored_in_full(spark, data_dir):
+    rows = quantised(load(spark, f"{data_dir}/sf0.1", "embeddings"), "vec_id", "embedding")
+    vectors = np.array([r.vector for r in rows.collect()])
+    barred = np.zeros((20, len(vectors)), bool)
+    can = ImpactIndex(vectors).possible(vectors[:20], 10, barred)
+    assert can.sum(axis=1).max() < len(vectors) / 10
+
+
+def test_repeated_ids_count_once(spark):
+    data = [(i, [i % 7, 5 - i % 3]) for i in range(40)]
+    table = spark.createDataFrame([*data, *data, (3, [9, 9]), (10, [8, 8])],
+                                  "id long, vector array<long>")
+    queries = table.where("id % 10 = 0")
+    assert rows(top_k(table, queries, 5)) == brute(data, [d for d in data if d[0] % 10 == 0], 5)
+
+
 def test_whole_table_and_odd_components(spark, sf_small):
     table = load(spark, sf_small, "embeddings")
     data = [(r.vec_id, [math.floor(1024 * x) for x in r.embedding]) for r in table.collect()
