@@ -82,18 +82,18 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.char_length(F.coalesce(F.col(text_col), F.lit(""))).alias("points")),
         "digests")
     hot = staged(_frequent_groups(rows, frequent), "frequent").select(
-        F.col("digest").alias("_digest"), F.col("winner").alias("_winner"))
-    marked = docs.withColumns({
-        "_digest": text_digest(F.col(text_col)),
-        "_order": F.struct((-F.char_length(F.coalesce(F.col(text_col), F.lit("")))).alias("less"),
-                           F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"))})
+        "digest", "winner")
+    # The rows travel as one column, so their own columns may have any names.
+    marked = docs.select(
+        F.struct("*").alias("row"), text_digest(F.col(text_col)).alias("digest"),
+        F.struct((-F.char_length(F.coalesce(F.col(text_col), F.lit("")))).alias("less"),
+                 F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id")).alias("order"))
     # Losers of frequent groups go before the shuffle; winners and all others
     # meet their equals in it.
-    open_rows = (marked.join(F.broadcast(hot), "_digest", "left")
-                 .where("_winner is null or _winner = _order"))
-    place = F.row_number().over(Window.partitionBy("_digest").orderBy("_order"))
-    return (open_rows.withColumn("_place", place).where("_place = 1")
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    open_rows = (marked.join(F.broadcast(hot), "digest", "left")
+                 .where("winner is null or winner = `order`"))
+    place = F.row_number().over(Window.partitionBy("digest").orderBy("order"))
+    return open_rows.withColumn("place", place).where("place = 1").select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -131,7 +131,7 @@ def train_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                           F.col(f"`{lang_col}`").alias("lang"))
               .where("id is not null and lang is not null and text is not null"))
     shares = usable.groupBy("lang").agg(F.count("*").alias("n"))
-    chance = (F.pmod(F.xxhash64("id"), F.lit(1 << 40)) + 1) * F.col("n")
+    chance = (F.pmod(F.xxhash64("id"), F.lit(1 << 40)) + 1).cast("double") * F.col("n")
     chosen = (usable.select("id", "lang").join(shares, "lang").orderBy(chance, "id", "lang")
               .limit(sample).select(F.col("id").alias("chosen"), F.col("lang").alias("named")))
 

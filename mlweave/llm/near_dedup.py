@@ -192,9 +192,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates."""
+    own = "gone"
+    while own in map(str.lower, docs.columns):
+        own += "_"
     gone = (near_duplicates(docs, id_col, text_col, width, percent).where("not kept")
-            .select(F.col("doc_id").alias("_gone")))
-    return docs.join(gone, F.col(f"`{id_col}`") == F.col("_gone"), "left_anti")
+            .select(F.col("doc_id").alias(own)))
+    return docs.join(gone, F.col(f"`{id_col}`") == F.col(own), "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

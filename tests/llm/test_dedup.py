@@ -148,3 +148,15 @@ def test_components_of_a_long_chain(spark):
     other = spark.createDataFrame([(1000, 900), (900, 1000), (7, 7), (None, 3)], "a long, b long")
     got = {r.id: r.component_id for r in connected_components(chain.union(other)).collect()}
     assert got == {**dict.fromkeys(range(1, 301), 1), 900: 900, 1000: 900}
+
+
+def test_columns_of_any_name_stay_as_they_are(spark):
+    names = ["digest", "order", "place", "winner", "row", "gone", "_gone", "_digest"]
+    text = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame(
+        [(i, t, *[f"{n}{i}" for n in names]) for i, t in enumerate([text, text + " ", "else", None])],
+        "doc_id long, text string, " + ", ".join(f"`{n}` string" for n in names))
+    for drop, kept in ((drop_duplicates, {1, 2, 3}), (drop_near_duplicates, {0, 2, 3})):
+        out = drop(docs)
+        assert out.columns == docs.columns
+        assert set(out.collect()) == {r for r in docs.collect() if r.doc_id in kept}

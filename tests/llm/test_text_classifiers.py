@@ -86,3 +86,9 @@ def test_distant_texts_are_rejected():
     counts = np.stack(list(language._rows(pa.array([*texts, "zzqx " * 40]))))
     model = language.fit_languages(counts[:-1], ["en"] * 40)
     assert [r[2] for r in model.classify(counts[[0, -1]])] == [False, True]
+
+
+def test_training_texts_are_drawn_from_millions_of_one_language(spark):
+    many = spark.range(9_000_000).selectExpr("id as doc_id", "'ab cd' as text", "'en' as lang")
+    model = language.train_languages(many, sample=20)
+    assert set(model.languages) == {"en"}
