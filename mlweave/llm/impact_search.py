@@ -3,7 +3,7 @@
 Every component of a vector is a sum of signed powers of two, and each of them is
 a posting of the component's dimension with that power as its impact.  Postings of
 equal dimension, sign and impact form a segment.  Segments are processed in
-descending impact, a whole segment at a time for all queries at hand.  What is left
+descending impact, those of one impact together for all queries at hand.  What is left
 of each vector bounds what its score can still change by (Cauchy-Schwarz) and at
 least halves with every power; only when these bounds prove that few vectors can
 belong to the top k does processing stop.  Those few are then scored exactly.
@@ -31,17 +31,15 @@ class ImpactIndex:
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
         rest = vectors.astype(np.float64)
-        #: Segments of one impact, and norms of what is left after them.
-        self.levels: list[tuple[list[tuple[int, float, np.ndarray]], np.ndarray]] = []
+        #: Impact, segments of that impact (a signed column for each dimension)
+        #: and norms of what is left after them.
+        self.levels: list[tuple[float, np.ndarray, np.ndarray]] = []
         impact = 2.0 ** np.frexp(np.abs(rest).max(initial=0))[1]
         while rest.any():
-            segments = []
-            for sign in (1, -1):
-                here = sign * rest >= impact / 2
-                segments += [(int(dim), sign * impact, np.flatnonzero(here[:, dim]))
-                             for dim in np.flatnonzero(here.any(axis=0))]
-                rest[here] -= sign * impact
-            self.levels.append((segments, np.sqrt((rest ** 2).sum(axis=1))))
+            segments = np.sign(rest) * (np.abs(rest) >= impact / 2)
+            rest -= impact * segments
+            self.levels.append((impact, segments.astype(np.int8),
+                                np.sqrt((rest ** 2).sum(axis=1))))
             impact /= 2
 
     def possible(self, queries: np.ndarray, k: int, barred: np.ndarray) -> np.ndarray:
@@ -54,9 +52,8 @@ class ImpactIndex:
         norms = np.sqrt((weights ** 2).sum(axis=1)) * (1 + 1e-9)
         can = ~barred
         k = min(k, len(self.vectors))
-        for segments, rest in self.levels:
-            for dim, impact, postings in segments:
-                scores[postings] += impact * weights[:, dim]
+        for impact, segments, rest in self.levels:
+            scores += segments @ (impact * weights.T)
             slack = norms[:, None] * rest[None, :] + 1e-6 * (1 + np.abs(scores.T))
             low = np.where(barred, -np.inf, scores.T - slack)
             kth = -np.partition(-low, k - 1, axis=1)[:, k - 1]
