@@ -22,7 +22,8 @@ BUCKETS = 1 << 16
 TRUSTED = 20_000
 """At most so many labelled texts stand for the trusted kind."""
 WIDTH = 1
-"""Most words in a run; pairs told no more texts apart here and double the work."""
+"""Most words in a run; pairs tell a few more texts apart and take half as much time
+again."""
 PRIOR = 3
 """Both multinomials start from so many features in every bucket, so that rare
 words say little."""
