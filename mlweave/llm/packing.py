@@ -31,8 +31,9 @@ CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 REMEMBERED = 200_000
-#: Small Latin letters, which no normalisation changes, and closing punctuation.
-_PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,;:!?]*)")
+#: Latin letters, which normalisation only makes small, and closing ASCII signs but
+#: for the apostrophe, which may start a piece of its own.
+_PLAIN_WORD = re.compile(r"([a-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 class WordEncoder:
@@ -40,8 +41,8 @@ class WordEncoder:
     case, which therefore encodes each word by itself.  Words seen before are
     not encoded again: the last ``REMEMBERED`` new ones and those before them.
     Plain words go straight to the tokenizer's merges, which see letters and
-    punctuation apart; all others take its full way.  Ids are little-endian
-    unsigned 32-bit integers."""
+    punctuation apart, so that both are remembered by themselves; all others take
+    the tokenizer's full way.  Ids are little-endian unsigned 32-bit integers."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -51,22 +52,38 @@ class WordEncoder:
         self.merges = self.tokenizer.model
         self.written = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0]
                         for c in map(chr, range(0xDF, 0x100)) if c != "÷"}
+        self.packed = [struct.pack("<I", k) for k in range(self.tokenizer.get_vocab_size())]
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def _encode_new(self, words: list[bytes]) -> dict[bytes, bytes]:
-        ids, others = {}, []
+    def _merged(self, part: str, fresh: dict[bytes, bytes]) -> bytes:
+        """Ids of letters or of punctuation, which are added to ``fresh`` if new."""
+        key = part.encode()
+        ids = self.known.get(key) or fresh.get(key) or self.older.get(key)
+        if ids is None:
+            written = part if part.isascii() else part.lower().translate(self.written)
+            ids = b"".join([self.packed[t.id] for t in self.merges.tokenize(written)])
+        fresh[key] = ids
+        return ids
+
+    def _encode_new(self, words: list[bytes], fresh: dict[bytes, bytes]) -> None:
+        """Add the words' ids to ``fresh``."""
+        others = []
         for word in words:
             plain = _PLAIN_WORD.fullmatch(word.decode())
-            if plain:
-                ids[word] = [t.id for part in plain.groups() if part
-                             for t in self.merges.tokenize(part.translate(self.written))]
-            else:
+            if plain is None:
                 others.append(word)
+                continue
+            letters, signs = plain.groups()
+            ids = self._merged(letters, fresh)
+            if signs:
+                fresh[word] = ids + self._merged(signs, fresh)
+            else:
+                fresh[word] = ids
         encoded = self.tokenizer.encode_batch_fast([word.decode() for word in others],
                                                    add_special_tokens=False)
-        ids |= zip(others, (e.ids for e in encoded), strict=True)
-        return {word: struct.pack(f"<{len(some)}I", *some) for word, some in ids.items()}
+        for word, some in zip(others, encoded, strict=True):
+            fresh[word] = b"".join([self.packed[k] for k in some.ids])
 
     def encode_all(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each text, which is given in UTF-8."""
@@ -75,7 +92,7 @@ class WordEncoder:
         gaps = [[k for k, ids in enumerate(some) if ids is None] for some in found]
         unknown = {some[k] for some, open_ in zip(words, gaps, strict=True) for k in open_}
         fresh = {word: self.older[word] for word in unknown if word in self.older}
-        fresh |= self._encode_new(list(unknown - fresh.keys()))
+        self._encode_new(list(unknown - fresh.keys()), fresh)
         for some, ids, open_ in zip(words, found, gaps, strict=True):
             for k in open_:
                 ids[k] = fresh[some[k]]

@@ -86,7 +86,9 @@ def test_words_are_encoded_as_in_their_text(library):
     with open(tokenizer_file(), encoding="utf-8") as file:
         encoder = WordEncoder(file.read())
     texts = ["İstanbul ΣΑΣ ΑΣ. éÉ", "a\x1cb\x85c d 'S 's don't", " lead  trail ", "12 345,6",
-             "straße, über; niño... ÀÉ,ÿ! a÷b e\u0301te, thonlyingnt?!"]
+             "straße, über; niño... ÀÉ,ÿ! a÷b e\u0301te, thonlyingnt?!",
+             " ".join(f"be{chr(letter)}{chr(sign)}{chr(sign)}) {chr(letter)}{chr(sign)}x"
+                      for letter in range(0xC0, 0x100) for sign in range(0x21, 0x7F))]
     for text, ids in zip(texts, encoder.encode_all([t.encode() for t in texts]), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(
             text, add_special_tokens=False).ids
