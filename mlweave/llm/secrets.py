@@ -2,10 +2,12 @@
 
 The patterns find assigned credentials, cloud access keys and long hexadecimal
 strings; their spans always stay.  Looser wording (``DB_PASS``, ``passphrase is``,
-``aws_secret_access_key``, ``Authorization: Bearer``) gives further candidate values.  Their guess cost
-decides: the cheapest way to put a value together from common words, dates,
-repeats, keyboard walks and single characters, found by dynamic programming.  A
-value that no such plan makes cheap is a secret.
+``aws_secret_access_key``, ``Authorization: Bearer``), also in German, French and
+Spanish, gives further candidate values, and the whole of values that a pattern
+leaves at their first sign.  Their guess cost decides: the cheapest way to put a
+value together from common words, dates, repeats, keyboard walks and single
+characters, found by dynamic programming.  A value that no such plan makes cheap
+is a secret.
 """
 
 from __future__ import annotations
@@ -49,6 +51,14 @@ COMMON_WORDS = (
     "change enter type choose remember forget update create delete protect "
     "ing ion tion sion ment able ible ness less ful ous ive ity ary ory ent ant ence ance ated ised "
     "ized ters est pre pro con com dis mis per sub inter under ver").split()
+#: The same in German, French and Spanish, without accents.
+FOREIGN_WORDS = (
+    "passwort kennwort hallo schatz geheim sommer winter fruhling herbst liebe fussball berlin "
+    "sonne ist nicht das der die ein eine und falsch richtig hier "
+    "motdepasse bonjour soleil amour azerty ete hiver printemps automne chouchou marseille "
+    "doudou est pas les des une incorrect ici "
+    "contrasena hola amor tequiero secreto verano invierno primavera otono estrella futbol "
+    "barcelona madrid gato son los las una aqui").split()
 #: Neighbouring keys, row by row.
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 
@@ -57,19 +67,23 @@ _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CONTEXT = re.compile(
-    r"""(?:(?ai:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_ -]?key|credentials?|bearer)|"""
-    r"""(?P<loose>(?ai:key|pass)(?![a-z])))[A-Za-z0-9_-]{0,40}["'\]]{0,2}\s{0,3}"""
-    r"""(?:[:=]{1,2}>?|->|(?P<prose>\b(?:is|was)\b:?)|(?<=[Bb]earer)\s)\s{0,3}["'`]?"""
+    r"""(?:(?ai:pass(?:word|wort|wd|phrase|code)|kennwort|mot de passe|contrase(?:ñ|Ñ|n)a|"""
+    r"""pwd|secret|token|api[_ -]?key|credentials?|bearer)|"""
+    r"""(?P<loose>(?ai:key|pass|schlüssel|clé|clave)(?![a-z])))[A-Za-z0-9_-]{0,40}["'\]]{0,2}\s{0,3}"""
+    r"""(?:[:=]{1,2}>?|->|(?P<prose>\b(?:is|was|ist|war|lautet|est|était|es|era)\b:?)|"""
+    r"""(?<=[Bb]earer)\s)\s{0,3}["'`]?"""
     r"""(?P<value>[^\s"'`<>,;]{6,})""")
 #: Ordinary words and names made of them.
 _WORDS = re.compile(r"[A-Za-z][a-z]*(?:[._-][a-z]+)*[^A-Za-z0-9]?")
-_TRIGGERS = (b"pass", b"pwd", b"secret", b"token", b"key", b"credential", b"bearer")
+_TRIGGERS = (b"pass", b"pwd", b"secret", b"token", b"key", b"credential", b"bearer", b"kennwort",
+             b"contrase", *(w.encode() for w in ("schlüssel", "clé", "clave")))
 _DATE = re.compile(r"(?:(?:19|20)\d\d[-/.]?[01]?\d[-/.]?[0-3]?\d|[0-3]?\d[-/.][01]?\d[-/.]"
                    r"(?:19|20)?\d\d|(?:19|20)\d\d)")
 _REPEAT = re.compile(r"(.{1,8}?)\1+", re.DOTALL)
-_WORD_BITS = {w: math.log2(k + 2) for k, w in enumerate(COMMON_WORDS)}
-_LONGEST = max(map(len, COMMON_WORDS))
-_PLAIN = str.maketrans("430157$@", "aeoistsa")
+_WORD_BITS = {w: math.log2(k + 2) for words in (FOREIGN_WORDS, COMMON_WORDS)
+              for k, w in enumerate(words)}
+_LONGEST = max(map(len, _WORD_BITS))
+_PLAIN = str.maketrans("430157$@äöüàâçéèêëîïôûùáíóúñ", "aeoistsaaouaaceeeeiiouuaioun")
 _SIDE = {frozenset(pair) for row in KEY_ROWS for pair in zip(row, row[1:], strict=False)}
 
 
@@ -83,7 +97,7 @@ def _char_bits(char: str) -> float:
 
 def _steps(value: str) -> list[list[tuple[int, float]]]:
     """For every position the segments that end there: start and bits."""
-    small = value.lower() if value.isascii() else value
+    small = "".join([c.lower() if len(c.lower()) == 1 else c for c in value])
     plain = small.translate(_PLAIN)
     ends: list[list[tuple[int, float]]] = [[] for _ in range(len(value) + 1)]
     for end in range(3, len(value) + 1):
@@ -125,6 +139,13 @@ def _hard(found: re.Match[str]) -> float:
     return bits if bits >= (WORD_BITS if doubtful else HARD_BITS) else 0.0
 
 
+def _reaches_further(span: Span, base: list[Span], text: str) -> bool:
+    """Whether a span goes on behind the patterns' spans that it touches, by more
+    than closing brackets."""
+    touched = [b.end for b in base if b.start < span.end and span.start < b.end]
+    return not touched or bool(text[max(touched):span.end].strip(")]}"))
+
+
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """The patterns' spans of a text, and those that guess cost adds."""
     base = [Span(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
@@ -136,7 +157,7 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     base += [Span(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
     more = [(bits, Span(m.start("value"), 3, m.end("value"))) for m in _CONTEXT.finditer(text)
             if (bits := _hard(m))]
-    return base, apart(more, base)
+    return base, apart([x for x in more if _reaches_further(x[1], base, text)], [])
 
 
 def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -176,6 +176,44 @@ def test_names_around_a_trigger_word_give_candidates(before):
     assert secrets.find_secrets(f"{before}{value}' x")[1] == [Span(len(before), 3, len(before + value))]
 
 
+def test_a_password_is_covered_to_its_end():
+    """The credentials are made up for the test."""
+    base, more = secrets.find_secrets("password=x7Gk99!pQz2Lm ok")
+    assert (base, more) == ([Span(0, 0, 15)], [Span(9, 3, 22)])
+    assert secrets.find_secrets("(password=x7Gk99pQz2Lm)")[1] == []
+    assert secrets.find_secrets("password=Summer2024!")[1] == []
+
+
+@pytest.mark.parametrize("before", [
+    "Passwort: ", "Das Kennwort lautet ", "Mot de passe : ", "La contraseña es ", "CONTRASEÑA=",
+    "API-Schlüssel = ", "clé : ", "clave: "])
+def test_names_in_other_languages_give_candidates(before):
+    """The credential is made up for the test."""
+    assert secrets.find_secrets(f"{before}x7Gk9!pQz2Lm.")[1] == [Span(len(before), 3, len(before) + 13)]
+    for easy in ("Sommer2024", "Frühling2024!", "contraseña1", "Été2023"):
+        assert secrets.find_secrets(f"{before}{easy}")[1] == []
+
+
+def brute_guess_bits(value):
+    """The cheapest of all ways to cut a value into segments."""
+    steps = secrets._steps(value)
+
+    def ways(end):
+        if end == 0:
+            yield 0.0
+            return
+        yield from (w + secrets._char_bits(value[end - 1]) for w in ways(end - 1))
+        for start, bits in steps[end]:
+            yield from (w + bits + 1 for w in ways(start))
+    return min(ways(len(value)))
+
+
+@settings(max_examples=200, deadline=None)
+@given(value=st.text(alphabet="pas1wordqe!", max_size=12))
+def test_guess_cost_is_the_least_of_all_segmentations(value):
+    assert secrets.guess_bits(value) == pytest.approx(brute_guess_bits(value))
+
+
 def test_harmless_values_of_named_keys_are_left():
     for text in ("primary_key = customer_id", "Key: Wednesday", "the token is optional", "monkey: bananas",
                  'SECRET_KEY = os.environ["SECRET_KEY"]', "the password was shared", "DB_PASS=changeme"):
