@@ -3,12 +3,13 @@
 The patterns find e-mail addresses, IP addresses, payment card numbers and
 international phone numbers.  Their spans always stay.  A bidirectional LSTM
 with CRF transitions, trained on the patterns' own spans in a bounded sample of
-the documents and on rewritten forms of them (spaced or bracketed signs, phone
-numbers without a country code), adds what is written differently.
+the documents and on rewritten forms of them (spaced or bracketed signs, signs in
+words as in ``name at host dot com``, phone numbers without a country code), adds
+what is written differently.
 
-A span holds at least one digit or ``@``.  Windows are therefore read wherever
-such a character lies outside the patterns' spans; all other text cannot hold a
-further span.  Windows overlap by half.  Where they do, the label probabilities
+A span holds at least one digit, ``@`` or ``dot`` as a word.  Windows are therefore
+read wherever one of these lies outside the patterns' spans; all other text cannot
+hold a further span.  Windows overlap by half.  Where they do, the label probabilities
 of a character are averaged, the more central window counting more, and spans are
 read off the joined text.  A span that runs into the rim of what was read has the
 next windows read as well, so its length and place do not matter.
@@ -33,8 +34,14 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE_DOCS = 4000
 """Documents whose spans train the tagger, chosen by a hash of their id."""
 SAMPLE_WINDOWS = 6000
+WINDOWS_A_DOC = 8
+"""Training windows of one document, so that no document fills the sample."""
+CHARS_AT_ONCE = 4_000_000
+"""Texts are read together up to this many characters; a longer one by itself."""
 STEPS = 200
 SURE = 0.95
+FAIR = 0.8
+"""Enough for what is also built like an address."""
 RIM = (WINDOW - STRIDE) // 2
 """Characters at the ends of a window that are more central in the next one."""
 
@@ -45,7 +52,14 @@ _HOST_REST = re.compile(r"(?:[.-]?[A-Za-z0-9]+)+")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_SIGNAL = re.compile(r"[0-9@]+")
+_DOT = re.compile(r"(?<=[ (\[{])(?ai:dot)(?=[ )\]}])")
+_SIGNAL = re.compile(f"[0-9@]+|{_DOT.pattern}")
+#: An address with its signs in words.
+_IN_WORDS = re.compile(r"[A-Za-z0-9._%+-]{1,64}+(?: ?[(\[{] ?(?ai:at|@) ?[)\]}] ?| (?ai:at|@) |@)"
+                       r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*"
+                       r"(?:(?: ?[(\[{] ?(?ai:dot) ?[)\]}] ?| (?ai:dot) |\.)[A-Za-z0-9-]+)+")
+ADDRESS = 320
+"""Most characters of an e-mail address on either side of its tagged part."""
 #: Weight of each place of a window.
 _CENTRAL = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1))[:, None] ** 2.0
 
@@ -108,6 +122,15 @@ class Finder:
 
     def find(self, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
         """For each text the patterns' spans and those that the tagger adds."""
+        out, first, held = [], 0, 0
+        for k, text in enumerate(texts):
+            if held and held + len(text) > CHARS_AT_ONCE:
+                out += self._find_together(texts[first:k])
+                first, held = k, 0
+            held += len(text)
+        return out + self._find_together(texts[first:])
+
+    def _find_together(self, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
         base = [pattern_spans(t) for t in texts]
         read: list[dict[int, np.ndarray]] = [{} for _ in texts]
         where = [(k, at) for k, text in enumerate(texts) for at in _windows(text, base[k])
@@ -129,7 +152,13 @@ class Finder:
 
 
 def _whole_address(text: str, start: int, end: int) -> tuple[int, int]:
-    """An address does not begin at its sign, nor begin or end within a word."""
+    """An address does not begin at its sign, nor begin or end within a word.  One
+    with its signs in words has a name, ``at`` and a host; otherwise it is empty."""
+    if not set("@.").intersection(text[start:end]) or _DOT.search(text, start, end):
+        for m in _IN_WORDS.finditer(text, max(0, start - ADDRESS), end + ADDRESS):
+            if m.start() < end and start < m.end():
+                return m.span()
+        return start, start
     if text[start] in " ([{@":
         while start and text[start - 1] in " ([{":
             start -= 1
@@ -167,15 +196,18 @@ def _tagged(text: str, read: dict[int, np.ndarray]) -> tuple[list[tuple[float, S
                 more.update(range(max(0, low - count * STRIDE), low, STRIDE))
             if high < len(text) and b > high - low - RIM:
                 more.update(range(at + STRIDE, min(at + (count + 1) * STRIDE, len(text)), STRIDE))
-            own = text[low + a:low + b]
             # The ends are less sure than the rest, so they do not count.
             sure = float(np.median(chance[a:b, labels[a]]))
-            if sure >= SURE and len(own) >= 7 and _SIGNAL.search(own):
-                start, end = low + a, low + b
-                if labels[a] == 1:
-                    start, end = _whole_address(text, start, end)
-                elif number := _DIGITS.match(text, end - 1):
-                    end = number.end()
+            start, end = low + a, low + b
+            if sure < FAIR:
+                continue
+            if labels[a] == 1:
+                start, end = _whole_address(text, start, end)
+            elif number := _DIGITS.match(text, end - 1):
+                end = number.end()
+            own = text[start:end]
+            if len(own) >= 7 and _SIGNAL.search(own) and (
+                    sure >= SURE or labels[a] == 1 and _IN_WORDS.fullmatch(own)):
                 out.append((sure, Span(start, int(labels[a]) - 1, end)))
     return out, sorted(more - read.keys())
 
@@ -183,7 +215,10 @@ def _tagged(text: str, read: dict[int, np.ndarray]) -> tuple[list[tuple[float, S
 def rewritten(value: str, kind: int, turn: int) -> str:
     """Another way to write a value that the patterns miss."""
     if kind == 0:
-        return value.replace("@", (" @ ", "(@)", "[@]")[turn % 3])
+        name, host = value.split("@", 1)
+        sign, dot = ((" @ ", "."), ("(@)", "."), ("[@]", "."), (" at ", " dot "),
+                     (" [at] ", " [dot] "), ("(at)", "(dot)"))[turn % 6]
+        return name + sign + host.replace(".", dot)
     if kind == 1:
         return value.replace(".", ("[.]", "(.)", " . ")[turn % 3])
     if kind == 3:
@@ -194,11 +229,15 @@ def rewritten(value: str, kind: int, turn: int) -> str:
 
 
 def lengthened(address: str, words: list[str], rng: np.random.Generator) -> str:
-    """An e-mail address with more parts around its sign, made of ``words``."""
+    """An e-mail address with more parts around its sign, made of ``words``, or
+    with words only."""
     def parts(most: int) -> str:
         return "".join(words[int(rng.integers(len(words)))] + ".-"[int(rng.integers(2))]
                        for _ in range(int(rng.integers(most))))
     name, host = address.split("@", 1)
+    if words and not rng.integers(3):
+        one, two = (words[int(k)] for k in rng.integers(len(words), size=2))
+        return f"{one}@{two}.{host.rsplit('.', 1)[1]}"
     return f"{parts(4)}{name}@{parts(7)}{host}" if words else address
 
 
@@ -215,8 +254,8 @@ def training_windows(text: str, seed: int) -> list[tuple[str, bytes]]:
         value = text[span.start:span.end]
         if span.order == 0 and rng.integers(2):
             value = lengthened(value, words, rng)
-        if n % 2 or len(value) > span.end - span.start:
-            value = rewritten(value, span.order, int(rng.integers(3)))
+        if n % 2 or value != text[span.start:span.end]:
+            value = rewritten(value, span.order, int(rng.integers(6)))
         parts += [text[at:span.start], value]
         labels += [bytes(span.start - at), bytes([span.order + 1]) * len(value)]
         at = span.end
@@ -225,7 +264,7 @@ def training_windows(text: str, seed: int) -> list[tuple[str, bytes]]:
     for m in _SIGNAL.finditer(whole):
         if not out or m.start() >= out[-1][0] + WINDOW:
             out.append((max(0, m.start() - int(rng.integers(WINDOW - 8))),))
-    return [(whole[a:a + WINDOW], marks[a:a + WINDOW].ljust(WINDOW, b"\0")) for (a,) in out[:8]]
+    return [(whole[a:a + WINDOW], marks[a:a + WINDOW].ljust(WINDOW, b"\0")) for (a,) in out[:WINDOWS_A_DOC]]
 
 
 def train_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -97,6 +97,31 @@ def test_long_addresses_are_found_at_every_place(tagger):
     assert found.count([address]) >= 90
 
 
+def test_addresses_in_words_are_found(tagger):
+    """The addresses are made up for the test."""
+    finder = personal_data.Finder(tagger)
+    words = "and the other thing was on their way to the house of reth "
+    for address in ("name at host dot com", "jane.doe at example dot com", "anna[at]web[dot]de",
+                    "maria.lopez [at] uni-koeln [dot] de"):
+        texts = [f"{words[k:]}{address} {words}" for k in range(48)]
+        found = [[t[s.start:s.end] for s in added] for t, (_, added) in
+                 zip(texts, finder.find(texts), strict=True)]
+        assert found.count([address]) >= 44
+    for text in ("She looked at the polka dot dress and the dot on the map.",
+                 "At this point the dot product of a and b is at most one."):
+        assert finder.find([text]) == [([], [])]
+
+
+def test_long_texts_full_of_numbers(tagger, monkeypatch):
+    """Texts are read in parts, with the same result as one by one."""
+    monkeypatch.setattr(personal_data, "CHARS_AT_ONCE", 3000)
+    finder = personal_data.Finder(tagger)
+    texts = ["", "row 17 has 4 of 9 items, " * 400 + "call (321) 555-7713 now", "a 1", "b 2 " * 500, ""]
+    found = finder.find(texts)
+    assert found == [finder.find([t])[0] for t in texts]
+    assert any(texts[1][s.start:s.end] == "(321) 555-7713" for s in found[1][1])
+
+
 def test_windows_are_joined_to_one_span():
     class Signs:
         """Labels ``x``, brackets and ``@`` as an address."""
