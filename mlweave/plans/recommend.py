@@ -104,13 +104,16 @@ def judged(model: ALSModel, train: DataFrame, test: DataFrame, k: int = 10,
     user's ``k`` best items outside the training pairs, over users with a scored
     pair of ``relevant_from`` or more.
     """
-    scored = als.predict(model, test)
-    n, mse = scored.agg(F.count(F.lit(1)), mean_squared_error("rating")).first()
-    relevant = scored.where(F.col("rating") >= relevant_from).select("user", "item")
-    top = top_unseen(model, train.select("user", "item"), k).select("user", "item")
-    hits = relevant.join(top.withColumn("hit", F.lit(1)), ["user", "item"], "left")
-    precision = hits.groupBy("user").agg(F.count("hit").alias("hits")).agg(
-        F.avg(F.col("hits") / k)).first()[0]
+    scored = als.predict(model, test).select("user", "item", "rating", "prediction").persist()
+    try:
+        n, mse = scored.agg(F.count(F.lit(1)), mean_squared_error("rating")).first()
+        relevant = scored.where(F.col("rating") >= relevant_from)
+        hits = top_unseen(model, train.select("user", "item"), k, among=relevant).select(
+            "user", "item", F.lit(1).alias("hit"))
+        precision = relevant.join(hits, ["user", "item"], "left").groupBy("user").agg(
+            F.count("hit").alias("hits")).agg(F.avg(F.col("hits") / k)).first()[0]
+    finally:
+        scored.unpersist()
     return n, mse, precision
 
 

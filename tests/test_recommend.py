@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,11 +84,38 @@ def test_unseen_movies_equal_brute_force(spark):
                 got[r.user].append((r.item, r.score))
             want = {u: _best(v, chosen, seen[u], 10) for u, v in users.items()}
             assert got == {u: best for u, best in want.items() if best}
+        # The places of given pairs, found without the lists.
+        given = als.predict(model, spark.createDataFrame(
+            [(u, i) for u in users for i in items if i not in seen[u]], "user int, item int"))
+        for left_out, without in ((pairs, seen), (None, defaultdict(set))):
+            places = top_unseen(model, left_out, 4, None, block, given).collect()
+            want = {(u, i): (at, score) for u, v in users.items() for at, (i, score) in
+                    enumerate(_best(v, items, without[u], 4), 1) if i not in seen[u]}
+            assert {(r.user, r.item): (r["rank"], r.score) for r in places} == want
     assert 0 < len(_best(users[1], items, seen[1], 10)) < 10
     one = top_unseen(model, pairs, 1).first()
     assert one.score == als.predict_pair(model, one.user, one.item)
 
 
+def test_few_scores_decide_whether_pairs_are_on_the_lists(monkeypatch):
+    from mlweave.operators import unseen
+    rng = np.random.default_rng(3)
+    items, own = rng.normal(size=(50_000, 4)).astype("f4"), rng.normal(size=(40, 4)).astype("f4")
+    cells, scores = [], unseen.scores
+    monkeypatch.setattr(unseen, "scores", lambda a, b: cells.append(len(a) * len(b)) or scores(a, b))
+    # Made-up users with five random movies each.
+    wanted = rng.integers(0, len(items), (40, 5))
+    given = np.stack([scores(own[u:u + 1], items[w])[0] for u, w in enumerate(wanted)])
+    batch = pa.record_batch({
+        "user": pa.array(range(40), pa.int32()), "features": own.tolist(),
+        "items": wanted.tolist(), "scores": given.astype(float).tolist(),
+        "seen": pa.nulls(40, pa.list_(pa.int64()))})
+    found = pa.Table.from_batches(unseen._places(np.arange(len(items)), items, 10)([batch]))
+    ranks = (scores(own, items)[:, None, :] > given[:, :, None]).sum(2).ravel()
+    assert found["before"].to_pylist() == np.minimum(ranks, 10).tolist()
+    assert sum(cells) < 40 * len(items) / 4
+
+
 def test_every_account_gets_unseen_movies(spark, data_dir, tmp_path):
     source = f"{data_dir}/odd"
     out = str(tmp_path / "published")
