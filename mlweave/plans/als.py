@@ -24,6 +24,7 @@ from mlweave.operators.current import current_ratings, current_snapshot
 from mlweave.operators.full_ranking import full_lists
 from mlweave.operators.metrics import ranking_metrics
 from mlweave.operators.split import mark_test
+from mlweave.operators.unseen import top_unseen
 from mlweave.session import new_run_dir, work_root
 from mlweave.sinks import models as model_io
 from mlweave.sinks.reports import number_text
@@ -204,6 +205,21 @@ def ranked_lists(model: ALSModel, k: int, n_items: int | None = None
     return _sorted_items(clear.unionByName(full), k)
 
 
+def top_k_quality(model: ALSModel, codes: IdCodes, relevant: DataFrame, k: int) -> dict:
+    """Precision and recall at ``k`` of every user's ``k`` best items, for the
+    ``relevant`` pairs (user_id, movie_id) of users that the model knows.
+
+    Only the relevant pairs on the lists are hits, so they alone are placed
+    (``among``) instead of ranking all movies for all users.
+    """
+    known = predict(model, codes.encode(relevant).where("user is not null and item is not null"))
+    hits = codes.decode_ranks(top_unseen(model, None, k, among=known).select(
+        F.col("user").cast("bigint").alias("user_id"),
+        F.col("item").cast("bigint").alias("movie_id"), "score", "rank"))
+    ranked_users = codes.decode_factors(model)[0].select(F.col("id").alias("user_id"))
+    return ranking_metrics(hits, relevant.join(ranked_users, "user_id"), k)
+
+
 def explode_ranks(lists: DataFrame) -> DataFrame:
     """One row per (user, item) with its 1-based rank."""
     return lists.select(F.col("user").cast("bigint").alias("user_id"),
@@ -342,11 +358,9 @@ def als_ranking_metrics(spark: SparkSession, source_dir: str, k: int = 10,
 
     Current pairs are split by hash (as in the holdout job); the model is
     fitted on the training part, and a test pair rated ``relevant_from`` or
-    more is a relevant item of its user.  Hits come from joining the top-k
-    rows to the relevant pairs, and every count is a grouped aggregate, so
-    no user's items are gathered into one array.  Averages run over users
-    with at least one relevant test item; candidates include movies the user
-    rated in training, as the ranking jobs do.
+    more is a relevant item of its user.  Averages run over users with at
+    least one relevant test item; candidates include movies the user rated in
+    training, as the ranking jobs do.
     """
     ratings = tables.load(spark, source_dir, "ratings")
     cur = current_ratings(ratings).select("user_id", "movie_id", "rating")
@@ -356,13 +370,11 @@ def als_ranking_metrics(spark: SparkSession, source_dir: str, k: int = 10,
         train = codes.encode(marked.where(~F.col("in_test"))).select(
             "user", "item", "rating")
         model = fit(train, params)
-        top = codes.decode_ranks(explode_ranks(ranked_lists(model, k)))
         relevant = marked.where(F.col("in_test")
                                 & (F.col("rating") >= relevant_from)) \
             .select("user_id", "movie_id")
         # Users the model cannot rank (not in training) are left out.
-        ranked_users = top.select("user_id").distinct()
-        result = ranking_metrics(top, relevant.join(ranked_users, "user_id"), k)
+        result = top_k_quality(model, codes, relevant, k)
     finally:
         marked.unpersist()
     return spark.createDataFrame(
@@ -409,9 +421,7 @@ def als_implicit_comparison(spark: SparkSession, source_dir: str, k: int = 10,
                 params),
         }
         for name, model in models.items():
-            top = codes.decode_ranks(explode_ranks(ranked_lists(model, k)))
-            ranked_users = top.select("user_id").distinct()
-            m = ranking_metrics(top, relevant.join(ranked_users, "user_id"), k)
+            m = top_k_quality(model, codes, relevant, k)
             rows.append((name, k, m["n_users"], m["precision"], m["recall"]))
     finally:
         marked.unpersist()

@@ -39,3 +39,19 @@ def test_rankings_are_neither_shuffled_nor_stored_twice(spark, sf_small, tmp_pat
     assert {int(u): int(m) for u, m in (
         r.value.split(":")[0].split("|") for r in report.collect())} == best
     assert all(p.suffix == ".gz" for p in (out / "report").glob("part-*"))
+
+
+def test_quality_of_lists_equals_that_of_ranking_all_movies(spark, sf_small):
+    from mlweave import tables
+    from mlweave.operators.metrics import ranking_metrics
+    from mlweave.operators.split import ratings_split
+    split = ratings_split(tables.load(spark, sf_small, "ratings")).persist()
+    codes = als.IdCodes()
+    model = als.fit(codes.encode(split.where("not in_test")))
+    relevant = split.where("in_test and rating >= 4").select("user_id", "movie_id")
+    top = als.explode_ranks(als.ranked_lists(model, 10))
+    want = ranking_metrics(
+        top, relevant.join(top.select("user_id").distinct(), "user_id"), 10)
+    got = als.top_k_quality(model, codes, relevant, 10)
+    split.unpersist()
+    assert got == pytest.approx(want) and want["precision"] > 0
