@@ -80,11 +80,18 @@ def least_squares_exact(df: DataFrame, x: str = "x", y: str = "label",
     return DescentLinearModel([float(v) for v in w], "least_squares")
 
 
-# Rows per partition of the packed descent input, and per packed row.
+# Most rows per partition of the packed descent input, and per packed row.
 ROWS_PER_PARTITION = 200_000
 ROWS_PER_PACK = 20_000
 
 
+def _partitions(rows: int, cores: int) -> int:
+    """A pack each as long as there are cores, since every step waits for the
+    largest partition; then full partitions."""
+    return max(1, min(cores, math.ceil(rows / ROWS_PER_PACK)),
+               math.ceil(rows / ROWS_PER_PARTITION))
+
+
 def _packed(rows) -> list[tuple[np.ndarray, ...]]:
     """The rows of a partition end to end: sign of the label, row number of
     each entry, its index and its value."""
@@ -119,7 +126,7 @@ def svm_descent(df: DataFrame, width: int, steps: int = 100,
     """
     rows = df.select((F.col("label") * 2 - 1).alias("z"), "indices", "vals")
     n = rows.count()
-    data = (rows.repartition(max(1, math.ceil(n / ROWS_PER_PARTITION)))
+    data = (rows.repartition(_partitions(n, df.sparkSession.sparkContext.defaultParallelism))
             .rdd.mapPartitions(_packed).persist())
     try:
         w = np.zeros(width)

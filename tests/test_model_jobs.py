@@ -144,6 +144,17 @@ def test_power_iteration_assigns_each_vertex_once(spark, sf_mid):
     assert set(rows.cluster) <= {0, 1, 2}
 
 
+def test_descent_spreads_rows_over_the_cores(spark, sf_mid, monkeypatch):
+    from mlweave.plans import descent
+    assert [descent._partitions(n, 8) for n in (0, 20_000, 160_000, 2_000_000)] == [1, 1, 8, 10]
+    data = inputs.binary_input(spark, sf_mid).persist()
+    width = data.first().num_features
+    one = descent.svm_descent(data, width, 5).weights
+    monkeypatch.setattr(descent, "ROWS_PER_PACK", 50)
+    np.testing.assert_allclose(descent.svm_descent(data, width, 5).weights, one, atol=1e-12)
+    data.unpersist()
+
+
 def test_lda_weights_sum_to_term_totals(spark, sf_mid):
     w = text.lda_job(spark, sf_mid).toPandas()
     totals = text.term_totals(spark, sf_mid).toPandas().set_index("term")
