@@ -8,9 +8,8 @@ against those parameters, never by pulling points to the Spark driver.
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import (GaussianMixture, KMeans,
-                                   PowerIterationClustering)
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import GaussianMixture, KMeans
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -207,16 +206,39 @@ def similarity_graph(edges: DataFrame) -> DataFrame:
             .agg(F.min_by("weight", "line_id").alias("weight")))
 
 
-def power_iteration_assignments(graph: DataFrame, k: int = 3,
-                                max_iter: int = 20) -> DataFrame:
+def power_iteration_assignments(graph: DataFrame, k: int = 3, max_iter: int = 20,
+                                seed: int = 42) -> DataFrame:
     """Vertex clusters (id, cluster) of a weighted graph by power iteration
-    from a random start."""
-    pic = PowerIterationClustering(k=k, maxIter=max_iter, initMode="random",
-                                   srcCol="src", dstCol="dst",
-                                   weightCol="weight")
-    return pic.assignClusters(graph).select(
-        F.col("id").cast("bigint").alias("id"),
-        F.col("cluster").cast("int").alias("cluster"))
+    from a random start.
+
+    A step replaces each vertex's value by the weighted mean of its neighbours'
+    values, and k-means groups the last values.  The values are written after
+    every step, so no step repeats the ones before.
+    """
+    spark = graph.sparkSession
+    folder = new_run_dir(spark, "power_iteration_values")
+    edges = graph.select("src", "dst", "weight").unionByName(graph.select(
+        F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
+    totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
+    shares = edges.join(totals, "src").select("src", "dst", F.when(
+        F.col("total") > 0, F.col("weight") / F.col("total")).otherwise(0.0).alias("share")) \
+        .repartition("dst").persist()
+    values = shares.select(F.col("src").alias("dst")).distinct().withColumn(
+        "value", F.xxhash64(F.lit(seed), "dst") / F.lit(2.0 ** 63))
+    try:
+        for step in range(max_iter):
+            values.join(shares, "dst").groupBy("src").agg(
+                F.sum(F.col("share") * F.col("value")).alias("value")) \
+                .withColumnRenamed("src", "dst").write.parquet(f"{folder}/{step}")
+            values = spark.read.schema("dst bigint, value double").parquet(f"{folder}/{step}")
+    finally:
+        shares.unpersist()
+    # The values draw together, so k-means gets them by their own spread.
+    mean, spread = values.agg(F.avg("value"), F.stddev_pop("value")).first()
+    points = values.select(F.col("dst").alias("id"), array_to_vector(F.array(
+        (F.col("value") - F.lit(mean)) / F.lit(spread or 1.0))).alias("features"))
+    return fit_kmeans(points, k, seed=seed).setPredictionCol("cluster").transform(points) \
+        .select("id", "cluster")
 
 
 def power_iteration_clustering_job(spark: SparkSession, source_dir: str,

@@ -22,9 +22,11 @@ from mlweave.plans import loaders
 from mlweave.session import new_run_dir, work_root
 from mlweave.sinks import models as model_io
 
-# Word2Vec training partitions.  They change the vectors, so the number is the
-# same for every corpus and cluster; raise it for large corpora.
+# Word2Vec training partitions.  They change the vectors, so the number follows
+# from the corpus alone, not from the cluster: this many, and more if each would
+# get more lines than the second number.
 WORD2VEC_PARTITIONS = 4
+WORD2VEC_LINES = 120_000
 
 
 # ------------------------------------------------------------ term counts
@@ -106,8 +108,11 @@ def word2vec_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fit_word2vec(tokens: DataFrame, seed: int = 42, vector_size: int = 100,
                  min_count: int = 5, window: int = 5, step: float = 0.025,
-                 max_iter: int = 1, partitions: int = WORD2VEC_PARTITIONS):
-    """Skip-gram vectors, trained in ``partitions`` tasks at once."""
+                 max_iter: int = 1, partitions: int | None = None):
+    """Skip-gram vectors, trained in ``partitions`` tasks at once; None lets
+    their number grow with the lines."""
+    partitions = partitions or max(WORD2VEC_PARTITIONS,
+                                   math.ceil(tokens.count() / WORD2VEC_LINES))
     return Word2Vec(vectorSize=vector_size, minCount=min_count,
                     windowSize=window, stepSize=step, maxIter=max_iter,
                     numPartitions=partitions, seed=seed, inputCol="tokens",

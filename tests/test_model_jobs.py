@@ -144,6 +144,20 @@ def test_power_iteration_assigns_each_vertex_once(spark, sf_mid):
     assert set(rows.cluster) <= {0, 1, 2}
 
 
+def test_power_iteration_keeps_groups_whole_on_any_layout(spark):
+    # Made-up graph: three groups of eight vertices, linked only among themselves.
+    edges = spark.createDataFrame(
+        [(g * 100 + a, g * 100 + b, 1.0 + a) for g in range(3) for a in range(8)
+         for b in range(a + 1, 8)], "src bigint, dst bigint, weight double")
+    found = []
+    for graph in (edges.coalesce(1), edges.repartition(5)):
+        cluster = {r.id: r.cluster for r in
+                   clustering.power_iteration_assignments(graph).collect()}
+        assert len(cluster) == 24
+        found.append([{c for v, c in cluster.items() if v // 100 == g} for g in range(3)])
+    assert found[0] == found[1] and all(len(c) == 1 for c in found[0])
+
+
 def test_descent_spreads_rows_over_the_cores(spark, sf_mid, monkeypatch):
     from mlweave.plans import descent
     assert [descent._partitions(n, 8) for n in (0, 20_000, 160_000, 2_000_000)] == [1, 1, 8, 10]
@@ -155,6 +169,22 @@ def test_descent_spreads_rows_over_the_cores(spark, sf_mid, monkeypatch):
     data.unpersist()
 
 
+def test_word_vectors_train_in_more_tasks_on_more_lines(spark, monkeypatch):
+    asked = []
+
+    class Trainer:
+        def __init__(self, **settings):
+            asked.append(settings["numPartitions"])
+
+        def fit(self, tokens):
+            return None
+    monkeypatch.setattr(text, "Word2Vec", Trainer)
+    monkeypatch.setattr(text, "WORD2VEC_LINES", 10)
+    for lines in (30, 95):
+        text.fit_word2vec(spark.range(lines).selectExpr("array(string(id)) tokens"))
+    assert asked == [4, 10]
+
+
 def test_lda_weights_sum_to_term_totals(spark, sf_mid):
     w = text.lda_job(spark, sf_mid).toPandas()
     totals = text.term_totals(spark, sf_mid).toPandas().set_index("term")
