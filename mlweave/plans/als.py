@@ -146,10 +146,10 @@ def fit(pairs: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
     return als.fit(pairs)
 
 
-def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
+def predict(model: ALSModel, pairs: DataFrame, unknown: str = "drop") -> DataFrame:
     """Add ``prediction`` (double) for ``user, item`` rows; pairs with an
-    unknown user or item are dropped."""
-    return (model.setPredictionCol("prediction").setColdStartStrategy("drop")
+    unknown user or item are dropped, or get NaN if ``unknown`` is 'nan'."""
+    return (model.setPredictionCol("prediction").setColdStartStrategy(unknown)
             .transform(pairs)
             .withColumn("prediction", F.col("prediction").cast("double")))
 

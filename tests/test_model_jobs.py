@@ -346,6 +346,41 @@ def test_model_round_trip_predicts_identically(spark, sf_small):
     assert rows.same.all() and (rows.n_rows > 0).all()
 
 
+def test_both_predictions_of_a_row_are_compared_without_a_join(spark):
+    from mlweave.plans import round_trip
+    scored = spark.createDataFrame(
+        [(1, 0.0, 0.0, 2.0, 2.0), (2, 1.0, 0.0, 3.0, 3.0), (3, None, None, 4.0, None)],
+        "line_id bigint, tree double, tree_again double, svm double, svm_again double")
+    matched = round_trip._matched(scored, ["tree", "svm"])
+    assert "Join" not in matched._jdf.queryExecution().optimizedPlan().toString()
+    assert round_trip._count_equal(matched, ["tree", "svm"]) == [("tree", 3, 2), ("svm", 3, 2)]
+
+
+def test_rows_that_share_an_id_are_compared_each_with_each(spark):
+    from mlweave.plans import round_trip
+    scored = spark.createDataFrame(
+        [(1, 1.0, 1.0), (2, 0.0, 0.0), (2, 1.0, 1.0), (None, 1.0, 1.0)],
+        "line_id bigint, tree double, tree_again double")
+
+    def counted(df):
+        return round_trip._count_equal(round_trip._matched(df, ["tree"]), ["tree"])
+    # Id 2 gives four rows, two of them equal; the row without an id gives two.
+    assert counted(scored) == [("tree", 7, 3)]
+    assert counted(scored.where("line_id is null")) == [("tree", 2, 0)]
+    assert counted(scored.where("false")) == [("tree", 0, 0)]
+
+
+def test_unknown_users_are_dropped_or_get_nan(spark):
+    from mlweave.plans import als
+    pairs = spark.createDataFrame([(u, i, float(u + i)) for u in (1, 2) for i in (1, 2)],
+                                  "user int, item int, rating double")
+    model = als.fit(pairs)
+    asked = spark.createDataFrame([(1, 1), (9, 1)], "user int, item int")
+    assert [r.user for r in als.predict(model, asked).collect()] == [1]
+    assert {r.user: r.prediction != r.prediction
+            for r in als.predict(model, asked, unknown="nan").collect()} == {1: False, 9: True}
+
+
 def test_model_folders_are_not_overwritten(spark, sf_small, tmp_path):
     from mlweave.sinks import models as model_io
     from mlweave.plans.own_models import DescentLinearModel
