Deal out pairs of liked movies by their number

Symptom: movies_liked_together spilled to disk while it counted pairs, and ever more with larger tables.
Evidence: On 0.06 GB of ratings, 1.6 million rows of likes (14 MB) made 48.5 million pairs in 9 tasks, as the size of the likes set the number of tasks. The tasks spilled 216 MB and held up to 763 MB each. Adding pairs up before the shuffle only took 48.5 to 48.2 million rows.
Fix: One job counts the users and the pairs of all baskets. The join and the count then each get one task per million pairs, and pairs are counted once, after the shuffle.
Effect: at 1 GB of input CPU 1388 -> 989 s, shuffle 3.72 -> 4.24 GB, spill 2.08 -> 0.00 GB, read 0.67 -> 0.70 GB, longest task 70 -> 10 s, peak JVM execution memory of a task 1258 -> 237 MB; at 6 GB of input CPU 5908 -> 3772 s, shuffle 18.37 -> 23.92 GB, spill 10.79 -> 0.00 GB, read 4.06 -> 4.28 GB, longest task 303 -> 13 s, peak JVM execution memory of a task 3590 -> 621 MB; with hot keys, at 1 GB of input CPU 1194 -> 960 s, shuffle 2.96 -> 3.29 GB, spill 1.64 -> 0.00 GB, read 0.64 -> 0.66 GB, longest task 64 -> 11 s, peak JVM execution memory of a task 1141 -> 237 MB.

@@ -4,16 +4,25 @@ A user who likes n movies adds n * n pairs, so one import account could fill a
 task on its own.  Movies with too few likes go first, since no pair of theirs can
 reach the least count.  Baskets of more than ``block`` movies are then cut into
 pieces, and every piece meets every other piece of its basket in a cell of its
-own; small baskets are one cell.  The counts of a pair are added up where the
-pairs arise before they are shuffled.
+own; small baskets are one cell.
+
+Few likes can make many pairs, and nearly all of those are rare, so a task that
+adds up pairs keeps a count for most that it gets.  Cells and pairs are therefore
+dealt out to as many tasks as the number of pairs needs, whatever the size of the
+likes.  A user adds a pair only once, so even the most frequent pair has no more
+rows than there are users.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BASKET_BLOCK = 1000
+# Pairs that a task makes or counts, on average.
+PAIRS_PER_TASK = 1_000_000
 
 
 def likes(current: DataFrame, liked_from: float = 4.0) -> DataFrame:
@@ -43,6 +52,16 @@ def basket_cells(liked: DataFrame, block: int = BASKET_BLOCK
     return left, right
 
 
+def count_baskets(liked: DataFrame, per_movie: DataFrame) -> tuple[int, int]:
+    """Users who like anything, and the pairs of all baskets when only the
+    movies in ``per_movie`` count."""
+    n = F.col("n").cast("double")
+    users, pairs = liked.join(per_movie, "movie_id", "left").groupBy("user_id") \
+        .agg(F.count("n_likes").alias("n")) \
+        .agg(F.count("user_id"), F.sum(n * (n - 1) / 2)).first()
+    return users, int(pairs or 0)
+
+
 def liked_together(liked: DataFrame, least: int = 10,
                    block: int = BASKET_BLOCK) -> DataFrame:
     """Every ordered pair of different movies that at least ``least`` users both
@@ -52,12 +71,17 @@ def liked_together(liked: DataFrame, least: int = 10,
     of the movie's likers who like the other one; lift compares it with the share
     among all users who like anything, and is the same in both directions.
     """
-    users = liked.agg(F.count_distinct("user_id")).first()[0]
     per_movie = liked.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_likes")) \
         .where(F.col("n_likes") >= least)
-    left, right = basket_cells(liked.join(per_movie, "movie_id", "left_semi"), block)
-    pairs = (left.join(right, ["user_id", "piece", "other_piece"])
+    users, n_pairs = count_baskets(liked, per_movie)
+    tasks = max(1, math.ceil(n_pairs / PAIRS_PER_TASK))
+    cell = ["user_id", "piece", "other_piece"]
+    left, right = (side.repartition(tasks, *cell) for side in basket_cells(
+        liked.join(per_movie, "movie_id", "left_semi"), block))
+    pairs = (left.join(right, cell)
              .where(F.col("movie_id") < F.col("other_movie_id"))
+             .select("movie_id", "other_movie_id")
+             .repartition(tasks, "movie_id", "other_movie_id")
              .groupBy("movie_id", "other_movie_id")
              .agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= least))
     both_ways = pairs.select(F.explode(F.array(

@@ -3,6 +3,7 @@ brute-force versions."""
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mlweave import tables
+from mlweave.operators import co_likes
 from mlweave.operators.co_likes import basket_cells, liked_together
 from mlweave.operators.current import current_ratings
 from mlweave.operators.unseen import top_unseen
@@ -62,6 +64,22 @@ def test_pairs_equal_brute_force_with_a_heavy_basket(spark):
     assert liked_together(df.where("false")).count() == 0
 
 
+def test_tasks_grow_with_the_pairs_not_with_the_likes(spark, monkeypatch):
+    # Twelve users like the same 20 movies; user 99 and the row without a user add
+    # a movie that too few like, so it makes no pairs.
+    rows = [(u, m) for u in range(12) for m in range(20)] + [(99, 50), (None, 50), (None, 1)]
+    df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint")
+    per_movie = df.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_likes")).where("n_likes >= 10")
+    assert co_likes.count_baskets(df, per_movie) == (13, 12 * 190)
+    for pairs_per_task, tasks in ((100, 23), (1_000_000, 1)):
+        monkeypatch.setattr(co_likes, "PAIRS_PER_TASK", pairs_per_task)
+        found = liked_together(df, 10)
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        dealt = re.findall(r"RepartitionByExpression \[(\w+)#.*\], (\d+)", plan)
+        assert sorted(dealt) == [("movie_id", str(tasks))] + 2 * [("user_id", str(tasks))]
+        assert found.count() == 20 * 19 and {r.n_both for r in found.collect()} == {12}
+
+
 def test_unseen_movies_equal_brute_force(spark):
     # Made-up ratings: user 1 rated nearly everything; movies 50 to 54 are rated
     # alike, so their scores tie.
